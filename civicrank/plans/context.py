@@ -10,10 +10,11 @@ from __future__ import annotations
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from civicrank.config import Params
 from civicrank.operators import catalogue as cat
-from civicrank.operators import prepare, quality
+from civicrank.operators import evaluation, features, prepare, quality
 from civicrank.sources.tables import Tables
 
 
@@ -64,3 +65,46 @@ class Inputs:
     @cached_property
     def truth(self) -> DataFrame:
         return prepare.ground_truth(self.split)
+
+    # ------------------------------------------------------------ features
+
+    @cached_property
+    def state(self) -> DataFrame:
+        return features.feature_state(self.train, self.items)
+
+    @cached_property
+    def confidence(self) -> DataFrame:
+        return features.confidence_matrix(self.train, self.state, self.params)
+
+    @cached_property
+    def content(self) -> DataFrame:
+        return features.item_content(self.train, self.items, self.state)
+
+    @cached_property
+    def users(self) -> DataFrame:
+        return features.user_features(self.train, self.items, self.state, self.params)
+
+    @cached_property
+    def popularity(self) -> DataFrame:
+        return features.popularity_scores(self.confidence)
+
+    @cached_property
+    def history(self) -> DataFrame:
+        """Train rows per user (every train cell has positive confidence)."""
+        return self.train.groupBy("user_id").agg(F.count(F.lit(1)).alias("history"))
+
+    # --------------------------------------------------------------- slates
+
+    @cached_property
+    def published(self) -> DataFrame:
+        """Published slates as stored, exact repeats included."""
+        return self.tables.published_slates
+
+    @cached_property
+    def slates(self) -> DataFrame:
+        """Published slates with exact repeats counted once."""
+        return evaluation.dedupe_slates(self.published)
+
+    @cached_property
+    def runs(self) -> DataFrame:
+        return self.tables.model_runs

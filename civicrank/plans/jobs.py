@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from civicrank.config import Params
 from civicrank.operators import catalogue as cat
-from civicrank.operators import prepare, quality
+from civicrank.operators import evaluation, features, lineage, monitoring, prepare, quality, ranking
+from civicrank.operators import slates as slates_ops
 from civicrank.plans.context import Inputs
 from civicrank.sources.sinks import new_run_folder
 
@@ -105,3 +106,208 @@ def id_maps(spark: SparkSession, root: str) -> DataFrame:
 
 def ground_truth(spark: SparkSession, root: str) -> DataFrame:
     return prepare.require_rows(Inputs(spark, root).truth, "ground truth")
+
+
+# -------------------------------------------------------------- features
+
+def build_features(spark: SparkSession, root: str) -> DataFrame:
+    """Fit the feature state on train rows and write every feature table."""
+    x = Inputs(spark, root)
+    out = new_run_folder(spark, "features")
+    tables = {
+        "confidence_matrix": x.confidence, "item_content": x.content,
+        "user_features": x.users, "item_features": features.item_features(x.train, x.items),
+        "id_maps": prepare.id_maps(x.train),
+    }
+    for name, df in tables.items():
+        df.write.mode("overwrite").parquet(os.path.join(out, name))
+    x.state.write.mode("overwrite").parquet(os.path.join(out, "feature_state"))
+    return spark.read.parquet(os.path.join(out, "feature_state")).select(
+        "n_users", "n_items", "reference_ts", "categories")
+
+
+def recency_weight(spark: SparkSession, root: str) -> DataFrame:
+    x = Inputs(spark, root)
+    return features.recency_weights(x.train, x.state, P)
+
+
+def confidence_matrix(spark: SparkSession, root: str) -> DataFrame:
+    return Inputs(spark, root).confidence
+
+
+def item_content(spark: SparkSession, root: str) -> DataFrame:
+    return Inputs(spark, root).content
+
+
+def user_features(spark: SparkSession, root: str) -> DataFrame:
+    return Inputs(spark, root).users
+
+
+def item_features(spark: SparkSession, root: str) -> DataFrame:
+    x = Inputs(spark, root)
+    return features.item_features(x.train, x.items)
+
+
+def user_preference(spark: SparkSession, root: str) -> DataFrame:
+    x = Inputs(spark, root)
+    return features.user_preference(x.users, x.state)
+
+
+def popularity_scores(spark: SparkSession, root: str) -> DataFrame:
+    return Inputs(spark, root).popularity
+
+
+def popular_top_k(spark: SparkSession, root: str) -> DataFrame:
+    x = Inputs(spark, root)
+    return ranking.popular_top_k(x.popularity, x.items, 10)
+
+
+def popularity_slates(spark: SparkSession, root: str) -> DataFrame:
+    x = Inputs(spark, root)
+    return ranking.popularity_slates(x.train, x.popularity, x.items, P.top_n)
+
+
+def user_history_segments(spark: SparkSession, root: str) -> DataFrame:
+    return monitoring.user_history_segments(Inputs(spark, root).history)
+
+
+# ------------------------------------------------------------ evaluation
+
+def _evaluable(spark: SparkSession, root: str):
+    x = Inputs(spark, root)
+    batches = evaluation.batch_ids(x.slates)
+    return x, batches
+
+
+def per_user_ranking_metrics(spark: SparkSession, root: str) -> DataFrame:
+    x, b = _evaluable(spark, root)
+    return evaluation.per_user_metrics(x.slates, x.truth, list(P.k_sweep), b)
+
+
+def metrics_k_sweep(spark: SparkSession, root: str) -> DataFrame:
+    x, b = _evaluable(spark, root)
+    return evaluation.metrics_k_sweep(evaluation.per_user_metrics(x.slates, x.truth, list(P.k_sweep), b))
+
+
+def catalogue_coverage(spark: SparkSession, root: str) -> DataFrame:
+    x = Inputs(spark, root)
+    return evaluation.catalogue_coverage(x.slates, x.train, P.k)
+
+
+def intra_list_diversity(spark: SparkSession, root: str) -> DataFrame:
+    x = Inputs(spark, root)
+    return evaluation.diversity_of_all_slates(x.slates, x.content, P.k)
+
+
+def cold_start_slice(spark: SparkSession, root: str) -> DataFrame:
+    x, b = _evaluable(spark, root)
+    pu = evaluation.per_user_metrics(x.slates, x.truth, [P.k], b)
+    return evaluation.cold_start_slice(pu, x.history, x.truth, P.k)
+
+
+def evaluate_slates(spark: SparkSession, root: str) -> DataFrame:
+    """Headline metrics per batch; writes the report with the sweep and cold slice."""
+    x, b = _evaluable(spark, root)
+    summary, sweep, per_user = evaluation.evaluate_slates(x.slates, x.truth, x.train, x.content, P, b)
+    out = new_run_folder(spark, "evaluation")
+    summary.write.mode("overwrite").parquet(os.path.join(out, "summary"))
+    sweep.write.mode("overwrite").json(os.path.join(out, "k_sweep"))
+    evaluation.cold_start_slice(per_user, x.history, x.truth, P.k) \
+        .write.mode("overwrite").json(os.path.join(out, "cold_start"))
+    spark.read.parquet(os.path.join(out, "summary")).write.mode("overwrite").json(os.path.join(out, "report"))
+    return spark.read.parquet(os.path.join(out, "summary"))
+
+
+def metrics_by_category(spark: SparkSession, root: str) -> DataFrame:
+    x, b = _evaluable(spark, root)
+    pu = evaluation.per_user_metrics(x.slates, x.truth, [P.k], b)
+    return evaluation.metrics_by_category(pu, x.users, P.k)
+
+
+def seen_items_in_slates(spark: SparkSession, root: str) -> DataFrame:
+    x = Inputs(spark, root)
+    return evaluation.seen_items_in_slates(x.published, x.train)
+
+
+# ---------------------------------------------------------- slate checks
+
+def check_slate_duplicates(spark: SparkSession, root: str) -> DataFrame:
+    return slates_ops.check_slate_duplicates(Inputs(spark, root).published)
+
+
+def check_slate_length(spark: SparkSession, root: str) -> DataFrame:
+    return slates_ops.check_slate_length(Inputs(spark, root).published, P.top_n)
+
+
+def check_slate_orphans(spark: SparkSession, root: str) -> DataFrame:
+    x = Inputs(spark, root)
+    return slates_ops.check_slate_orphans(x.published, x.catalogue)
+
+
+def post_scoring_gate(spark: SparkSession, root: str) -> DataFrame:
+    """Five checks per published batch; the report is written before any refusal."""
+    x = Inputs(spark, root)
+    report = slates_ops.post_scoring_gate(x.published, x.catalogue, x.train.select("user_id"), P)
+    out = new_run_folder(spark, "post_scoring")
+    report.write.mode("overwrite").json(os.path.join(out, "report"))
+    return spark.read.schema(report.schema).json(os.path.join(out, "report"))
+
+
+# --------------------------------------------------------------- lineage
+
+def data_fingerprint(spark: SparkSession, root: str) -> DataFrame:
+    return lineage.data_fingerprint(Inputs(spark, root).confidence)
+
+
+def model_history(spark: SparkSession, root: str) -> DataFrame:
+    runs = Inputs(spark, root).runs
+    if runs.isEmpty():
+        raise ValueError("the model registry is empty")
+    return lineage.model_history(runs)
+
+
+def promotion_gate(spark: SparkSession, root: str) -> DataFrame:
+    return lineage.promotion_gate(Inputs(spark, root).runs, P)
+
+
+def slate_lineage_check(spark: SparkSession, root: str) -> DataFrame:
+    x = Inputs(spark, root)
+    return lineage.slate_lineage_check(x.published, x.runs)
+
+
+def publish_batch(spark: SparkSession, root: str) -> DataFrame:
+    """Publish every batch with its manifest; returns the manifest rows."""
+    x = Inputs(spark, root)
+    out = new_run_folder(spark, "publish")
+    slates = x.slates.select(*lineage.SLATE_COLUMNS)
+    lineage.publish_slates(slates, os.path.join(out, "slates"), os.path.join(out, "slates_csv"))
+    manifest = lineage.manifest_rows(slates, x.runs, P)
+    lineage.append_manifest(manifest, os.path.join(out, "manifests"))
+    return spark.read.parquet(os.path.join(out, "manifests"))
+
+
+def republish_after_stop(spark: SparkSession, root: str) -> DataFrame:
+    """Publish all batches, then the newest again as after a stop; read the store back."""
+    x = Inputs(spark, root)
+    store = os.path.join(new_run_folder(spark, "republish"), "slates")
+    published = x.published.select(*lineage.SLATE_COLUMNS)
+    lineage.publish_slates(published, store)
+    newest = evaluation.batch_ids(published)[-1]
+    lineage.publish_slates(published.where(published.batch_id == newest), store)
+    return lineage.read_slate_store(spark, store)
+
+
+# ------------------------------------------------------------ monitoring
+
+def late_arrival_report(spark: SparkSession, root: str) -> DataFrame:
+    return monitoring.late_arrival_report(Inputs(spark, root).ratings, P)
+
+
+def quality_trend_by_month(spark: SparkSession, root: str) -> DataFrame:
+    x = Inputs(spark, root)
+    return monitoring.quality_trend_by_month(x.ratings, x.catalogue, P)
+
+
+def category_engagement_summary(spark: SparkSession, root: str) -> DataFrame:
+    x = Inputs(spark, root)
+    return monitoring.category_engagement_summary(x.clean, x.items)
