@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from civicrank.config import Params
 from civicrank.operators import catalogue as cat
-from civicrank.operators import evaluation, features, prepare, quality
+from civicrank.operators import evaluation, features, hybrid, prepare, quality
 from civicrank.sources.tables import Tables
 
 
@@ -108,3 +108,21 @@ class Inputs:
     @cached_property
     def runs(self) -> DataFrame:
         return self.tables.model_runs
+
+    # ---------------------------------------------------------------- model
+
+    @cached_property
+    def user_state(self) -> DataFrame:
+        return hybrid.hybrid_user_state(self.confidence, self.users, self.params)
+
+    @cached_property
+    def affinity(self) -> DataFrame:
+        return hybrid.content_affinity(self.content, self.users)
+
+    @cached_property
+    def cold_scores(self) -> DataFrame:
+        return hybrid.cold_start_scores(self.affinity, self.popularity)
+
+    @cached_property
+    def requests(self) -> DataFrame:
+        return self.tables.rec_requests

@@ -16,6 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from civicrank.config import Params
 from civicrank.operators import catalogue as cat
 from civicrank.operators import evaluation, features, lineage, monitoring, prepare, quality, ranking
+from civicrank.operators import factors
+from civicrank.operators import requests as req
 from civicrank.operators import slates as slates_ops
 from civicrank.plans.context import Inputs
 from civicrank.sources.sinks import new_run_folder
@@ -311,3 +313,50 @@ def quality_trend_by_month(spark: SparkSession, root: str) -> DataFrame:
 def category_engagement_summary(spark: SparkSession, root: str) -> DataFrame:
     x = Inputs(spark, root)
     return monitoring.category_engagement_summary(x.clean, x.items)
+
+
+# ----------------------------------------------------------------- model
+
+def hybrid_user_state(spark: SparkSession, root: str) -> DataFrame:
+    return Inputs(spark, root).user_state
+
+
+def content_affinity(spark: SparkSession, root: str) -> DataFrame:
+    return Inputs(spark, root).affinity
+
+
+def cold_start_scores(spark: SparkSession, root: str) -> DataFrame:
+    return Inputs(spark, root).cold_scores
+
+
+def svd_reconstruction(spark: SparkSession, root: str) -> DataFrame:
+    """Exact rank-k truncated SVD of the confidence matrix, fitted at every train cell."""
+    x = Inputs(spark, root)
+    fit, index, rows = factors.fit_svd(x.confidence, P.n_factors)
+    _, cells = factors.fold_and_fit(rows, fit, len(fit.item_ids))
+    return cells
+
+
+def svd_explained_variance(spark: SparkSession, root: str) -> DataFrame:
+    x = Inputs(spark, root)
+    fit, index, rows = factors.fit_svd(x.confidence, P.n_factors)
+    users_f, _ = factors.fold_and_fit(rows, fit, len(fit.item_ids))
+    return factors.explained_variance(users_f, x.confidence, fit.k)
+
+
+def svd_subspace_iteration(spark: SparkSession, root: str) -> DataFrame:
+    """Top singular values by block subspace iteration (at most 20 passes)."""
+    x = Inputs(spark, root)
+    k, sigma, _ = factors.subspace_iteration(x.confidence, P.n_factors, max_passes=20, seed=P.seed)
+    return spark.createDataFrame([(j + 1, float(s)) for j, s in enumerate(sigma)], "j int, sigma double")
+
+
+# -------------------------------------------------------------- requests
+
+def reject_bad_requests(spark: SparkSession, root: str) -> DataFrame:
+    return req.reject_bad_requests(Inputs(spark, root).requests, P)
+
+
+def request_strategy_mix(spark: SparkSession, root: str) -> DataFrame:
+    x = Inputs(spark, root)
+    return req.request_strategy_mix(x.requests, x.user_state, P)

@@ -32,3 +32,37 @@ def build_session(master: str | None = None, app_name: str = "civicrank",
     for k, v in conf.items():
         b = b.config(k, v)
     return b.getOrCreate()
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_library(spark: SparkSession) -> None:
+    """Make this package importable in Python workers (once per application).
+
+    Vectorised kernels run in Spark's Python workers, which import their
+    helpers from this package.  The package's sources are zipped and added
+    with ``addPyFile``, as ``--py-files`` would, so it works whether or not
+    the executors have the package installed.
+    """
+    import os
+    import tempfile
+    import zipfile
+
+    import civicrank
+
+    sc = spark.sparkContext
+    app = sc.applicationId
+    if app in _SHIPPED:
+        return
+    pkg_dir = os.path.dirname(os.path.abspath(civicrank.__file__))
+    base = os.path.dirname(pkg_dir)
+    zpath = os.path.join(tempfile.mkdtemp(prefix="civicrank-lib-"), "civicrank.zip")
+    with zipfile.ZipFile(zpath, "w", zipfile.ZIP_DEFLATED) as z:
+        for folder, _, files in os.walk(pkg_dir):
+            for f in files:
+                if f.endswith(".py") or f.endswith(".sql"):
+                    full = os.path.join(folder, f)
+                    z.write(full, os.path.relpath(full, base))
+    sc.addPyFile(zpath)
+    _SHIPPED.add(app)
