@@ -188,12 +188,14 @@ def rank_for(n_users: int, n_items: int, n_factors: int) -> int:
     return k
 
 
-def fit_svd(confidence: DataFrame, n_factors: int = 64) -> tuple[SvdFit, DataFrame, DataFrame]:
+def fit_svd(confidence: DataFrame, n_factors: int = 64,
+            index: DataFrame | None = None) -> tuple[SvdFit, DataFrame, DataFrame]:
     """Exact rank-k truncated SVD through the Gramian.
 
     Returns the fit, the item index and the cached user rows.
     """
-    index = item_index(confidence).cache()
+    if index is None:
+        index = item_index(confidence).cache()
     rows = user_rows(confidence, index).cache()
     n_items = index.count()
     n_users = rows.count()
@@ -207,16 +209,19 @@ def fit_svd(confidence: DataFrame, n_factors: int = 64) -> tuple[SvdFit, DataFra
 
 
 def subspace_iteration(confidence: DataFrame, n_factors: int = 64, oversample: int | None = None,
-                       max_passes: int = 20, tol: float = 1e-10, seed: int = 42):
-    """Top-k singular values by block subspace iteration with Rayleigh-Ritz.
+                       max_passes: int = 20, tol: float = 1e-10, seed: int = 42,
+                       index: DataFrame | None = None, rows: DataFrame | None = None):
+    """Top-k singular triplets by block subspace iteration with Rayleigh-Ritz.
 
     Each pass is one distributed product ``A^T A Q``.  Ritz values of an
     orthonormal basis never exceed the true eigenvalues, and the pass loop
     stops when the top-k estimates no longer change (relative ``tol``).
-    Returns ``(k, sigma, passes)``.
+    Returns ``(fit, passes)``; ``fit.v`` holds the Ritz vectors.
     """
-    index = item_index(confidence).cache()
-    rows = user_rows(confidence, index).cache()
+    if index is None:
+        index = item_index(confidence).cache()
+    if rows is None:
+        rows = user_rows(confidence, index).cache()
     n_items = index.count()
     n_users = rows.count()
     k = rank_for(n_users, n_items, n_factors)
@@ -226,19 +231,36 @@ def subspace_iteration(confidence: DataFrame, n_factors: int = 64, oversample: i
     prev = None
     passes = 0
     lam = np.zeros(k)
+    vecs = np.zeros((n_items, k))
     for passes in range(1, max_passes + 1):
         y = gram_times(rows, q)
         t = q.T @ y
         t = (t + t.T) / 2
-        w = np.sort(np.linalg.eigvalsh(t))[::-1]
-        lam = np.clip(w[:k], 0.0, None)
+        w, z = np.linalg.eigh(t)
+        order = np.argsort(w)[::-1][:k]
+        lam = np.clip(w[order], 0.0, None)
+        vecs = q @ z[:, order]
         if prev is not None and np.all(np.abs(lam - prev) <= tol * np.maximum(lam[0], 1e-300)):
             break
         prev = lam
         q, _ = np.linalg.qr(y)
-    rows.unpersist()
-    index.unpersist()
-    return k, np.sqrt(lam), passes
+    ids = np.array([r_.item_id for r_ in collect_bounded(index.orderBy("idx"), n_items, "item index")])
+    return SvdFit(k, np.sqrt(lam), ids, vecs), passes
+
+
+def fit_factors(confidence: DataFrame, n_factors: int = 64, seed: int = 42):
+    """Exact fit through the Gramian when the catalogue allows, else subspace iteration.
+
+    Returns ``(fit, rows)`` with the cached user rows for later passes.
+    """
+    index = item_index(confidence).cache()
+    n_items = index.count()
+    if n_items <= GRAMIAN_MAX_ITEMS:
+        fit, index, rows = fit_svd(confidence, n_factors, index=index)
+        return fit, rows
+    rows = user_rows(confidence, index).cache()
+    fit, _ = subspace_iteration(confidence, n_factors, seed=seed, index=index, rows=rows)
+    return fit, rows
 
 
 # ---------------------------------------------------- factor applications

@@ -145,13 +145,21 @@ def latest_manifest(spark: SparkSession, manifest_dir: str) -> DataFrame:
 
 # ------------------------------------------------------------ model store
 
+def register_versions(history: DataFrame, store: str) -> None:
+    """Append registry rows (``version, revision, created_at``) to the history."""
+    h = history.select("version", "revision", F.col("created_at").cast("timestamp"))
+    h = h.withColumn("metadata", F.lit(None).cast("string"))
+    h.select("version", "revision", "metadata", "created_at").write.mode("append") \
+        .parquet(os.path.join(store, "history"))
+
+
 def save_model(spark: SparkSession, store: str, version: str, model_items: DataFrame,
-               model_users: DataFrame | None, metadata: dict) -> dict:
+               model_users: DataFrame | None, metadata: dict, created_at=None) -> dict:
     """Store model tables under ``version`` and append it to the registry history.
 
     The model tables are partitioned by version (dynamic overwrite), the
     metadata row and history row are appended, so earlier versions stay
-    readable.
+    readable.  ``created_at`` defaults to the current time.
     """
     items = model_items.withColumn("version", F.lit(version))
     items.write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
@@ -166,7 +174,8 @@ def save_model(spark: SparkSession, store: str, version: str, model_items: DataF
     row = spark.createDataFrame(
         [(version, meta.get("revision"), json.dumps(meta, default=str, sort_keys=True))],
         "version string, revision string, metadata string",
-    ).withColumn("created_at", F.current_timestamp())
+    ).withColumn("created_at", F.current_timestamp() if created_at is None
+                 else F.lit(created_at).cast("timestamp"))
     row.write.mode("append").parquet(os.path.join(store, "history"))
     return meta
 

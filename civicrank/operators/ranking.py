@@ -13,12 +13,12 @@ programs overall.  Each user therefore expands to at most N + h candidates
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from civicrank.functions.columns import score_order
 from civicrank.operators.catalogue import UNKNOWN
-from civicrank.operators.features import attach
 from civicrank.operators.frames import dense_index
 
 
@@ -54,27 +54,47 @@ def popular_top_k(pop: DataFrame, items: DataFrame, k: int = 10) -> DataFrame:
     return out.select(F.col("rank").cast("int"), "item_id", F.round("score", 6).alias("score"), "category")
 
 
-def global_rank(scores: DataFrame, score_col: str = "score") -> DataFrame:
-    """0-based position ``gr`` of every program in ranking order, computed distributed."""
-    keyed = scores.withColumn("_key", score_order(score_col))
-    ranked = dense_index(keyed, [F.col("_key").desc(), F.col("item_id").asc()], "gr")
-    return ranked.drop("_key")
-
+def global_rank(scores: DataFrame, score_col: str = "score", group_col: str | None = None) -> DataFrame:
+    """0-based position ``gr`` of every program in ranking order (within its group).
 
-def unseen_top_n(train: DataFrame, scores: DataFrame, n: int) -> DataFrame:
+    Positions come from ``dense_index`` over (group, ranking order), so no
+    task sorts a whole group; a group's positions are shifted by its first
+    position, found by a combined aggregation.
+    """
+    keyed = scores.withColumn("_key", score_order(score_col))
+    order = ([F.col(group_col).asc()] if group_col else []) + [F.col("_key").desc(), F.col("item_id").asc()]
+    ranked = dense_index(keyed, order, "gr").drop("_key")
+    if group_col is None:
+        return ranked.persist(StorageLevel.MEMORY_AND_DISK)
+    starts = ranked.groupBy(group_col).agg(F.min("gr").alias("_start"), F.count(F.lit(1)).alias("_n_items"))
+    out = ranked.join(starts, group_col).withColumn("gr", F.col("gr") - F.col("_start")).drop("_start")
+    # One row per program (and group); read by several branches of the caller.
+    return out.persist(StorageLevel.MEMORY_AND_DISK)
+
+
+def unseen_top_n(train: DataFrame, scores: DataFrame, n: int,
+                 user_groups: DataFrame | None = None, group_col: str = "_g") -> DataFrame:
     """For each train user, the best ``n`` scored programs absent from their train rows.
 
-    ``scores`` has one row per candidate program (``item_id``, ``score``).
-    Returns ``user_id, item_id, score, rank``.
+    ``scores`` has one row per candidate program (``item_id``, ``score``),
+    or per (group, program) when ``user_groups`` (``user_id``, group) says
+    which group's ranking each user draws from.  A user with h seen
+    programs expands to at most n + h positions of its ranking, which are
+    anti-joined with its history.  Returns ``user_id, item_id, score, rank``.
     """
-    ranked = global_rank(scores)
-    n_items = scores.agg(F.count(F.lit(1)).alias("_n_items"))
     hist = train.groupBy("user_id").agg(F.count(F.lit(1)).alias("_h"))
-    hist = attach(hist, n_items)
+    if user_groups is None:
+        scores = scores.withColumn(group_col, F.lit(0))
+        hist = hist.withColumn(group_col, F.lit(0))
+    else:
+        hist = hist.join(user_groups.select("user_id", group_col), "user_id")
+    ranked = global_rank(scores, "score", group_col)
+    sizes = ranked.select(group_col, "_n_items").distinct()
+    hist = hist.join(sizes, group_col)
     upto = F.least(F.col("_h") + F.lit(n), F.col("_n_items")) - 1
-    cand = hist.where(F.col("_n_items") > 0).select(
-        "user_id", F.explode(F.sequence(F.lit(0).cast("long"), upto.cast("long"))).alias("gr"))
-    cand = cand.join(ranked.select("gr", "item_id", "score"), "gr")
+    cand = hist.select("user_id", group_col,
+                       F.explode(F.sequence(F.lit(0).cast("long"), upto.cast("long"))).alias("gr"))
+    cand = cand.join(ranked.select(group_col, "gr", "item_id", "score"), [group_col, "gr"])
     unseen = cand.join(train.select("user_id", "item_id"), ["user_id", "item_id"], "left_anti")
     w = Window.partitionBy("user_id").orderBy("gr")
     return (unseen.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= n)

@@ -1,8 +1,11 @@
 """Shared lazy inputs of the jobs: tables, catalogue, clean rows, split.
 
-Building a ``Inputs`` does not run anything; each property returns the
+Building an ``Inputs`` does not run anything; each property returns the
 DataFrame plan for that stage, composed from the operators, and is built
-once per ``Inputs``.
+once per ``Inputs``.  Stages that feed several branches of a job (the split,
+the feature tables, popularity) are persisted with MEMORY_AND_DISK, so each
+is computed once per job instead of once per branch; persisted blocks lost
+with an executor are recomputed from their lineage.
 """
 
 from __future__ import annotations
@@ -10,6 +13,7 @@ from __future__ import annotations
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark import StorageLevel
 from pyspark.sql import functions as F
 
 from civicrank.config import Params
@@ -18,6 +22,11 @@ from civicrank.operators import evaluation, features, hybrid, prepare, quality
 from civicrank.sources.tables import Tables
 
 
+def _keep(df: DataFrame) -> DataFrame:
+    """Persist a stage that several branches of one job read (spills to disk)."""
+    return df.persist(StorageLevel.MEMORY_AND_DISK)
+
+
 class Inputs:
     def __init__(self, spark: SparkSession, root: str, params: Params = Params()):
         self.spark = spark
@@ -40,7 +49,7 @@ class Inputs:
     @cached_property
     def items(self) -> DataFrame:
         """One row per program with its name and primary category."""
-        return cat.catalogue_items(self.catalogue, self.genres, self.params.n_genre_positions)
+        return _keep(cat.catalogue_items(self.catalogue, self.genres, self.params.n_genre_positions))
 
     @cached_property
     def clean(self) -> DataFrame:
@@ -52,7 +61,8 @@ class Inputs:
 
     @cached_property
     def split(self) -> DataFrame:
-        return prepare.temporal_split(self.standard, self.params)
+        """The split rows, persisted: train and test feed several branches of one job."""
+        return _keep(prepare.temporal_split(self.standard, self.params))
 
     @cached_property
     def train(self) -> DataFrame:
@@ -70,23 +80,23 @@ class Inputs:
 
     @cached_property
     def state(self) -> DataFrame:
-        return features.feature_state(self.train, self.items)
+        return _keep(features.feature_state(self.train, self.items))
 
     @cached_property
     def confidence(self) -> DataFrame:
-        return features.confidence_matrix(self.train, self.state, self.params)
+        return _keep(features.confidence_matrix(self.train, self.state, self.params))
 
     @cached_property
     def content(self) -> DataFrame:
-        return features.item_content(self.train, self.items, self.state)
+        return _keep(features.item_content(self.train, self.items, self.state))
 
     @cached_property
     def users(self) -> DataFrame:
-        return features.user_features(self.train, self.items, self.state, self.params)
+        return _keep(features.user_features(self.train, self.items, self.state, self.params))
 
     @cached_property
     def popularity(self) -> DataFrame:
-        return features.popularity_scores(self.confidence)
+        return _keep(features.popularity_scores(self.confidence))
 
     @cached_property
     def history(self) -> DataFrame:
@@ -113,7 +123,7 @@ class Inputs:
 
     @cached_property
     def user_state(self) -> DataFrame:
-        return hybrid.hybrid_user_state(self.confidence, self.users, self.params)
+        return _keep(hybrid.hybrid_user_state(self.confidence, self.users, self.params))
 
     @cached_property
     def affinity(self) -> DataFrame:

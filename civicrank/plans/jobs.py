@@ -18,7 +18,9 @@ from civicrank.operators import catalogue as cat
 from civicrank.operators import evaluation, features, lineage, monitoring, prepare, quality, ranking
 from civicrank.operators import factors
 from civicrank.operators import requests as req
+from civicrank.operators import sketches
 from civicrank.operators import slates as slates_ops
+from civicrank.plans import pipeline
 from civicrank.plans.context import Inputs
 from civicrank.sources.sinks import new_run_folder
 
@@ -347,8 +349,8 @@ def svd_explained_variance(spark: SparkSession, root: str) -> DataFrame:
 def svd_subspace_iteration(spark: SparkSession, root: str) -> DataFrame:
     """Top singular values by block subspace iteration (at most 20 passes)."""
     x = Inputs(spark, root)
-    k, sigma, _ = factors.subspace_iteration(x.confidence, P.n_factors, max_passes=20, seed=P.seed)
-    return spark.createDataFrame([(j + 1, float(s)) for j, s in enumerate(sigma)], "j int, sigma double")
+    fit, _ = factors.subspace_iteration(x.confidence, P.n_factors, max_passes=20, seed=P.seed)
+    return spark.createDataFrame([(j + 1, float(s)) for j, s in enumerate(fit.sigma)], "j int, sigma double")
 
 
 # -------------------------------------------------------------- requests
@@ -360,3 +362,64 @@ def reject_bad_requests(spark: SparkSession, root: str) -> DataFrame:
 def request_strategy_mix(spark: SparkSession, root: str) -> DataFrame:
     x = Inputs(spark, root)
     return req.request_strategy_mix(x.requests, x.user_state, P)
+
+
+# ------------------------------------------------------- whole pipeline
+
+def _batch_id() -> str:
+    """Batch and model version named after the data cut-off, so reruns agree."""
+    return P.as_of.strftime("%Y%m%d-%H%M%S")
+
+
+def train_hybrid_model(spark: SparkSession, root: str) -> DataFrame:
+    """Fit and register the hybrid model; returns its registry row."""
+    x = Inputs(spark, root)
+    store = os.path.join(new_run_folder(spark, "train"), "models")
+    pipeline.train_hybrid_model(x, store, _batch_id(), P)
+    return lineage.model_versions(spark, store).select("version", "revision", "created_at", "metadata")
+
+
+def batch_recommendations(spark: SparkSession, root: str) -> DataFrame:
+    """Top-20 unseen programs for every train resident from the fitted hybrid model."""
+    x = Inputs(spark, root)
+    folder = new_run_folder(spark, "batch")
+    store = os.path.join(folder, "models")
+    model = pipeline.train_hybrid_model(x, store, _batch_id(), P)
+    recs = pipeline.batch_recommendations(x, model, _batch_id(), store, P)
+    recs.write.mode("overwrite").parquet(os.path.join(folder, "slates"))
+    return spark.read.parquet(os.path.join(folder, "slates"))
+
+
+def evaluate_model(spark: SparkSession, root: str) -> DataFrame:
+    """Fit the hybrid model and report its ranking quality on held-out rows."""
+    x = Inputs(spark, root)
+    folder = new_run_folder(spark, "evaluate_model")
+    model = pipeline.fit_model(x, P)
+    model.version = _batch_id()
+    summary, sweep, cold = pipeline.evaluate_model(x, model, P)
+    summary.write.mode("overwrite").parquet(os.path.join(folder, "evaluation"))
+    sweep.write.mode("overwrite").json(os.path.join(folder, "k_sweep"))
+    cold.write.mode("overwrite").json(os.path.join(folder, "cold_start"))
+    return spark.read.parquet(os.path.join(folder, "evaluation"))
+
+
+def recommend_batch_run(spark: SparkSession, root: str) -> DataFrame:
+    """Run the whole batch and return its one-row summary (a refused batch is not published)."""
+    folder = new_run_folder(spark, "batch_run")
+    result = pipeline.run(spark, root, folder, _batch_id(), P, raise_on_block=False,
+                          generated_at=P.as_of.strftime("%Y-%m-%dT%H:%M:%S"))
+    return pipeline.summary_frame(spark, result)
+
+
+# ------------------------------------------------------------- sketches
+
+def approx_profile_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    return sketches.approx_profile_quantiles(Inputs(spark, root).ratings)
+
+
+def approx_item_reach(spark: SparkSession, root: str) -> DataFrame:
+    return sketches.approx_item_reach(Inputs(spark, root).clean)
+
+
+def heavy_hitter_programs(spark: SparkSession, root: str) -> DataFrame:
+    return sketches.heavy_hitter_programs(Inputs(spark, root).clean)
