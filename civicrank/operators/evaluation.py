@@ -174,7 +174,8 @@ def evaluate_slates(slates: DataFrame, truth: DataFrame, train: DataFrame, conte
     k = params.k
     if batches is None:
         batches = batch_ids(slates)
-    per_user = per_user_metrics(slates, truth, params.eval_ks, batches)
+    # Per-user metrics feed the sweep, the headline row and the cold slice.
+    per_user = per_user_metrics(slates, truth, params.eval_ks, batches).persist()
     sweep = metrics_k_sweep(per_user)
     head = sweep.where(F.col("k") == k).select(
         "batch_id", "n_eval_users", F.col("precision").alias("precision_at_k"),
@@ -216,3 +217,93 @@ def seen_items_in_slates(slates: DataFrame, train: DataFrame) -> DataFrame:
         F.count_distinct(F.when(seen, F.col("user_id"))).alias("n_users_with_seen"),
     ).select("batch_id", F.col("n_rows").cast("long"), F.col("n_seen_rows").cast("long"),
              F.col("n_users_with_seen").cast("long"))
+
+
+# DuckDB statements giving the same rows as the operators above, used to test
+# them.  ``{slates}`` produces deduplicated slates, ``{truth}`` the truth
+# pairs, ``{per_user}`` the per-user metrics, ``{train}`` the train rows,
+# ``{content}`` item_content and ``{users}`` user_features.
+PER_USER_METRICS_SQL = """
+WITH s AS ({slates}), t AS ({truth}),
+rel AS (SELECT user_id, count(*) AS n_rel FROM t GROUP BY user_id),
+b AS (SELECT DISTINCT batch_id FROM s),
+ks AS (SELECT unnest([5, 10, 20]) AS k),
+idcg AS (SELECT r AS m, sum(1.0 / log2(r + 1)) OVER (ORDER BY r) AS v FROM range(1, 21) x(r)),
+h AS (SELECT s.batch_id, s.user_id, s.rank FROM s JOIN t USING (user_id, item_id) WHERE s.rank <= 20),
+hc AS (SELECT *, count(*) OVER (PARTITION BY batch_id, user_id ORDER BY rank
+                                RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS cum FROM h),
+agg AS (SELECT hc.batch_id, hc.user_id, ks.k, count(*) AS hits, sum(cum / rank) AS ap_sum,
+               sum(1.0 / log2(rank + 1)) AS dcg
+        FROM hc JOIN ks ON hc.rank <= ks.k GROUP BY ALL),
+g AS (SELECT b.batch_id, rel.user_id, rel.n_rel, ks.k FROM b, rel, ks)
+SELECT g.batch_id, g.user_id, g.k::INTEGER AS k, coalesce(hits, 0) / g.k AS precision,
+       coalesce(hits, 0) / n_rel AS recall, coalesce(ap_sum, 0) / least(n_rel, g.k) AS ap,
+       coalesce(dcg, 0) / idcg.v AS ndcg
+FROM g LEFT JOIN agg USING (batch_id, user_id, k) JOIN idcg ON idcg.m = least(n_rel, g.k)
+"""
+
+K_SWEEP_SQL = """
+SELECT batch_id, k, count(*)::BIGINT, round(avg(precision), 6), round(avg(recall), 6),
+       round(avg(ap), 6), round(avg(ndcg), 6)
+FROM ({per_user}) GROUP BY batch_id, k
+"""
+
+COVERAGE_SQL = """
+WITH n AS (SELECT count(DISTINCT item_id) AS ni FROM ({train}))
+SELECT batch_id, count(DISTINCT item_id)::BIGINT AS nr, (SELECT ni FROM n)::BIGINT,
+       CASE WHEN (SELECT ni FROM n) = 0 THEN 0.0 ELSE round(count(DISTINCT item_id) / (SELECT ni FROM n), 6) END
+FROM ({slates}) WHERE rank <= 10 GROUP BY batch_id
+"""
+
+DIVERSITY_SQL = """
+WITH s AS ({slates}), c AS (SELECT item_id, category FROM ({content}) x(item_id, category, content)),
+r AS (SELECT s.batch_id, s.user_id, c.category FROM s JOIN c USING (item_id) WHERE s.rank <= 10),
+pc AS (SELECT batch_id, user_id, category, count(*) AS nc FROM r GROUP BY ALL),
+pu AS (SELECT batch_id, user_id, sum(nc) AS n, sum(nc * (nc - 1) / 2) AS same FROM pc GROUP BY ALL)
+SELECT u.batch_id, u.user_id,
+       CASE WHEN coalesce(n, 0) < 2 THEN 0.0 ELSE 1.0 - same / (n * (n - 1) / 2) END
+FROM (SELECT DISTINCT batch_id, user_id FROM s) u LEFT JOIN pu USING (batch_id, user_id)
+"""
+
+COLD_SLICE_SQL = """
+WITH pu AS (SELECT * FROM ({per_user}) WHERE k = 10),
+hist AS (SELECT user_id, count(*) AS h FROM ({train}) GROUP BY user_id),
+ev AS (SELECT DISTINCT t.user_id, coalesce(hist.h, 0) AS h FROM ({truth}) t LEFT JOIN hist USING (user_id)),
+thr AS (SELECT quantile_cont(h, 0.25) AS th FROM ev),
+cold AS (SELECT user_id FROM ev, thr WHERE h <= th),
+agg AS (SELECT batch_id, count(*) AS n, round(avg(precision), 6) AS p, round(avg(recall), 6) AS r,
+               round(avg(ndcg), 6) AS nd FROM pu JOIN cold USING (user_id) GROUP BY batch_id)
+SELECT b.batch_id, (SELECT th FROM thr)::DOUBLE, coalesce(n, 0)::BIGINT, p, r, nd
+FROM (SELECT DISTINCT batch_id FROM pu) b LEFT JOIN agg USING (batch_id)
+"""
+
+BY_CATEGORY_SQL = """
+SELECT pu.batch_id, u.preferred_category, count(*)::BIGINT, round(avg(ndcg), 6), round(avg(recall), 6)
+FROM ({per_user}) pu LEFT JOIN (SELECT * FROM ({users}) x(user_id, a, b, c2, d, e, f, g, preferred_category)) u
+USING (user_id) WHERE pu.k = 10 GROUP BY pu.batch_id, u.preferred_category
+"""
+
+SEEN_SQL = """
+WITH t AS (SELECT user_id, item_id FROM ({train}))
+SELECT p.batch_id, count(*)::BIGINT, count(t.user_id)::BIGINT,
+       count(DISTINCT CASE WHEN t.user_id IS NOT NULL THEN p.user_id END)::BIGINT
+FROM published_slates p LEFT JOIN t USING (user_id, item_id) GROUP BY p.batch_id
+"""
+
+POST_SCORING_SQL = """
+WITH d AS (SELECT DISTINCT * FROM published_slates),
+cat AS (SELECT DISTINCT item_id FROM catalogue),
+el AS (SELECT count(DISTINCT user_id) AS e FROM ({train})),
+ps AS (SELECT batch_id, user_id, count(*) AS c FROM d GROUP BY ALL),
+b1 AS (SELECT batch_id, count(*) FILTER (WHERE c < 20) AS short, count(*) AS users FROM ps GROUP BY batch_id),
+b2 AS (SELECT batch_id, count(*) FILTER (WHERE item_id NOT IN (SELECT item_id FROM cat)) AS orphans,
+              count(DISTINCT item_id) AS items FROM d GROUP BY batch_id),
+b3 AS (SELECT batch_id, count(*) - count(DISTINCT (user_id, item_id)) AS dups FROM published_slates GROUP BY batch_id),
+j AS (SELECT * FROM b1 JOIN b2 USING (batch_id) JOIN b3 USING (batch_id)),
+cov AS (SELECT batch_id, round(items / greatest(1, (SELECT count(*) FROM cat)), 6) AS cv FROM j)
+SELECT batch_id, 'slate_completeness', 'WARN', short::DOUBLE, true FROM j
+UNION ALL SELECT batch_id, 'scoring_completeness', 'BLOCK', users::DOUBLE, users >= (SELECT e FROM el) FROM j
+UNION ALL SELECT batch_id, 'recommendation_reference_integrity', 'BLOCK', orphans::DOUBLE, orphans = 0 FROM j
+UNION ALL SELECT batch_id, 'no_duplicate_items_in_slate', 'BLOCK', dups::DOUBLE, dups = 0 FROM j
+UNION ALL SELECT batch_id, 'catalogue_coverage_floor', 'WARN', cv::DOUBLE, cv >= 0.05 FROM cov
+"""

@@ -112,27 +112,38 @@ PARTIAL_SCHEMA = T.StructType([T.StructField("r", T.IntegerType()),
                                T.StructField("vals", T.ArrayType(T.DoubleType()))])
 
 
-def gramian(rows: DataFrame, n_items: int) -> np.ndarray:
-    """``A^T A`` (items x items) of the user rows, accumulated per partition."""
+def gramian(rows: DataFrame, n_items: int) -> tuple[np.ndarray, int]:
+    """``A^T A`` (items x items) of the user rows and the number of users.
+
+    Each partition accumulates its partial product; the user count rides
+    along as an extra row, so one pass yields both.
+    """
     if n_items > GRAMIAN_MAX_ITEMS:
         raise TooLargeError(f"{n_items} items exceed the exact-solve bound {GRAMIAN_MAX_ITEMS}")
 
     def part(batches):
         g = None
+        users = 0
         for b in batches:
-            for _, ptr, idx, val in _blocks(b):
+            for u, ptr, idx, val in _blocks(b):
                 x = _dense(ptr, idx, val, n_items)
                 g = x.T @ x if g is None else g + x.T @ x
+                users += len(u)
         if g is None:
             return
         nz = np.flatnonzero(np.any(g != 0, axis=1))
+        counts = np.zeros(n_items)
+        counts[0] = users
         yield pa.RecordBatch.from_arrays(
-            [pa.array(nz.astype(np.int32)), pa.array([g[i] for i in nz], type=pa.list_(pa.float64()))],
+            [pa.array(np.append(nz, -1).astype(np.int32)),
+             pa.array([g[i] for i in nz] + [counts], type=pa.list_(pa.float64()))],
             names=["r", "vals"])
 
     ship_library(rows.sparkSession)
     partials = rows.mapInArrow(part, PARTIAL_SCHEMA)
-    return _matrix_from_rows(_sum_partial_rows(partials, n_items), n_items, n_items)
+    summed = _sum_partial_rows(partials, n_items)
+    n_users = int(round(next((r.vals[0] for r in summed if r.r == -1), 0.0)))
+    return _matrix_from_rows([r for r in summed if r.r >= 0], n_items, n_items), n_users
 
 
 def gram_times(rows: DataFrame, q: np.ndarray) -> np.ndarray:
@@ -188,23 +199,39 @@ def rank_for(n_users: int, n_items: int, n_factors: int) -> int:
     return k
 
 
+def small_item_index(confidence: DataFrame, max_items: int = GRAMIAN_MAX_ITEMS):
+    """Item index built on the driver when the catalogue is within ``max_items``.
+
+    Returns ``(ids, index DataFrame)`` or ``None`` when there are more items;
+    the collect is bounded by ``max_items`` ids.
+    """
+    spark = confidence.sparkSession
+    try:
+        rows = collect_bounded(confidence.select("item_id").distinct(), max_items, "train items")
+    except TooLargeError:
+        return None
+    ids = np.sort(np.array([r.item_id for r in rows], dtype=np.int64))
+    index = spark.createDataFrame([(int(i), j) for j, i in enumerate(ids)], "item_id long, idx long")
+    return ids, index
+
+
 def fit_svd(confidence: DataFrame, n_factors: int = 64,
-            index: DataFrame | None = None) -> tuple[SvdFit, DataFrame, DataFrame]:
+            small=None) -> tuple[SvdFit, DataFrame, DataFrame]:
     """Exact rank-k truncated SVD through the Gramian.
 
     Returns the fit, the item index and the cached user rows.
     """
-    if index is None:
-        index = item_index(confidence).cache()
-    rows = user_rows(confidence, index).cache()
-    n_items = index.count()
-    n_users = rows.count()
+    small = small if small is not None else small_item_index(confidence)
+    if small is None:
+        raise TooLargeError(f"more than {GRAMIAN_MAX_ITEMS} items; use subspace_iteration")
+    ids, index = small
+    rows = user_rows(confidence, F.broadcast(index)).cache()
+    n_items = len(ids)
+    g, n_users = gramian(rows, n_items)
     k = rank_for(n_users, n_items, n_factors)
-    g = gramian(rows, n_items)
     w, vecs = np.linalg.eigh(g)
     order = np.argsort(w)[::-1][:k]
     lam = np.clip(w[order], 0.0, None)
-    ids = np.array([r.item_id for r in collect_bounded(index.orderBy("idx"), n_items, "item index")])
     return SvdFit(k, np.sqrt(lam), ids, vecs[:, order]), index, rows
 
 
@@ -253,11 +280,11 @@ def fit_factors(confidence: DataFrame, n_factors: int = 64, seed: int = 42):
 
     Returns ``(fit, rows)`` with the cached user rows for later passes.
     """
-    index = item_index(confidence).cache()
-    n_items = index.count()
-    if n_items <= GRAMIAN_MAX_ITEMS:
-        fit, index, rows = fit_svd(confidence, n_factors, index=index)
+    small = small_item_index(confidence)
+    if small is not None:
+        fit, _, rows = fit_svd(confidence, n_factors, small)
         return fit, rows
+    index = item_index(confidence).cache()
     rows = user_rows(confidence, index).cache()
     fit, _ = subspace_iteration(confidence, n_factors, seed=seed, index=index, rows=rows)
     return fit, rows

@@ -136,3 +136,62 @@ def popularity_scores(confidence: DataFrame) -> DataFrame:
     j = attach(per_item, top)
     score = F.when(F.col("_max") > 0, F.col("pop_sum") / F.col("_max")).otherwise(F.lit(0.0))
     return j.select("item_id", "pop_sum", score.alias("pop_score"))
+
+
+# DuckDB statements giving the same rows as the operators above; ``{train}``
+# is a statement producing the train rows and ``{items}`` one producing
+# catalogue_items.  Used to test the operators.
+FEATURE_STATE_SQL = """
+SELECT count(DISTINCT user_id)::BIGINT AS n_users, count(DISTINCT item_id)::BIGINT AS n_items,
+       max("timestamp")::DOUBLE AS reference_ts,
+       (SELECT list_sort(list(DISTINCT category)) FROM ({items})) AS categories
+FROM ({train})
+"""
+
+RECENCY_SQL = """
+WITH t AS ({train}), s AS (SELECT max("timestamp")::DOUBLE AS ref FROM t)
+SELECT user_id, item_id, pow(0.5, greatest(0.0, (ref - "timestamp") / 86400.0) / 90.0) AS recency
+FROM t, s
+"""
+
+CONFIDENCE_SQL = """
+WITH t AS ({train}), s AS (SELECT max("timestamp")::DOUBLE AS ref, max(rating)::DOUBLE AS mr FROM t)
+SELECT user_id, item_id,
+       1.0 + 1.0 * (0.5 * CASE WHEN mr > 0 THEN rating / mr ELSE rating::DOUBLE END
+                    + 0.5 * pow(0.5, greatest(0.0, (ref - "timestamp") / 86400.0) / 90.0)) AS confidence
+FROM t, s
+"""
+
+ITEM_CONTENT_SQL = """
+WITH i AS ({items}), v AS (SELECT list_sort(list(DISTINCT category)) AS cats FROM i)
+SELECT t.item_id, i.category, list_transform(v.cats, lambda c: CASE WHEN c = i.category THEN 1.0 ELSE 0.0 END)
+FROM (SELECT DISTINCT item_id FROM ({train})) t LEFT JOIN i USING (item_id), v
+"""
+
+USER_FEATURES_SQL = """
+WITH t AS (SELECT tr.*, i.category FROM ({train}) tr LEFT JOIN ({items}) i USING (item_id)),
+ref AS (SELECT max("timestamp")::DOUBLE AS r FROM t),
+cc AS (SELECT user_id, category, count(*) AS c FROM t WHERE category IS NOT NULL GROUP BY ALL),
+pref AS (SELECT user_id, category FROM (
+   SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY c DESC, category ASC) AS rn FROM cc) WHERE rn = 1),
+a AS (SELECT user_id, count(*) AS n, count(DISTINCT item_id) AS nu, avg(rating) AS ar, max("timestamp") AS lt,
+             count(DISTINCT category) AS cb FROM t GROUP BY user_id)
+SELECT a.user_id, n::BIGINT, nu::BIGINT, ar::DOUBLE, lt::BIGINT, cb::BIGINT,
+       (ref.r - lt) / 86400.0 AS d, pow(0.5, greatest(0.0, (ref.r - lt) / 86400.0) / 90.0),
+       pref.category
+FROM a CROSS JOIN ref LEFT JOIN pref USING (user_id)
+"""
+
+ITEM_FEATURES_SQL = """
+WITH p AS (SELECT item_id, count(DISTINCT user_id) AS pu, count(*) AS n, avg(rating) AS ar
+           FROM ({train}) GROUP BY item_id)
+SELECT i.item_id, i.item_name, i.category, coalesce(pu, 0)::BIGINT, coalesce(n, 0)::BIGINT,
+       coalesce(ar, 0.0)::DOUBLE
+FROM ({items}) i LEFT JOIN p USING (item_id)
+"""
+
+POPULARITY_SQL = """
+WITH c AS ({confidence}), p AS (SELECT item_id, sum(confidence) AS s FROM c GROUP BY item_id),
+m AS (SELECT max(s) AS mx FROM p)
+SELECT item_id, s, CASE WHEN mx > 0 THEN s / mx ELSE 0.0 END FROM p, m
+"""

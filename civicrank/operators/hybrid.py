@@ -99,3 +99,29 @@ def hybrid_pair_scores(pairs: DataFrame, state: DataFrame, cold_scores: DataFram
     warm = pair_scores(routed.where(~is_cold).select("user_id", "item_id"), users_f, items_f) \
         .select("user_id", "item_id", F.lit("factor").alias("route"), "score")
     return cold.unionByName(warm)
+
+
+# DuckDB statements giving the same rows as the operators above; ``{content}``
+# produces item_content, ``{users}`` user_features, ``{pop}``
+# popularity_scores and ``{confidence}`` confidence_matrix.
+USER_STATE_SQL = """
+SELECT c.user_id, count(*) FILTER (WHERE confidence > 0)::BIGINT AS h, u.preferred_category,
+       count(*) FILTER (WHERE confidence > 0) < 3
+FROM ({confidence}) c LEFT JOIN (SELECT * FROM ({users}) u(user_id, a, b, c2, d, e, f, g, preferred_category)) u
+USING (user_id) GROUP BY c.user_id, u.preferred_category
+"""
+
+CONTENT_AFFINITY_SQL = """
+WITH ci AS (SELECT item_id, category FROM ({content}) x(item_id, category, content)),
+pc AS (SELECT DISTINCT preferred_category AS pc
+       FROM ({users}) u(user_id, a, b, c2, d, e, f, g, preferred_category) WHERE preferred_category IS NOT NULL),
+g AS (SELECT pc, item_id, (category = pc)::INTEGER::DOUBLE AS raw FROM pc CROSS JOIN ci),
+mm AS (SELECT pc, min(raw) AS lo, max(raw) AS hi FROM g GROUP BY pc)
+SELECT g.pc, g.item_id, CASE WHEN hi = lo THEN 0.0 ELSE (raw - lo) / (hi - lo) END
+FROM g JOIN mm USING (pc)
+"""
+
+COLD_START_SQL = """
+SELECT a.pc, a.item_id, 0.5 * coalesce(p.pop_score, 0.0) + 0.5 * a.aff
+FROM ({affinity}) a(pc, item_id, aff) LEFT JOIN (SELECT * FROM ({pop}) p(item_id, s, pop_score)) p USING (item_id)
+"""

@@ -39,6 +39,30 @@ def data_fingerprint(confidence: DataFrame) -> DataFrame:
     )
 
 
+# DuckDB statements giving the same rows as the operators of this module,
+# used to test them.  ``{confidence}`` produces confidence_matrix.
+FINGERPRINT_SQL = """
+WITH h AS (
+  SELECT ('0x' || substr(sha256(user_id::VARCHAR || ',' || item_id::VARCHAR || ','
+          || round(confidence * 10000)::BIGINT::VARCHAR), 1, 16))::UBIGINT AS h
+  FROM ({confidence}))
+SELECT count(*)::BIGINT, substr(sha256(coalesce(sum(h::HUGEINT), 0)::VARCHAR || ':' || count(*)::VARCHAR), 1, 16)
+FROM h
+"""
+
+MODEL_HISTORY_SQL = """
+WITH l AS (SELECT version FROM model_runs ORDER BY created_at DESC, version DESC LIMIT 1)
+SELECT version, count(*)::BIGINT, min(created_at), max(created_at), version = (SELECT version FROM l)
+FROM model_runs GROUP BY version
+"""
+
+SLATE_LINEAGE_SQL = """
+WITH r AS (SELECT version, count(*) AS n FROM model_runs GROUP BY version)
+SELECT batch_id, model_version, count(*)::BIGINT, coalesce(max(r.n), 0)::BIGINT, coalesce(max(r.n), 0) > 0
+FROM published_slates p LEFT JOIN r ON p.model_version = r.version GROUP BY batch_id, model_version
+"""
+
+
 # ---------------------------------------------------------------- registry
 
 def model_history(runs: DataFrame) -> DataFrame:

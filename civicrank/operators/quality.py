@@ -221,6 +221,11 @@ def rejected_interactions(ratings: DataFrame, catalogue: DataFrame, params: Para
     """
     rows = ratings.withColumn("_rid", F.monotonically_increasing_id())
     groups = flagged_groups(rows, catalogue, params, with_first_row=True)
+    return rejected_from_groups(rows, groups)
+
+
+def rejected_from_groups(rows: DataFrame, groups: DataFrame) -> DataFrame:
+    """Dropped rows of ``rows`` (with ``_rid``) given their flagged groups."""
     needed = groups.where(~F.col("valid") | (F.col("n") > 1))
     g = needed.select(*[F.col(c).alias(f"g_{c}") for c in KEY],
                       "first_rid", "missing", "bad_rating", "bad_ts", "orphan")
@@ -268,7 +273,8 @@ def run_input_quality(spark: SparkSession, ratings: DataFrame, catalogue: DataFr
         write_json_report(spark, report_dir, "data_quality_input.json", summary)
         raise DataQualityError(f"failed blocking checks: {SCHEMA[0]} (missing {missing_cols})")
 
-    groups = flagged_groups(ratings.select(*KEY), catalogue, params).persist()
+    rows = ratings.withColumn("_rid", F.monotonically_increasing_id())
+    groups = flagged_groups(rows, catalogue, params, with_first_row=True).persist()
     report = quality_checks_from_groups(spark, ratings, groups, params)
     checks = [r.asDict() for r in report.collect()]
     counts = groups.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("rows_in"),
@@ -281,7 +287,7 @@ def run_input_quality(spark: SparkSession, ratings: DataFrame, catalogue: DataFr
     }
     write_json_report(spark, report_dir, "data_quality_input.json", summary)
     clean = clean_from_groups(groups)
-    rejected = rejected_interactions(ratings, catalogue, params)
+    rejected = rejected_from_groups(rows, groups)
     if quarantine_dir is not None:
         rejected.write.mode("overwrite").parquet(quarantine_dir)
     if failed and raise_on_block:

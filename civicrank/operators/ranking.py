@@ -106,3 +106,25 @@ def popularity_slates(train: DataFrame, pop: DataFrame, items: DataFrame, n: int
     top = unseen_top_n(train, pop.select("item_id", F.col("pop_score").alias("score")), n)
     out = with_category(top, items)
     return out.select("user_id", "item_id", "rank", F.round("score", 6).alias("score"), "category")
+
+
+# DuckDB statements giving the same rows as the operators above; ``{pop}``
+# produces popularity_scores, ``{train}`` the train rows, ``{items}``
+# catalogue_items.  Used to test the operators.
+POPULAR_TOP_K_SQL = """
+SELECT rank::INTEGER, item_id, round(pop_score, 6), coalesce(i.category, 'unknown') FROM (
+  SELECT p.item_id, p.pop_score,
+         row_number() OVER (ORDER BY round(p.pop_score, 9) DESC, p.item_id) AS rank
+  FROM ({pop}) p(item_id, pop_sum, pop_score)) r
+LEFT JOIN ({items}) i USING (item_id) WHERE rank <= 10
+"""
+
+POPULARITY_SLATES_SQL = """
+WITH p AS (SELECT * FROM ({pop}) p(item_id, pop_sum, pop_score)), t AS ({train}),
+u AS (SELECT DISTINCT user_id FROM t),
+c AS (SELECT u.user_id, p.item_id, p.pop_score FROM u CROSS JOIN p
+      WHERE NOT EXISTS (SELECT 1 FROM t WHERE t.user_id = u.user_id AND t.item_id = p.item_id)),
+r AS (SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY round(pop_score, 9) DESC, item_id) AS rank FROM c)
+SELECT r.user_id, r.item_id, rank::INTEGER, round(pop_score, 6), coalesce(i.category, 'unknown')
+FROM r LEFT JOIN ({items}) i USING (item_id) WHERE rank <= 20
+"""

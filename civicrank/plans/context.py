@@ -3,36 +3,51 @@
 Building an ``Inputs`` does not run anything; each property returns the
 DataFrame plan for that stage, composed from the operators, and is built
 once per ``Inputs``.  Stages that feed several branches of a job (the split,
-the feature tables, popularity) are persisted with MEMORY_AND_DISK, so each
-is computed once per job instead of once per branch; persisted blocks lost
-with an executor are recomputed from their lineage.
+the feature tables, popularity, the truth pairs) are written once as tables
+in the shared scratch folder and read back: each is computed once per job,
+later plans stay small for the optimizer, and the lineage is cut.
 """
 
 from __future__ import annotations
 
 from functools import cached_property
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark import StorageLevel
 from pyspark.sql import functions as F
 
 from civicrank.config import Params
 from civicrank.operators import catalogue as cat
 from civicrank.operators import evaluation, features, hybrid, prepare, quality
+from civicrank.sources.sinks import new_run_folder
 from civicrank.sources.tables import Tables
 
 
-def _keep(df: DataFrame) -> DataFrame:
-    """Persist a stage that several branches of one job read (spills to disk)."""
-    return df.persist(StorageLevel.MEMORY_AND_DISK)
-
-
 class Inputs:
-    def __init__(self, spark: SparkSession, root: str, params: Params = Params()):
+    def __init__(self, spark: SparkSession, root: str, params: Params = Params(),
+                 materialize: bool = True):
         self.spark = spark
         self.root = root
         self.params = params
         self.tables = Tables(spark, root)
+        self.materialize = materialize
+        self._folder: str | None = None
+
+    def _keep(self, df: DataFrame, name: str) -> DataFrame:
+        """Write a stage that several branches read as a table and read it back.
+
+        The table lives below the shared scratch folder (``spark.checkpoint.dir``),
+        so later plans start from a small leaf instead of repeating the whole
+        upstream lineage, and a lost executor does not force recomputing it.
+        """
+        if not self.materialize:
+            return df
+        if self._folder is None:
+            self._folder = new_run_folder(self.spark, "stages")
+        path = os.path.join(self._folder, name)
+        df.write.mode("overwrite").parquet(path)
+        return self.spark.read.parquet(path)
 
     @cached_property
     def ratings(self) -> DataFrame:
@@ -49,7 +64,7 @@ class Inputs:
     @cached_property
     def items(self) -> DataFrame:
         """One row per program with its name and primary category."""
-        return _keep(cat.catalogue_items(self.catalogue, self.genres, self.params.n_genre_positions))
+        return self._keep(cat.catalogue_items(self.catalogue, self.genres, self.params.n_genre_positions), "items")
 
     @cached_property
     def clean(self) -> DataFrame:
@@ -61,8 +76,8 @@ class Inputs:
 
     @cached_property
     def split(self) -> DataFrame:
-        """The split rows, persisted: train and test feed several branches of one job."""
-        return _keep(prepare.temporal_split(self.standard, self.params))
+        """Standardized rows with their split; train and test feed most later stages."""
+        return self._keep(prepare.temporal_split(self.standard, self.params), "split")
 
     @cached_property
     def train(self) -> DataFrame:
@@ -74,34 +89,34 @@ class Inputs:
 
     @cached_property
     def truth(self) -> DataFrame:
-        return prepare.ground_truth(self.split)
+        return self._keep(prepare.ground_truth(self.split), "truth")
 
     # ------------------------------------------------------------ features
 
     @cached_property
     def state(self) -> DataFrame:
-        return _keep(features.feature_state(self.train, self.items))
+        return self._keep(features.feature_state(self.train, self.items), "state")
 
     @cached_property
     def confidence(self) -> DataFrame:
-        return _keep(features.confidence_matrix(self.train, self.state, self.params))
+        return self._keep(features.confidence_matrix(self.train, self.state, self.params), "confidence")
 
     @cached_property
     def content(self) -> DataFrame:
-        return _keep(features.item_content(self.train, self.items, self.state))
+        return self._keep(features.item_content(self.train, self.items, self.state), "content")
 
     @cached_property
     def users(self) -> DataFrame:
-        return _keep(features.user_features(self.train, self.items, self.state, self.params))
+        return self._keep(features.user_features(self.train, self.items, self.state, self.params), "users")
 
     @cached_property
     def popularity(self) -> DataFrame:
-        return _keep(features.popularity_scores(self.confidence))
+        return self._keep(features.popularity_scores(self.confidence), "popularity")
 
     @cached_property
     def history(self) -> DataFrame:
         """Train rows per user (every train cell has positive confidence)."""
-        return self.train.groupBy("user_id").agg(F.count(F.lit(1)).alias("history"))
+        return self._keep(self.train.groupBy("user_id").agg(F.count(F.lit(1)).alias("history")), "history")
 
     # --------------------------------------------------------------- slates
 
@@ -123,15 +138,15 @@ class Inputs:
 
     @cached_property
     def user_state(self) -> DataFrame:
-        return _keep(hybrid.hybrid_user_state(self.confidence, self.users, self.params))
+        return self._keep(hybrid.hybrid_user_state(self.confidence, self.users, self.params), "user_state")
 
     @cached_property
     def affinity(self) -> DataFrame:
-        return hybrid.content_affinity(self.content, self.users)
+        return self._keep(hybrid.content_affinity(self.content, self.users), "affinity")
 
     @cached_property
     def cold_scores(self) -> DataFrame:
-        return hybrid.cold_start_scores(self.affinity, self.popularity)
+        return self._keep(hybrid.cold_start_scores(self.affinity, self.popularity), "cold_scores")
 
     @cached_property
     def requests(self) -> DataFrame:

@@ -334,14 +334,14 @@ def cold_start_scores(spark: SparkSession, root: str) -> DataFrame:
 def svd_reconstruction(spark: SparkSession, root: str) -> DataFrame:
     """Exact rank-k truncated SVD of the confidence matrix, fitted at every train cell."""
     x = Inputs(spark, root)
-    fit, index, rows = factors.fit_svd(x.confidence, P.n_factors)
+    fit, rows = factors.fit_factors(x.confidence, P.n_factors, P.seed)
     _, cells = factors.fold_and_fit(rows, fit, len(fit.item_ids))
     return cells
 
 
 def svd_explained_variance(spark: SparkSession, root: str) -> DataFrame:
     x = Inputs(spark, root)
-    fit, index, rows = factors.fit_svd(x.confidence, P.n_factors)
+    fit, rows = factors.fit_factors(x.confidence, P.n_factors, P.seed)
     users_f, _ = factors.fold_and_fit(rows, fit, len(fit.item_ids))
     return factors.explained_variance(users_f, x.confidence, fit.k)
 

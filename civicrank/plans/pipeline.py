@@ -121,7 +121,7 @@ def evaluate_model(x: Inputs, model: Model, params: Params = Params()):
     Returns ``(summary, sweep, cold_slice)``.
     """
     eval_users = x.truth.select("user_id").distinct()
-    top = recommend(x, model, max(params.eval_ks), users=eval_users, params=params)
+    top = recommend(x, model, max(params.eval_ks), users=eval_users, params=params).persist()
     slates_df = top.withColumn("batch_id", F.lit(model.version or "model"))
     batches = [model.version or "model"]
     summary, sweep, per_user = evaluation.evaluate_slates(slates_df, x.truth, x.train, x.content,
@@ -153,6 +153,15 @@ def run(spark: SparkSession, root: str, run_dir: str, batch_id: str, params: Par
     batch is not published.
     """
     t0 = time.time()
+    laps: dict[str, float] = {}
+    last = {"name": None, "t": t0}
+
+    def lap(name: str) -> None:
+        now = time.time()
+        if last["name"] is not None:
+            laps[last["name"]] = round(now - last["t"], 3)
+        last["name"], last["t"] = name, now
+
     if start_stage not in STAGES:
         raise ValueError(f"unknown stage {start_stage!r}; stages are {STAGES}")
     first = STAGES.index(start_stage)
@@ -162,12 +171,14 @@ def run(spark: SparkSession, root: str, run_dir: str, batch_id: str, params: Par
 
     standard_path = _stage_dir(run_dir, "standard")
     split_path = _stage_dir(run_dir, "split")
+    lap("validate")
     if first <= STAGES.index("validate"):
         gate = quality.run_input_quality(spark, x.ratings, x.catalogue, params, report_dir=reports,
                                          quarantine_dir=_stage_dir(run_dir, "quarantine"),
                                          raise_on_block=raise_on_block)
         summary["input_quality"] = {k: gate.summary[k] for k in ("rows_in", "rows_out", "passed")}
         gate.clean.write.mode("overwrite").parquet(_stage_dir(run_dir, "clean"))
+    lap("prepare")
     if first <= STAGES.index("prepare"):
         clean = spark.read.parquet(_stage_dir(run_dir, "clean"))
         prepare.standardize(clean).write.mode("overwrite").parquet(standard_path)
@@ -177,6 +188,7 @@ def run(spark: SparkSession, root: str, run_dir: str, batch_id: str, params: Par
     x.__dict__["split"] = spark.read.parquet(split_path).select(
         "user_id", "item_id", "rating", "timestamp", "event_date", "interaction_count", "split")
     feat_dir = _stage_dir(run_dir, "features")
+    lap("features")
     if first <= STAGES.index("features"):
         for name, df in {"confidence_matrix": x.confidence, "item_content": x.content,
                          "user_features": x.users, "item_features": features.item_features(x.train, x.items),
@@ -187,6 +199,7 @@ def run(spark: SparkSession, root: str, run_dir: str, batch_id: str, params: Par
         x.__dict__[attr] = spark.read.parquet(os.path.join(feat_dir, name))
 
     store = _stage_dir(run_dir, "models")
+    lap("fit")
     if first <= STAGES.index("fit"):
         model = train_hybrid_model(x, store, batch_id, params, revision)
     else:
@@ -194,6 +207,7 @@ def run(spark: SparkSession, root: str, run_dir: str, batch_id: str, params: Par
                       lineage.load_model_items(spark, store, batch_id))
     summary["model_version"] = model.version
 
+    lap("evaluate")
     if first <= STAGES.index("evaluate"):
         ev, sweep, cold = evaluate_model(x, model, params)
         ev.write.mode("overwrite").parquet(os.path.join(reports, "evaluation"))
@@ -206,11 +220,13 @@ def run(spark: SparkSession, root: str, run_dir: str, batch_id: str, params: Par
     summary["promote"] = value is not None and value >= params.promotion_floor
 
     slates_path = _stage_dir(run_dir, "slates_pending")
+    lap("score")
     if first <= STAGES.index("score"):
         recs = batch_recommendations(x, model, batch_id, store, params, generated_at)
         recs.write.mode("overwrite").parquet(slates_path)
     recs = spark.read.parquet(slates_path)
 
+    lap("check")
     check = slates.post_scoring_gate(
         recs.select("batch_id", "user_id", "item_id", "rank"), x.catalogue, x.train.select("user_id"), params)
     checks = [r.asDict() for r in check.collect()]
@@ -221,6 +237,7 @@ def run(spark: SparkSession, root: str, run_dir: str, batch_id: str, params: Par
     if failed and raise_on_block:
         raise slates.PostScoringError("failed blocking checks: " + ", ".join(failed))
 
+    lap("publish")
     published = False
     if not failed:
         pub = recs.select("batch_id", "user_id", "item_id", "rank", "score", "category",
@@ -237,6 +254,8 @@ def run(spark: SparkSession, root: str, run_dir: str, batch_id: str, params: Par
         lineage.append_manifest(manifest, _stage_dir(run_dir, "publish/manifests"))
         published = True
     summary["published"] = published
+    lap("done")
+    summary["stage_seconds"] = laps
     summary["elapsed_sec"] = round(time.time() - t0, 3)
     return RunResult(batch_id, summary)
 

@@ -8,7 +8,7 @@ independent second implementation in the tests.
 from __future__ import annotations
 
 from civicrank.operators import catalogue as cat
-from civicrank.operators import prepare, quality
+from civicrank.operators import evaluation, features, hybrid, lineage, prepare, quality, ranking
 
 
 def _items() -> str:
@@ -35,8 +35,32 @@ def _truth() -> str:
     return prepare.GROUND_TRUTH_SQL.format(split=_split())
 
 
-def _check(name: str) -> str:
-    return f"SELECT * FROM ({quality.INPUT_QUALITY_SQL}) q WHERE q[1] = '{name}'"
+def _confidence() -> str:
+    return features.CONFIDENCE_SQL.format(train=_train())
+
+
+def _users() -> str:
+    return features.USER_FEATURES_SQL.format(train=_train(), items=_items())
+
+
+def _content() -> str:
+    return features.ITEM_CONTENT_SQL.format(train=_train(), items=_items())
+
+
+def _pop() -> str:
+    return features.POPULARITY_SQL.format(confidence=_confidence())
+
+
+def _affinity() -> str:
+    return hybrid.CONTENT_AFFINITY_SQL.format(content=_content(), users=_users())
+
+
+def _slates() -> str:
+    return "SELECT DISTINCT * FROM published_slates"
+
+
+def _per_user() -> str:
+    return evaluation.PER_USER_METRICS_SQL.format(slates=_slates(), truth=_truth())
 
 
 def statements() -> dict[str, str]:
@@ -49,6 +73,30 @@ def statements() -> dict[str, str]:
         "temporal_split": _split(),
         "id_maps": prepare.ID_MAPS_SQL.format(split=_split()),
         "ground_truth": _truth(),
+        "build_features": features.FEATURE_STATE_SQL.format(train=_train(), items=_items()),
+        "recency_weight": features.RECENCY_SQL.format(train=_train()),
+        "confidence_matrix": _confidence(),
+        "item_content": _content(),
+        "user_features": _users(),
+        "item_features": features.ITEM_FEATURES_SQL.format(train=_train(), items=_items()),
+        "popularity_scores": _pop(),
+        "popular_top_k": ranking.POPULAR_TOP_K_SQL.format(pop=_pop(), items=_items()),
+        "popularity_slates": ranking.POPULARITY_SLATES_SQL.format(pop=_pop(), train=_train(), items=_items()),
+        "hybrid_user_state": hybrid.USER_STATE_SQL.format(confidence=_confidence(), users=_users()),
+        "content_affinity": _affinity(),
+        "cold_start_scores": hybrid.COLD_START_SQL.format(affinity=_affinity(), pop=_pop()),
+        "per_user_ranking_metrics": _per_user(),
+        "metrics_k_sweep": evaluation.K_SWEEP_SQL.format(per_user=_per_user()),
+        "catalogue_coverage": evaluation.COVERAGE_SQL.format(slates=_slates(), train=_train()),
+        "intra_list_diversity": evaluation.DIVERSITY_SQL.format(slates=_slates(), content=_content()),
+        "cold_start_slice": evaluation.COLD_SLICE_SQL.format(per_user=_per_user(), train=_train(),
+                                                             truth=_truth()),
+        "metrics_by_category": evaluation.BY_CATEGORY_SQL.format(per_user=_per_user(), users=_users()),
+        "seen_items_in_slates": evaluation.SEEN_SQL.format(train=_train()),
+        "post_scoring_gate": evaluation.POST_SCORING_SQL.format(train=_train()),
+        "data_fingerprint": lineage.FINGERPRINT_SQL.format(confidence=_confidence()),
+        "model_history": lineage.MODEL_HISTORY_SQL,
+        "slate_lineage_check": lineage.SLATE_LINEAGE_SQL,
     }
     for key, name in [
         ("check_schema", "schema_validation"), ("check_min_rows", "minimum_volume"),
