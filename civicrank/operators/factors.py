@@ -357,31 +357,77 @@ def explained_variance(users_f: DataFrame, confidence: DataFrame, k: int) -> Dat
                     F.when(F.col("den") > 0, F.col("num") / F.col("den")).otherwise(F.lit(0.0)).alias("explained"))
 
 
+def _best_items(uid, fac, seen_l, item_ids, vv, pos, n):
+    """Best ``n`` unseen items (plus near ties) for each user of one block.
+
+    ``uid`` are user ids, ``fac`` their factor lists, ``seen_l`` their seen
+    item ids; ``item_ids``/``vv`` the items and their factors, ``pos`` maps an
+    item id to its row of ``vv``.  Yields ``(users, items, scores)`` arrays.
+    """
+    width = vv.shape[1]
+    for s0 in range(0, len(uid), USER_BLOCK):
+        e0 = min(s0 + USER_BLOCK, len(uid))
+        um = np.array([f if f is not None else np.zeros(width) for f in fac[s0:e0]],
+                      dtype=np.float64).reshape(e0 - s0, width)
+        sc = um @ vv.T
+        out_u, out_i, out_s = [], [], []
+        for r in range(e0 - s0):
+            row = sc[r]
+            sl = seen_l[s0 + r]
+            mask = np.ones(len(row), dtype=bool)
+            if sl is not None and len(sl):
+                hit = [pos[x] for x in sl if x in pos]
+                if hit:
+                    mask[hit] = False
+            cand = np.flatnonzero(mask)
+            if len(cand) == 0:
+                continue
+            vals = row[cand]
+            if len(cand) > n:
+                kth = np.partition(vals, len(vals) - n)[len(vals) - n]
+                keep = vals >= kth - 2e-9
+                cand, vals = cand[keep], vals[keep]
+            out_u.append(np.full(len(cand), uid[s0 + r], dtype=np.int64))
+            out_i.append(item_ids[cand])
+            out_s.append(vals)
+        if out_u:
+            yield np.concatenate(out_u), np.concatenate(out_i), np.concatenate(out_s)
+
+
 def top_n_by_factors(users: DataFrame, item_factors: DataFrame, n: int,
-                     seen: DataFrame | None = None, max_items: int = 5_000_000) -> DataFrame:
+                     seen: DataFrame | None = None,
+                     max_broadcast_bytes: int = BROADCAST_MAX_BYTES) -> DataFrame:
     """Candidates for each user's best ``n`` items by dot product.
 
     ``users`` has ``user_id, factors``; ``item_factors`` has ``item_id,
-    factors``.  Item factors are collected once (bounded) and broadcast; each
-    task multiplies blocks of users against them, masks the user's ``seen``
-    items and keeps every item scoring at least the n-th best minus 2e-9, so
-    exact ties survive for the final ordering in Spark.
-    Returns ``user_id, item_id, score`` (candidates, not yet ranked).
+    factors``.  Each user's ``seen`` items are masked, and every item scoring
+    at least the n-th best minus 2e-9 is kept, so exact ties survive for the
+    final ordering in Spark.  Returns ``user_id, item_id, score``
+    (candidates, not yet ranked).
+
+    When the item matrix fits ``max_broadcast_bytes`` it is broadcast and
+    every task multiplies blocks of its users against it.  Beyond the bound
+    the product is blocked on both sides (see ``_top_n_blocked``).
     """
-    spark = users.sparkSession
-    rows = collect_bounded(item_factors.select("item_id", "factors").orderBy("item_id"),
-                           max_items, "item factors")
-    ids = np.array([r.item_id for r in rows], dtype=np.int64)
-    v = np.array([r.factors for r in rows], dtype=np.float64) if rows else np.zeros((0, 0))
-    if v.nbytes > BROADCAST_MAX_BYTES:
-        raise TooLargeError("item factors exceed the broadcast bound")
-    bv = spark.sparkContext.broadcast((ids, v))
+    size = item_factors.agg(F.count(F.lit(1)).alias("n"),
+                            F.max(F.size("factors")).alias("k")).first()
+    n_items, k = int(size.n), int(size.k or 0)
     u = users.select("user_id", "factors")
     if seen is not None:
         s = seen.groupBy("user_id").agg(F.collect_list("item_id").alias("seen"))
         u = u.join(s, "user_id", "left")
     else:
         u = u.withColumn("seen", F.lit(None).cast("array<bigint>"))
+    item_bytes = n_items * (k + 1) * 8
+    if item_bytes > max_broadcast_bytes:
+        return _top_n_blocked(u, item_factors, n, n_items, k, max_broadcast_bytes)
+
+    spark = users.sparkSession
+    rows = collect_bounded(item_factors.select("item_id", "factors").orderBy("item_id"),
+                           n_items, "item factors")
+    ids = np.array([r.item_id for r in rows], dtype=np.int64)
+    v = np.array([r.factors for r in rows], dtype=np.float64) if rows else np.zeros((0, 0))
+    bv = spark.sparkContext.broadcast((ids, v))
     out_schema = pa.schema([("user_id", pa.int64()), ("item_id", pa.int64()), ("score", pa.float64())])
 
     def part(batches):
@@ -391,33 +437,67 @@ def top_n_by_factors(users: DataFrame, item_factors: DataFrame, n: int,
             uid = b.column("user_id").to_numpy(zero_copy_only=False)
             fac = b.column("factors").to_pylist()
             seen_l = b.column("seen").to_pylist()
-            for s0 in range(0, len(uid), USER_BLOCK):
-                e0 = min(s0 + USER_BLOCK, len(uid))
-                um = np.array([f if f is not None else np.zeros(vv.shape[1]) for f in fac[s0:e0]],
-                              dtype=np.float64).reshape(e0 - s0, vv.shape[1])
-                sc = um @ vv.T
-                out_u, out_i, out_s = [], [], []
-                for r in range(e0 - s0):
-                    row = sc[r]
-                    sl = seen_l[s0 + r]
-                    mask = np.ones(len(row), dtype=bool)
-                    if sl:
-                        mask[[pos[x] for x in sl if x in pos]] = False
-                    cand = np.flatnonzero(mask)
-                    if len(cand) == 0:
-                        continue
-                    vals = row[cand]
-                    if len(cand) > n:
-                        kth = np.partition(vals, len(vals) - n)[len(vals) - n]
-                        keep = vals >= kth - 2e-9
-                        cand, vals = cand[keep], vals[keep]
-                    out_u.append(np.full(len(cand), uid[s0 + r], dtype=np.int64))
-                    out_i.append(item_ids[cand])
-                    out_s.append(vals)
-                if out_u:
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(np.concatenate(out_u)), pa.array(np.concatenate(out_i)),
-                         pa.array(np.concatenate(out_s))], schema=out_schema)
+            for cu, ci, cs in _best_items(uid, fac, seen_l, item_ids, vv, pos, n):
+                yield pa.RecordBatch.from_arrays([pa.array(cu), pa.array(ci), pa.array(cs)],
+                                                 schema=out_schema)
 
     ship_library(spark)
     return u.mapInArrow(part, "user_id long, item_id long, score double")
+
+
+def _top_n_blocked(u: DataFrame, item_factors: DataFrame, n: int, n_items: int, k: int,
+                   block_bytes: int) -> DataFrame:
+    """Factor top-N without a broadcast: a blocked product over a cogroup.
+
+    Items are cut into ``B`` blocks of at most ``block_bytes`` (by dense
+    index) and users into ``S`` hash buckets of about the same size.  Each
+    user row is sent to its bucket in every item block and each item row to
+    its block in every user bucket, so the cogroup on (block, bucket) meets
+    every user with every item exactly once while no group holds more than
+    one user bucket and one item block.  Each group keeps its users' best
+    ``n`` (plus ties); the caller's top-N per user merges the ``B`` lists.
+    Shuffle volume is users x B + items x S, both chosen from the sizes.
+    """
+    import math
+
+    import pandas as pd
+
+    from civicrank.operators.frames import dense_index
+
+    spark = u.sparkSession
+    row_bytes = (k + 1) * 8
+    per_block = max(1, block_bytes // row_bytes)
+    n_blocks = max(1, math.ceil(n_items / per_block))
+    n_users = u.count()
+    n_buckets = max(1, math.ceil(n_users * row_bytes / block_bytes))
+
+    items = dense_index(item_factors.select("item_id", "factors"), ["item_id"], "_idx")
+    items = items.select("item_id", "factors", F.floor(F.col("_idx") / F.lit(per_block)).cast("int").alias("_blk"),
+                         F.explode(F.sequence(F.lit(0), F.lit(n_buckets - 1))).alias("_bkt"))
+    users_b = u.select("user_id", "factors", "seen",
+                       F.pmod(F.xxhash64("user_id"), F.lit(n_buckets)).cast("int").alias("_bkt"),
+                       F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1))).alias("_blk"))
+
+    def block(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
+        cols = {"user_id": [], "item_id": [], "score": []}
+        if len(left) and len(right):
+            item_ids = right["item_id"].to_numpy(dtype=np.int64)
+            vv = np.array([np.asarray(f, dtype=np.float64) for f in right["factors"]]).reshape(len(right), k)
+            pos = {int(x): j for j, x in enumerate(item_ids)}
+            seen_l = [list(x) if x is not None else None for x in left["seen"]]
+            fac = [list(f) if f is not None else None for f in left["factors"]]
+            for cu, ci, cs in _best_items(left["user_id"].to_numpy(dtype=np.int64), fac, seen_l,
+                                          item_ids, vv, pos, n):
+                cols["user_id"].append(cu)
+                cols["item_id"].append(ci)
+                cols["score"].append(cs)
+        if not cols["user_id"]:
+            return pd.DataFrame({"user_id": pd.Series([], dtype="int64"),
+                                 "item_id": pd.Series([], dtype="int64"),
+                                 "score": pd.Series([], dtype="float64")})
+        return pd.DataFrame({c: np.concatenate(v) for c, v in cols.items()})
+
+    ship_library(spark)
+    return (users_b.groupBy("_blk", "_bkt")
+            .cogroup(items.groupBy("_blk", "_bkt"))
+            .applyInPandas(block, "user_id long, item_id long, score double"))

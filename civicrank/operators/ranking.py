@@ -89,8 +89,10 @@ def unseen_top_n(train: DataFrame, scores: DataFrame, n: int,
     else:
         hist = hist.join(user_groups.select("user_id", group_col), "user_id")
     ranked = global_rank(scores, "score", group_col)
+    # One row per ranking group (one, or one per category): broadcast, so the
+    # users are never shuffled on the few group keys.
     sizes = ranked.select(group_col, "_n_items").distinct()
-    hist = hist.join(sizes, group_col)
+    hist = hist.join(F.broadcast(sizes), group_col)
     upto = F.least(F.col("_h") + F.lit(n), F.col("_n_items")) - 1
     cand = hist.select("user_id", group_col,
                        F.explode(F.sequence(F.lit(0).cast("long"), upto.cast("long"))).alias("gr"))

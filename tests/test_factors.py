@@ -71,7 +71,9 @@ def test_rank_below_two_is_an_error(spark):
         factors.fit_factors(conf, n_factors=4)
 
 
-def test_top_n_by_factors_matches_brute_force(spark):
+@pytest.mark.parametrize("bound", [factors.BROADCAST_MAX_BYTES, 100])
+def test_top_n_by_factors_matches_brute_force(spark, bound):
+    # bound=100 bytes forces the blocked product: 3 items per block, 4 user buckets
     rng = np.random.default_rng(5)
     u = rng.normal(size=(12, 3))
     v = rng.normal(size=(9, 3))
@@ -80,7 +82,8 @@ def test_top_n_by_factors_matches_brute_force(spark):
     items = spark.createDataFrame([(100 + j, v[j].tolist()) for j in range(9)], "item_id long, factors array<double>")
     seen = spark.createDataFrame([(0, 100), (0, 101), (3, 108)], "user_id long, item_id long")
     from civicrank.operators.ranking import ranking_order, top_n_per_group
-    got = top_n_per_group(factors.top_n_by_factors(users, items, 4, seen=seen), ["user_id"], 4, ranking_order())
+    cands = factors.top_n_by_factors(users, items, 4, seen=seen, max_broadcast_bytes=bound)
+    got = top_n_per_group(cands, ["user_id"], 4, ranking_order())
     got = {(r.user_id, r.rank): r.item_id for r in got.collect()}
     seen_set = {(0, 100), (0, 101), (3, 108)}
     for i in range(12):
