@@ -21,8 +21,8 @@ def test_job_matches_statement(spark, sf_small, name):
     assert_same_rows(got, want)
 
 
-@pytest.mark.parametrize("name", ["clean_interactions", "temporal_split",
-                                  "catalogue_items", "profile_interactions"])
+# The gate stops the run on these rows; its report is compared below.
+@pytest.mark.parametrize("name", sorted(set(STATEMENTS) - {"input_quality_gate"}))
 def test_job_matches_statement_on_odd_rows(spark, odd_dir, name):
     con = duck_for(odd_dir)
     got = rows_spark(getattr(jobs, name)(spark, odd_dir))
