@@ -21,9 +21,14 @@ def col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+# White space trimmed from raw text: blank, tab, line feed, vertical tab,
+# form feed, carriage return (the regular-expression class \s).
+WHITE_SPACE = " \t\n\u000b\f\r"
+
+
 def strip_ws(c) -> Column:
     """Remove leading and trailing white space of any kind (not only blanks)."""
-    return F.regexp_replace(col(c), r"^\s+|\s+$", "")
+    return F.btrim(col(c), F.lit(WHITE_SPACE))
 
 
 def rating_value(c) -> Column:
@@ -34,8 +39,8 @@ def rating_value(c) -> Column:
 
 def rating_is_valid(c, lo: float, hi: float) -> Column:
     """True when the raw score text is a finite decimal number within [lo, hi]."""
-    v = rating_value(c)
-    return F.coalesce(v.isNotNull() & ~F.isnan(v) & (v >= lo) & (v <= hi), F.lit(False))
+    # Decimal text never parses to NaN, and an overflow to infinity fails the range.
+    return F.coalesce(rating_value(c).between(lo, hi), F.lit(False))
 
 
 def rating_as_long(c) -> Column:
