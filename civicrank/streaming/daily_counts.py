@@ -8,10 +8,15 @@ id, so a replay after a restart rewrites the same partition.  The daily
 table is the latest state of every key, summed per (program, day): events
 add up and every resident with a state row is one distinct resident.
 
-No watermark is set: rows may arrive months late and none may be dropped,
-so state for old days is kept.  State size grows with distinct
-(program, day, resident) triples, which RocksDB-backed state stores spill
-to local disk.
+Late rows must never be dropped.  With ``allowed_lateness_days`` unset no
+watermark is set and state for every day is kept.  When the feed promises a
+bound on lateness, pass a larger value: counts are then kept per one-day
+event-time window under a watermark of that many days, and Spark evicts the
+state of days older than the watermark, so state stays proportional to the
+days inside the bound instead of growing with the whole history.  Rows are
+read in arrival order, so the watermark (latest event time of earlier
+micro-batches minus the bound) never passes a row that is later than the
+bound.
 """
 
 from __future__ import annotations
@@ -33,11 +38,21 @@ def _store_updates(df: DataFrame, batch_id: int, out: str) -> None:
 
 
 def start_daily_counts(spark: SparkSession, clean_dir: str, out: str, checkpoint: str,
-                       files_per_batch: int = 1, available_now: bool = True) -> StreamingQuery:
+                       files_per_batch: int = 1, available_now: bool = True,
+                       allowed_lateness_days: int | None = None) -> StreamingQuery:
     stream = (spark.readStream.schema(CLEAN_SCHEMA).option("maxFilesPerTrigger", files_per_batch)
               .parquet(clean_dir))
-    counts = (stream.select("item_id", utc_date_of_epoch("timestamp").alias("day"), "user_id")
-              .groupBy("item_id", "day", "user_id").agg(F.count(F.lit(1)).alias("n")))
+    if allowed_lateness_days is None:
+        counts = (stream.select("item_id", utc_date_of_epoch("timestamp").alias("day"), "user_id")
+                  .groupBy("item_id", "day", "user_id").agg(F.count(F.lit(1)).alias("n")))
+    else:
+        # One-day windows start at UTC midnight (windows align to the epoch).
+        ev = stream.select("item_id", "user_id", F.timestamp_seconds("timestamp").alias("event_ts")) \
+            .withWatermark("event_ts", f"{int(allowed_lateness_days)} days")
+        counts = (ev.groupBy("item_id", F.window("event_ts", "1 day").alias("w"), "user_id")
+                  .agg(F.count(F.lit(1)).alias("n"))
+                  .select("item_id", utc_date_of_epoch(F.unix_seconds(F.col("w.start"))).alias("day"),
+                          "user_id", "n"))
     writer = (counts.writeStream.outputMode("update")
               .foreachBatch(lambda df, bid: _store_updates(df, bid, out))
               .option("checkpointLocation", checkpoint))
