@@ -1,19 +1,19 @@
 """Preparation: one row per resident and program, a temporal split, id maps.
 
 ``standardize`` is a single map-side-combined aggregation.  The split ranks
-each resident's rows by time with a window over the resident; after
-standardization a resident has at most one row per program, so a window
-group is bounded by the catalogue size, not by the resident's raw activity.
+each resident's rows by time with ``position_in_group``: rows are range
+partitioned on (resident, time, program), so a shared account holding a
+large share of all rows is ranked by many tasks rather than one window task.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from civicrank.config import Params
 from civicrank.functions.columns import epoch_to_ntz
-from civicrank.operators.frames import dense_index
+from civicrank.operators.frames import dense_index, position_in_group
 
 STANDARD_COLUMNS = ["user_id", "item_id", "rating", "timestamp", "event_date", "interaction_count"]
 
@@ -40,14 +40,13 @@ def temporal_split(standard: DataFrame, params: Params = Params()) -> DataFrame:
     (timestamp, item_id) order is test when p >= floor(n * (1 - fraction)),
     computed in double precision.  Residents below the minimum stay in train.
     """
-    w_order = Window.partitionBy("user_id").orderBy("timestamp", "item_id")
-    w_all = Window.partitionBy("user_id")
-    p = F.row_number().over(w_order) - 1
-    n = F.count(F.lit(1)).over(w_all)
+    ranked = position_in_group(standard.select(*STANDARD_COLUMNS), ["user_id"],
+                               ["timestamp", "item_id"], "_p", "_n")
+    p, n = F.col("_p"), F.col("_n")
     cut = F.floor(n.cast("double") * F.lit(1.0 - params.test_fraction))
     is_test = (n >= params.min_interactions_for_split) & (p >= cut)
-    return standard.select(*STANDARD_COLUMNS,
-                           F.when(is_test, F.lit("test")).otherwise(F.lit("train")).alias("split"))
+    return ranked.select(*STANDARD_COLUMNS,
+                         F.when(is_test, F.lit("test")).otherwise(F.lit("train")).alias("split"))
 
 
 def train_rows(split: DataFrame) -> DataFrame:
