@@ -10,7 +10,8 @@ partial results:
   the driver, which solves the small symmetric eigenproblem (exact fit).
 * ``subspace_iteration`` - for catalogues too large for an items x items
   solve: repeated ``Y = A^T A Q`` products with a broadcast ``Q`` of
-  items x (k + p) columns, re-orthonormalised on the driver, with
+  items x (k + p) columns, computed from the sparse user rows (work and
+  memory follow the non-zero cells), re-orthonormalised on the driver, with
   Rayleigh-Ritz values as singular-value estimates (Halko, Martinsson and
   Tropp, SIAM Review 53(2), 2011).
 * ``top_n_by_factors`` - scores each user against every item in blocks of
@@ -82,6 +83,28 @@ def _blocks(batch: pa.RecordBatch):
         yield users[s:e], ptr, idx[lo:hi], val[lo:hi]
 
 
+def _rows_times(ptr, idx, val, m):
+    """``X @ m`` for the sparse rows ``X`` (CSR ``ptr, idx, val``) without densifying ``X``.
+
+    Work and memory are proportional to the non-zero cells times ``m``'s width.
+    """
+    out = np.zeros((len(ptr) - 1, m.shape[1]))
+    counts = np.diff(ptr)
+    filled = counts > 0
+    if len(idx):
+        sums = np.add.reduceat(val[:, None] * m[idx], ptr[:-1][filled], axis=0)
+        out[filled] = sums
+    return out
+
+
+def _rows_t_times(ptr, idx, val, m, n_cols):
+    """``X^T @ m`` (``n_cols`` x width) for the sparse rows ``X``, scattered by column."""
+    out = np.zeros((n_cols, m.shape[1]))
+    rows_of = np.repeat(np.arange(len(ptr) - 1), np.diff(ptr))
+    np.add.at(out, idx, val[:, None] * m[rows_of])
+    return out
+
+
 def _dense(ptr, idx, val, n_items):
     x = np.zeros((len(ptr) - 1, n_items))
     rows = np.repeat(np.arange(len(ptr) - 1), np.diff(ptr))
@@ -159,8 +182,7 @@ def gram_times(rows: DataFrame, q: np.ndarray) -> np.ndarray:
         y = None
         for b in batches:
             for _, ptr, idx, val in _blocks(b):
-                x = _dense(ptr, idx, val, qq.shape[0])
-                t = x.T @ (x @ qq)
+                t = _rows_t_times(ptr, idx, val, _rows_times(ptr, idx, val, qq), qq.shape[0])
                 y = t if y is None else y + t
         if y is None:
             return
@@ -315,8 +337,7 @@ def fold_and_fit(rows: DataFrame, fit: SvdFit, n_items: int) -> tuple[DataFrame,
         vv, ids = bv.value, bids.value
         for b in batches:
             for users, ptr, idx, val in _blocks(b):
-                x = _dense(ptr, idx, val, vv.shape[0])
-                u = x @ vv
+                u = _rows_times(ptr, idx, val, vv)
                 counts = np.diff(ptr)
                 rows_of = np.repeat(np.arange(len(users)), counts)
                 fitted = np.einsum("ij,ij->i", u[rows_of], vv[idx])
