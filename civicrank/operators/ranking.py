@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from civicrank.functions.columns import score_order
 from civicrank.operators.catalogue import UNKNOWN
-from civicrank.operators.frames import dense_index
+from civicrank.operators.frames import bounded_broadcast, dense_index
 
 
 def ranking_order(score: str = "score", item: str = "item_id") -> list[Column]:
@@ -96,7 +96,10 @@ def unseen_top_n(train: DataFrame, scores: DataFrame, n: int,
     upto = F.least(F.col("_h") + F.lit(n), F.col("_n_items")) - 1
     cand = hist.select("user_id", group_col,
                        F.explode(F.sequence(F.lit(0).cast("long"), upto.cast("long"))).alias("gr"))
-    cand = cand.join(ranked.select(group_col, "gr", "item_id", "score"), [group_col, "gr"])
+    # The first positions are shared by every user: broadcast the ranking (one row
+    # per program) after a size check, else leave the skewed keys to adaptive splitting.
+    cand = cand.join(bounded_broadcast(ranked.select(group_col, "gr", "item_id", "score")),
+                     [group_col, "gr"])
     unseen = cand.join(train.select("user_id", "item_id"), ["user_id", "item_id"], "left_anti")
     w = Window.partitionBy("user_id").orderBy("gr")
     return (unseen.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= n)
