@@ -26,13 +26,15 @@ from civicrank.sources.tables import Tables
 
 class Inputs:
     def __init__(self, spark: SparkSession, root: str, params: Params = Params(),
-                 materialize: bool = True):
+                 materialize: bool = True, stage_dir: str | None = None):
         self.spark = spark
         self.root = root
         self.params = params
         self.tables = Tables(spark, root)
         self.materialize = materialize
-        self._folder: str | None = None
+        # Where kept stages are written: a given folder (a run's own output
+        # folder) or a fresh folder below the shared scratch folder.
+        self._folder: str | None = stage_dir
 
     def _keep(self, df: DataFrame, name: str) -> DataFrame:
         """Write a stage that several branches read as a table and read it back.
@@ -49,6 +51,11 @@ class Inputs:
         df.write.mode("overwrite").parquet(path)
         return self.spark.read.parquet(path)
 
+    def keep_features(self) -> None:
+        """Write the feature stages (state, confidence, content, users) now."""
+        for name in ("state", "confidence", "content", "users"):
+            getattr(self, name)
+
     @cached_property
     def ratings(self) -> DataFrame:
         return self.tables.ratings

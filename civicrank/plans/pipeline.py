@@ -165,7 +165,10 @@ def run(spark: SparkSession, root: str, run_dir: str, batch_id: str, params: Par
     if start_stage not in STAGES:
         raise ValueError(f"unknown stage {start_stage!r}; stages are {STAGES}")
     first = STAGES.index(start_stage)
-    x = Inputs(spark, root, params)
+    feat_dir = _stage_dir(run_dir, "features")
+    # Stages kept by the inputs (items, features, popularity, truth) are written
+    # once, into this run's features folder, where a resumed run finds them.
+    x = Inputs(spark, root, params, stage_dir=feat_dir)
     reports = _stage_dir(run_dir, "reports")
     summary: dict = {"batch_id": batch_id}
 
@@ -187,16 +190,15 @@ def run(spark: SparkSession, root: str, run_dir: str, batch_id: str, params: Par
     # Later stages read the stored split: lineage starts from the written table.
     x.__dict__["split"] = spark.read.parquet(split_path).select(
         "user_id", "item_id", "rating", "timestamp", "event_date", "interaction_count", "split")
-    feat_dir = _stage_dir(run_dir, "features")
     lap("features")
     if first <= STAGES.index("features"):
-        for name, df in {"confidence_matrix": x.confidence, "item_content": x.content,
-                         "user_features": x.users, "item_features": features.item_features(x.train, x.items),
-                         "id_maps": prepare.id_maps(x.train), "feature_state": x.state}.items():
+        x.keep_features()
+        for name, df in {"item_features": features.item_features(x.train, x.items),
+                         "id_maps": prepare.id_maps(x.train)}.items():
             df.write.mode("overwrite").parquet(os.path.join(feat_dir, name))
-    for name, attr in (("confidence_matrix", "confidence"), ("item_content", "content"),
-                       ("user_features", "users"), ("feature_state", "state")):
-        x.__dict__[attr] = spark.read.parquet(os.path.join(feat_dir, name))
+    else:
+        for attr in ("state", "confidence", "content", "users"):
+            x.__dict__[attr] = spark.read.parquet(os.path.join(feat_dir, attr))
 
     store = _stage_dir(run_dir, "models")
     lap("fit")
