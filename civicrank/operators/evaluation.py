@@ -5,8 +5,10 @@ so published batches and freshly scored slates are measured the same way.
 Relevance is binary.  Only the slate rows that hit a truth pair carry
 metric mass, so hits are found with one join, numbered within their slate by
 a window bounded by the slate length, and expanded to every cut-off k with a
-literal array.  The grid of (batch, evaluable user, k) is built by exploding
-the small list of batch ids and the cut-offs next to each evaluable user.
+literal array.  Users without hits score 0, so means over users are sums over
+hit rows divided by the evaluable-user count; the full grid of (batch,
+evaluable user, k) is built only for the per-user output, by exploding the
+small list of batch ids and the cut-offs next to each evaluable user.
 """
 
 from __future__ import annotations
@@ -44,15 +46,12 @@ def batch_ids(slates: DataFrame) -> list[str]:
     return sorted(r.batch_id for r in rows)
 
 
-def per_user_metrics(slates: DataFrame, truth: DataFrame, ks: list[int],
-                     batches: list[str] | None = None) -> DataFrame:
-    """Precision, recall, AP and NDCG at each k for every (batch, evaluable user).
+def hit_metrics(slates: DataFrame, truth: DataFrame, ks: list[int]) -> DataFrame:
+    """Metric numerators for every (batch, user, k) with at least one hit.
 
-    Users without a slate in a batch, or without hits, score 0.  Short
-    slates keep divisor k.
+    Columns ``batch_id, user_id, k, hits, ap_sum, dcg, n_rel``.  A user with
+    no hit at k scores 0 on every metric, so these rows carry all the mass.
     """
-    if batches is None:
-        batches = batch_ids(slates)
     kmax = max(ks)
     s = slates.select("batch_id", "user_id", "item_id", "rank").where(F.col("rank") <= kmax)
     hits = s.join(truth.select("user_id", "item_id"), ["user_id", "item_id"], "left_semi")
@@ -67,33 +66,71 @@ def per_user_metrics(slates: DataFrame, truth: DataFrame, ks: list[int],
         F.sum(F.col("cum") / F.col("rank")).alias("ap_sum"),
         F.sum(F.lit(1.0) / F.log2(F.col("rank").cast("double") + 1.0)).alias("dcg"),
     )
-    sizes = truth_sizes(truth)
-    grid = sizes.select(
+    # every hit is a truth pair, so its user has a truth size
+    return agg.join(truth_sizes(truth), "user_id")
+
+
+def _metrics(hits: Column, ap_sum: Column, dcg: Column) -> list[Column]:
+    """Precision, recall, AP and NDCG from numerators and ``n_rel``, ``k`` columns."""
+    m = F.least(F.col("n_rel"), F.col("k"))
+    return [
+        (hits / F.col("k")).alias("precision"),
+        (hits / F.col("n_rel")).alias("recall"),
+        (ap_sum / m).alias("ap"),
+        (dcg / ideal_dcg(m)).alias("ndcg"),
+    ]
+
+
+def per_user_metrics(slates: DataFrame, truth: DataFrame, ks: list[int],
+                     batches: list[str] | None = None) -> DataFrame:
+    """Precision, recall, AP and NDCG at each k for every (batch, evaluable user).
+
+    Users without a slate in a batch, or without hits, score 0.  Short
+    slates keep divisor k.  The output is the whole (batch, user, k) grid;
+    means over users do not need it (see ``metrics_k_sweep``).
+    """
+    if batches is None:
+        batches = batch_ids(slates)
+    ks_arr = F.array(*[F.lit(int(k)) for k in ks])
+    hm = hit_metrics(slates, truth, ks).drop("n_rel")
+    grid = truth_sizes(truth).select(
         "user_id", "n_rel",
         F.explode(F.array(*[F.lit(b) for b in batches]) if batches else F.array().cast("array<string>"))
         .alias("batch_id"),
     ).select("batch_id", "user_id", "n_rel", F.explode(ks_arr).alias("k"))
-    g = grid.join(agg, ["batch_id", "user_id", "k"], "left")
-    hits_c = F.coalesce("hits", F.lit(0)).cast("double")
-    m = F.least(F.col("n_rel"), F.col("k"))
-    return g.select(
-        "batch_id", "user_id", F.col("k").cast("int"),
-        (hits_c / F.col("k")).alias("precision"),
-        (hits_c / F.col("n_rel")).alias("recall"),
-        (F.coalesce("ap_sum", F.lit(0.0)) / m).alias("ap"),
-        (F.coalesce("dcg", F.lit(0.0)) / ideal_dcg(m)).alias("ndcg"),
-    )
+    g = grid.join(hm, ["batch_id", "user_id", "k"], "left")
+    return g.select("batch_id", "user_id", F.col("k").cast("int"),
+                    *_metrics(F.coalesce("hits", F.lit(0)).cast("double"),
+                              F.coalesce("ap_sum", F.lit(0.0)), F.coalesce("dcg", F.lit(0.0))))
 
 
-def metrics_k_sweep(per_user: DataFrame) -> DataFrame:
-    """Unweighted means over evaluable users per (batch, k), 6 decimals."""
-    return per_user.groupBy("batch_id", "k").agg(
-        F.count(F.lit(1)).alias("n_eval_users"),
-        F.round(F.avg("precision"), 6).alias("precision"),
-        F.round(F.avg("recall"), 6).alias("recall"),
-        F.round(F.avg("ap"), 6).alias("map"),
-        F.round(F.avg("ndcg"), 6).alias("ndcg"),
-    ).select("batch_id", "k", F.col("n_eval_users").cast("long"), "precision", "recall", "map", "ndcg")
+def metrics_k_sweep(slates: DataFrame, truth: DataFrame, ks: list[int],
+                    batches: list[str] | None = None) -> DataFrame:
+    """Unweighted means over evaluable users per (batch, k), 6 decimals.
+
+    Users without hits score 0, so each mean is the sum over hit rows
+    divided by the number of evaluable users; the (batch, user, k) grid is
+    never built.  No rows when there are no evaluable users.
+    """
+    if batches is None:
+        batches = batch_ids(slates)
+    hm = hit_metrics(slates, truth, ks)
+    sums = hm.select("batch_id", "k", *_metrics(F.col("hits").cast("double"), F.col("ap_sum"), F.col("dcg"))) \
+        .groupBy("batch_id", "k").agg(*[F.sum(c).alias(c) for c in ("precision", "recall", "ap", "ndcg")])
+    n_eval = truth.select("user_id").distinct().agg(F.count(F.lit(1)).alias("n_eval_users"))
+    batch_arr = F.array(*[F.lit(b) for b in batches]) if batches else F.array().cast("array<string>")
+    grid = n_eval.where(F.col("n_eval_users") > 0).select(
+        "n_eval_users", F.explode(batch_arr).alias("batch_id")) \
+        .select("batch_id", "n_eval_users", F.explode(F.array(*[F.lit(int(k)) for k in ks])).alias("k"))
+    j = grid.join(sums, ["batch_id", "k"], "left")
+    n = F.col("n_eval_users")
+
+    def mean(c: str) -> Column:
+        return F.round(F.coalesce(F.col(c), F.lit(0.0)) / n, 6)
+
+    return j.select("batch_id", F.col("k").cast("int"), n.cast("long").alias("n_eval_users"),
+                    mean("precision").alias("precision"), mean("recall").alias("recall"),
+                    mean("ap").alias("map"), mean("ndcg").alias("ndcg"))
 
 
 def catalogue_coverage(slates: DataFrame, train: DataFrame, k: int = 10,
@@ -175,8 +212,10 @@ def evaluate_slates(slates: DataFrame, truth: DataFrame, train: DataFrame, conte
     if batches is None:
         batches = batch_ids(slates)
     # Per-user metrics feed the sweep, the headline row and the cold slice.
-    per_user = per_user_metrics(slates, truth, params.eval_ks, batches).persist()
-    sweep = metrics_k_sweep(per_user)
+    # The per-user grid is returned lazily for callers that slice users
+    # (the cold-start slice); the headline and the sweep come from hit rows.
+    per_user = per_user_metrics(slates, truth, params.eval_ks, batches)
+    sweep = metrics_k_sweep(slates, truth, params.eval_ks, batches).persist()
     head = sweep.where(F.col("k") == k).select(
         "batch_id", "n_eval_users", F.col("precision").alias("precision_at_k"),
         F.col("recall").alias("recall_at_k"), F.col("map").alias("map_at_k"),

@@ -190,7 +190,7 @@ def per_user_ranking_metrics(spark: SparkSession, root: str) -> DataFrame:
 
 def metrics_k_sweep(spark: SparkSession, root: str) -> DataFrame:
     x, b = _evaluable(spark, root)
-    return evaluation.metrics_k_sweep(evaluation.per_user_metrics(x.slates, x.truth, list(P.k_sweep), b))
+    return evaluation.metrics_k_sweep(x.slates, x.truth, list(P.k_sweep), b)
 
 
 def catalogue_coverage(spark: SparkSession, root: str) -> DataFrame:
