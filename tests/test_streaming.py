@@ -51,3 +51,33 @@ def test_late_rows_and_restart(spark, tmp_path, lateness):
     every = first + second + third
     want = rows_spark(dc.batch_daily_counts(spark.createDataFrame(every, SCHEMA)))
     assert got == want
+
+
+RAW = "user_id long, item_id long, rating string, timestamp long, received_at timestamp"
+
+
+def test_stream_validation_drops_repeats_across_arrivals(spark, tmp_path):
+    import datetime as dt
+
+    from civicrank.operators import quality
+    from civicrank.streaming import validate
+
+    folder = str(tmp_path)
+    cat = spark.createDataFrame([(10,), (11,), (11,)], "item_id long")
+    at = dt.datetime(2025, 1, 1, 12, 0, 0)
+    # Made-up arrivals: a copy within one arrival, a row re-sent in a later arrival,
+    # null ids, unparseable and out-of-range scores, a zero time, an orphan program.
+    a1 = [(1, 10, "5", T0, at), (1, 10, "5", T0, at), (2, 10, " 4 ", T0 + 5, at),
+          (None, 10, "3", T0, at), (3, 12, "4", T0, at), (4, 11, "five", T0, at)]
+    a2 = [(1, 10, "5", T0, at + dt.timedelta(days=3)), (4, 11, "4.5", T0 + 9, at),
+          (5, 11, "6", T0, at), (5, None, "2", T0, at), (6, 11, "2", 0, at), (2, 11, "1", T0, at)]
+    outs = os.path.join(folder, "out")
+    for name, rows in (("a1", a1), ("a2", a2)):
+        spark.createDataFrame(rows, RAW).coalesce(1).write.parquet(os.path.join(folder, "in", name))
+        validate.start_validation(spark, os.path.join(folder, "in", "*"), cat, outs,
+                                  os.path.join(folder, "ck"), files_per_batch=1).awaitTermination()
+    got = rows_spark(validate.read_clean(spark, outs))
+    want = rows_spark(quality.clean_interactions(spark.createDataFrame(a1 + a2, RAW), cat))
+    assert got == want
+    quarantined = validate.read_quarantine(spark, outs)
+    assert quarantined.count() == len(a1) + len(a2) - len(want)
