@@ -91,3 +91,19 @@ def test_top_n_by_factors_matches_brute_force(spark, bound):
         cand = [(-round(float(scores[j]), 9), 100 + j) for j in range(9) if (i, 100 + j) not in seen_set]
         for rank, (_, item) in enumerate(sorted(cand)[:4], start=1):
             assert got[(i, rank)] == item
+
+
+@pytest.mark.parametrize("bound", [factors.BROADCAST_MAX_BYTES, 64])
+def test_top_n_by_factors_odd_users(spark, bound):
+    # User 1 has no factors (scores 0 everywhere), user 2 has seen every program,
+    # user 3 has seen nothing; bound=64 bytes forces the blocked product.
+    v = {10: [1.0, 0.0], 11: [0.5, 0.5], 12: [0.0, 1.0]}
+    users = spark.createDataFrame([(1, None), (2, [1.0, 1.0]), (3, [2.0, -1.0])],
+                                  "user_id long, factors array<double>")
+    items = spark.createDataFrame(list(v.items()), "item_id long, factors array<double>")
+    seen = spark.createDataFrame([(2, i) for i in v] + [(1, 12)], "user_id long, item_id long")
+    from civicrank.operators.ranking import ranking_order, top_n_per_group
+    cands = factors.top_n_by_factors(users, items, 2, seen=seen, max_broadcast_bytes=bound)
+    got = {(r.user_id, r.rank): (r.item_id, r.score)
+           for r in top_n_per_group(cands, ["user_id"], 2, ranking_order()).collect()}
+    assert got == {(1, 1): (10, 0.0), (1, 2): (11, 0.0), (3, 1): (10, 2.0), (3, 2): (11, 0.5)}
