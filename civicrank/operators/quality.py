@@ -150,18 +150,21 @@ def check_duplicates(ratings: DataFrame) -> DataFrame:
 
 
 def flagged_groups(ratings: DataFrame, catalogue: DataFrame, params: Params,
-                   with_first_row: bool = False) -> DataFrame:
+                   with_first_row: bool = False, known_ids: DataFrame | None = None) -> DataFrame:
     """Distinct value rows with their copy count and one flag per rule.
 
     Columns: the four value columns, ``n`` (copies), optionally ``first_rid``
     (smallest ``_rid`` among the copies), and boolean ``missing``,
-    ``bad_rating``, ``bad_ts``, ``orphan`` and ``valid``.
+    ``bad_rating``, ``bad_ts``, ``orphan`` and ``valid``.  ``known_ids``
+    (distinct non-null catalogue ids) may be passed by callers that flag many
+    batches against one catalogue.
     """
     aggs = [F.count(F.lit(1)).alias("n")]
     if with_first_row:
         aggs.append(F.min("_rid").alias("first_rid"))
     groups = ratings.groupBy(*KEY).agg(*aggs)
-    known = catalogue_ids(catalogue).withColumn("_known", F.lit(True))
+    ids = known_ids if known_ids is not None else catalogue_ids(catalogue)
+    known = ids.withColumn("_known", F.lit(True))
     g = groups.join(known, "item_id", "left")
     g = g.select(
         *KEY, *[c for c in ["n", "first_rid"] if c in groups.columns],

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from civicrank.config import Params
 from civicrank.operators import quality
+from civicrank.operators.catalogue import catalogue_ids
 from civicrank.operators.quality import KEY
 
 TABLE_COLUMNS = ["user_id", "item_id", "rating", "timestamp", "interaction_count"]
@@ -29,9 +30,10 @@ def _snapshot_path(store: str, batch: str) -> str:
 
 
 def merge_batch(spark: SparkSession, store: str, batch: str, previous: str | None,
-                rows: DataFrame, catalogue: DataFrame, params: Params = Params()) -> DataFrame:
+                rows: DataFrame, catalogue: DataFrame, params: Params = Params(),
+                known_ids: DataFrame | None = None) -> DataFrame:
     """Merge one batch of raw rows; returns the new snapshot as written."""
-    groups = quality.flagged_groups(rows.select(*KEY), catalogue, params)
+    groups = quality.flagged_groups(rows.select(*KEY), catalogue, params, known_ids=known_ids)
     keys_dir = os.path.join(store, "keys")
     fresh = groups
     if previous is not None:
@@ -65,10 +67,17 @@ def merge_batch(spark: SparkSession, store: str, batch: str, previous: str | Non
 
 def merge_in_order(spark: SparkSession, store: str, batches: list[tuple[str, DataFrame]],
                    catalogue: DataFrame, params: Params = Params()) -> DataFrame:
-    """Merge ``(batch name, rows)`` pairs in name order; returns the final table."""
+    """Merge ``(batch name, rows)`` pairs in name order; returns the final table.
+
+    The catalogue's distinct ids are computed once and stored in the store,
+    not once per batch.
+    """
+    ids_path = os.path.join(store, "catalogue_ids")
+    catalogue_ids(catalogue).write.mode("overwrite").parquet(ids_path)
+    known_ids = spark.read.parquet(ids_path)
     previous = None
     out = None
     for name, rows in sorted(batches, key=lambda b: b[0]):
-        out = merge_batch(spark, store, name, previous, rows, catalogue, params)
+        out = merge_batch(spark, store, name, previous, rows, catalogue, params, known_ids)
         previous = name
     return out
