@@ -168,8 +168,8 @@ def near_duplicate_classes(docs: DataFrame, shingle: int = 3, radius: int = 3, t
     linked = nodes.join(roots, "fingerprint")
     least = linked.groupBy("root").agg(F.min("_least").alias("component_id"))
     classes = linked.join(least, "root").select("fingerprint", "component_id")
-    every = nodes.join(classes, "fingerprint", "left").select(
-        "fingerprint", F.coalesce("component_id", "_least").alias("component_id"))
+    every = kept(nodes.join(classes, "fingerprint", "left").select(
+        "fingerprint", F.coalesce("component_id", "_least").alias("component_id")))  # so that the join can split copies
     return signed.join(every, "fingerprint").select(key, "fingerprint", "component_id")
 
 
