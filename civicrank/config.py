@@ -16,7 +16,8 @@ class Params:
     rating_min: float = 1.0
     rating_max: float = 5.0
     # Input gate thresholds.
-    as_of: datetime = datetime(2026, 7, 1, tzinfo=timezone.utc)
+    # Latest event time that is taken as real; None: the current time.
+    as_of: datetime | None = None
     grace_days: int = 1
     min_rows: int = 1000
     max_null_id_fraction: float = 0.01
@@ -50,7 +51,7 @@ class Params:
 
     @property
     def as_of_epoch(self) -> int:
-        return int(self.as_of.timestamp())
+        return int((self.as_of or datetime.now(timezone.utc)).timestamp())
 
     @property
     def timestamp_cutoff(self) -> int:

@@ -332,7 +332,8 @@ FROM published_slates p LEFT JOIN t USING (user_id, item_id) GROUP BY p.batch_id
 POST_SCORING_SQL = """
 WITH d AS (SELECT DISTINCT * FROM published_slates),
 cat AS (SELECT DISTINCT item_id FROM catalogue),
-el AS (SELECT count(DISTINCT user_id) AS e FROM ({train})),
+made AS (SELECT batch_id, min(generated_at) AS made FROM published_slates GROUP BY batch_id),
+el AS (SELECT batch_id, count(DISTINCT v.user_id) AS e FROM made LEFT JOIN ({valid}) v ON received_at <= made GROUP BY batch_id),
 ps AS (SELECT batch_id, user_id, count(*) AS c FROM d GROUP BY ALL),
 b1 AS (SELECT batch_id, count(*) FILTER (WHERE c < 20) AS short, count(*) AS users FROM ps GROUP BY batch_id),
 b2 AS (SELECT batch_id, count(*) FILTER (WHERE item_id NOT IN (SELECT item_id FROM cat)) AS orphans,
@@ -341,7 +342,7 @@ b3 AS (SELECT batch_id, count(*) - count(DISTINCT (user_id, item_id)) AS dups FR
 j AS (SELECT * FROM b1 JOIN b2 USING (batch_id) JOIN b3 USING (batch_id)),
 cov AS (SELECT batch_id, round(items / greatest(1, (SELECT count(*) FROM cat)), 6) AS cv FROM j)
 SELECT batch_id, 'slate_completeness', 'WARN', short::DOUBLE, true FROM j
-UNION ALL SELECT batch_id, 'scoring_completeness', 'BLOCK', users::DOUBLE, users >= (SELECT e FROM el) FROM j
+UNION ALL SELECT batch_id, 'scoring_completeness', 'BLOCK', users::DOUBLE, users >= (SELECT e FROM el WHERE el.batch_id = j.batch_id) FROM j
 UNION ALL SELECT batch_id, 'recommendation_reference_integrity', 'BLOCK', orphans::DOUBLE, orphans = 0 FROM j
 UNION ALL SELECT batch_id, 'no_duplicate_items_in_slate', 'BLOCK', dups::DOUBLE, dups = 0 FROM j
 UNION ALL SELECT batch_id, 'catalogue_coverage_floor', 'WARN', cv::DOUBLE, cv >= 0.05 FROM cov

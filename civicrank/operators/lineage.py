@@ -127,7 +127,7 @@ def publish_slates(slates: DataFrame, store: str, csv_dir: str | None = None) ->
      .partitionBy("batch_id").parquet(store))
     if csv_dir is not None:
         slates.orderBy("batch_id", "user_id", "rank").write.mode("overwrite") \
-            .option("header", True).partitionBy("batch_id").csv(csv_dir)
+            .option("partitionOverwriteMode", "dynamic").option("header", True).partitionBy("batch_id").csv(csv_dir)
 
 
 def read_slate_store(spark: SparkSession, store: str, columns: list[str] = SLATE_COLUMNS) -> DataFrame:
@@ -156,15 +156,22 @@ def manifest_rows(slates: DataFrame, runs: DataFrame, params: Params = Params())
     )
 
 
-def append_manifest(manifest: DataFrame, manifest_dir: str) -> None:
-    """Append manifest rows; readers take the greatest batch as the latest."""
-    manifest.write.mode("append").parquet(manifest_dir)
+def write_manifest(manifest: DataFrame, manifest_dir: str) -> None:
+    """Store one row per batch; a rerun of a batch replaces its row."""
+    manifest.drop("latest").write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
+        .partitionBy("batch_id").parquet(manifest_dir)
+
+
+def read_manifests(spark: SparkSession, manifest_dir: str) -> DataFrame:
+    """All manifest rows; ``latest`` marks the greatest batch of those stored now."""
+    m = spark.read.parquet(manifest_dir).withColumn("batch_id", F.col("batch_id").cast("string"))
+    newest = m.agg(F.max("batch_id").alias("_newest"))
+    j = m.withColumn("_one", F.lit(1)).join(F.broadcast(newest.withColumn("_one", F.lit(1))), "_one")
+    return j.select("batch_id", *(c for c in m.columns if c != "batch_id"), (F.col("batch_id") == F.col("_newest")).alias("latest"))
 
 
 def latest_manifest(spark: SparkSession, manifest_dir: str) -> DataFrame:
-    m = spark.read.parquet(manifest_dir)
-    newest = m.agg(F.max("batch_id").alias("_b"))
-    return m.join(newest, m.batch_id == newest._b, "left_semi")
+    return read_manifests(spark, manifest_dir).where("latest").drop("latest")
 
 
 # ------------------------------------------------------------ model store

@@ -67,7 +67,8 @@ def check_row(name_sev: tuple[str, str], n_violations: Column, n_total: Column,
     name, severity = name_sev
     frac = safe_ratio(n_violations, n_total, 6)
     if passed is None:
-        passed = F.lit(True) if max_fraction is None else (frac <= F.lit(max_fraction))
+        exact = safe_ratio(n_violations, n_total, None)
+        passed = F.lit(True) if max_fraction is None else (exact <= F.lit(max_fraction))
     return F.struct(
         F.lit(name).alias("name"),
         F.lit(severity).alias("severity"),
@@ -215,6 +216,14 @@ def clean_interactions(ratings: DataFrame, catalogue: DataFrame, params: Params
     return clean_from_groups(flagged_groups(ratings.select(*KEY), catalogue, params))
 
 
+def first_valid_receipts(ratings: DataFrame, catalogue: DataFrame, params: Params = Params()) -> DataFrame:
+    """``(user_id, first_received)``: when the first valid row of each resident arrived."""
+    valid = ratings.where(~missing_id() & rating_is_valid("rating", params.rating_min, params.rating_max)
+                          & timestamp_is_valid("timestamp", params.timestamp_cutoff))
+    return valid.join(catalogue_ids(catalogue), "item_id", "left_semi").groupBy("user_id").agg(
+        F.min("received_at").alias("first_received"))
+
+
 def rejected_interactions(ratings: DataFrame, catalogue: DataFrame, params: Params = Params()) -> DataFrame:
     """Every dropped row with all reasons that apply.
 
@@ -361,6 +370,11 @@ WHERE user_id IS NOT NULL AND item_id IS NOT NULL AND {_RATING_OK} AND {_TS_OK}
   AND item_id IN (SELECT item_id FROM catalogue)
 """
 
+VALID_ROWS_SQL = f"""
+SELECT user_id, received_at FROM ratings
+WHERE user_id IS NOT NULL AND item_id IS NOT NULL AND {_RATING_OK} AND {_TS_OK} AND item_id IN (SELECT item_id FROM catalogue)
+"""
+
 INPUT_QUALITY_SQL = f"""
 WITH f AS (
   SELECT user_id IS NULL OR item_id IS NULL AS missing,
@@ -379,10 +393,10 @@ WITH f AS (
 SELECT 'schema_validation', 'BLOCK', true, 0::BIGINT, 4::BIGINT, 0.0 FROM c
 UNION ALL SELECT 'minimum_volume', 'BLOCK', n >= 1000, greatest(0, 1000 - n)::BIGINT, n::BIGINT,
   CASE WHEN n = 0 THEN 0.0 ELSE round(greatest(0, 1000 - n) / n, 6) END FROM c
-UNION ALL SELECT 'missing_identifiers', 'BLOCK', round(missing / n, 6) <= 0.01, missing::BIGINT, n::BIGINT, round(missing / n, 6) FROM c
-UNION ALL SELECT 'invalid_interaction_values', 'BLOCK', round(bad_rating / n, 6) <= 0.02, bad_rating::BIGINT, n::BIGINT, round(bad_rating / n, 6) FROM c
+UNION ALL SELECT 'missing_identifiers', 'BLOCK', missing / n <= 0.01, missing::BIGINT, n::BIGINT, round(missing / n, 6) FROM c
+UNION ALL SELECT 'invalid_interaction_values', 'BLOCK', bad_rating / n <= 0.02, bad_rating::BIGINT, n::BIGINT, round(bad_rating / n, 6) FROM c
 UNION ALL SELECT 'invalid_timestamps', 'WARN', true, bad_ts::BIGINT, n::BIGINT, round(bad_ts / n, 6) FROM c
-UNION ALL SELECT 'reference_integrity', 'BLOCK', round(orphan / n, 6) <= 0.05, orphan::BIGINT, n::BIGINT, round(orphan / n, 6) FROM c
+UNION ALL SELECT 'reference_integrity', 'BLOCK', orphan / n <= 0.05, orphan::BIGINT, n::BIGINT, round(orphan / n, 6) FROM c
 UNION ALL SELECT 'duplicate_records', 'WARN', true, dups::BIGINT, n::BIGINT, round(dups / n, 6) FROM c
 """
 

@@ -10,6 +10,7 @@ folder named by ``spark.checkpoint.dir``.
 from __future__ import annotations
 
 import os
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -22,57 +23,58 @@ from civicrank.operators import sketches
 from civicrank.operators import slates as slates_ops
 from civicrank.plans import pipeline
 from civicrank.plans.context import Inputs
-from civicrank.sources.sinks import new_run_folder
+from civicrank.sources.sinks import new_run_folder, write_table
 
-P = Params()
+#: The stored tables end with June 2026; a fixed clock lets reruns agree.
+P = Params(as_of=datetime(2026, 7, 1, tzinfo=timezone.utc))
 
 
 # ------------------------------------------------------------- catalogue
 
 def catalogue_items(spark: SparkSession, root: str) -> DataFrame:
     """One row per program with its name and primary category."""
-    return Inputs(spark, root).items
+    return Inputs(spark, root, P).items
 
 
 def catalogue_conflicts(spark: SparkSession, root: str) -> DataFrame:
     """Program ids the feed sent more than once, and how their rows differ."""
-    return cat.catalogue_conflicts(Inputs(spark, root).catalogue)
+    return cat.catalogue_conflicts(Inputs(spark, root, P).catalogue)
 
 
 # --------------------------------------------------------------- quality
 
 def check_schema(spark: SparkSession, root: str) -> DataFrame:
-    return quality.check_schema(spark, Inputs(spark, root).ratings)
+    return quality.check_schema(spark, Inputs(spark, root, P).ratings)
 
 
 def check_min_rows(spark: SparkSession, root: str) -> DataFrame:
-    return quality.check_min_rows(Inputs(spark, root).ratings, P.min_rows)
+    return quality.check_min_rows(Inputs(spark, root, P).ratings, P.min_rows)
 
 
 def check_missing_ids(spark: SparkSession, root: str) -> DataFrame:
-    return quality.check_missing_ids(Inputs(spark, root).ratings, P.max_null_id_fraction)
+    return quality.check_missing_ids(Inputs(spark, root, P).ratings, P.max_null_id_fraction)
 
 
 def check_ratings(spark: SparkSession, root: str) -> DataFrame:
-    return quality.check_ratings(Inputs(spark, root).ratings, P)
+    return quality.check_ratings(Inputs(spark, root, P).ratings, P)
 
 
 def check_timestamps(spark: SparkSession, root: str) -> DataFrame:
-    return quality.check_timestamps(Inputs(spark, root).ratings, P)
+    return quality.check_timestamps(Inputs(spark, root, P).ratings, P)
 
 
 def check_orphans(spark: SparkSession, root: str) -> DataFrame:
-    x = Inputs(spark, root)
+    x = Inputs(spark, root, P)
     return quality.check_orphans(x.ratings, x.catalogue, P.max_orphan_fraction)
 
 
 def check_duplicates(spark: SparkSession, root: str) -> DataFrame:
-    return quality.check_duplicates(Inputs(spark, root).ratings)
+    return quality.check_duplicates(Inputs(spark, root, P).ratings)
 
 
 def input_quality_gate(spark: SparkSession, root: str) -> DataFrame:
     """Seven named checks; writes the report and quarantine, then gates the run."""
-    x = Inputs(spark, root)
+    x = Inputs(spark, root, P)
     out = new_run_folder(spark, "input_quality")
     result = quality.run_input_quality(
         spark, x.ratings, x.catalogue, P,
@@ -81,42 +83,49 @@ def input_quality_gate(spark: SparkSession, root: str) -> DataFrame:
 
 
 def clean_interactions(spark: SparkSession, root: str) -> DataFrame:
-    return Inputs(spark, root).clean
+    return Inputs(spark, root, P).clean
 
 
 def rejected_interactions(spark: SparkSession, root: str) -> DataFrame:
-    x = Inputs(spark, root)
+    x = Inputs(spark, root, P)
     return quality.rejected_interactions(x.ratings, x.catalogue, P)
 
 
 def profile_interactions(spark: SparkSession, root: str) -> DataFrame:
-    x = Inputs(spark, root)
+    x = Inputs(spark, root, P)
     return quality.profile_interactions(x.ratings, x.items)
 
 
 # ----------------------------------------------------------- preparation
 
 def standardize(spark: SparkSession, root: str) -> DataFrame:
-    return Inputs(spark, root).standard
+    """Write the standard interactions and the items table; returns the interactions read back."""
+    out = new_run_folder(spark, "standard")
+    x = Inputs(spark, root, P, stage_dir=out)
+    x.items  # written to the folder on first use
+    return spark.read.parquet(write_table(x.standard, os.path.join(out, "interactions")))
 
 
 def temporal_split(spark: SparkSession, root: str) -> DataFrame:
-    return Inputs(spark, root).split
+    """Write the train and test tables below one folder; returns both read back."""
+    split = prepare.temporal_split(Inputs(spark, root, P).standard, P)
+    path = write_table(split, os.path.join(new_run_folder(spark, "split"), "split"), partition_by=["split"])
+    return spark.read.parquet(path).select(split.columns)
 
 
 def id_maps(spark: SparkSession, root: str) -> DataFrame:
-    return prepare.id_maps(Inputs(spark, root).train)
+    return prepare.id_maps(Inputs(spark, root, P).train)
 
 
 def ground_truth(spark: SparkSession, root: str) -> DataFrame:
-    return prepare.require_rows(Inputs(spark, root).truth, "ground truth")
+    return prepare.require_rows(Inputs(spark, root, P).truth, "ground truth")
 
 
 # -------------------------------------------------------------- features
 
 def build_features(spark: SparkSession, root: str) -> DataFrame:
     """Fit the feature state on train rows and write every feature table."""
-    x = Inputs(spark, root)
+    x = Inputs(spark, root, P)
     out = new_run_folder(spark, "features")
     tables = {
         "confidence_matrix": x.confidence, "item_content": x.content,
@@ -131,54 +140,54 @@ def build_features(spark: SparkSession, root: str) -> DataFrame:
 
 
 def recency_weight(spark: SparkSession, root: str) -> DataFrame:
-    x = Inputs(spark, root)
+    x = Inputs(spark, root, P)
     return features.recency_weights(x.train, x.state, P)
 
 
 def confidence_matrix(spark: SparkSession, root: str) -> DataFrame:
-    return Inputs(spark, root).confidence
+    return Inputs(spark, root, P).confidence
 
 
 def item_content(spark: SparkSession, root: str) -> DataFrame:
-    return Inputs(spark, root).content
+    return Inputs(spark, root, P).content
 
 
 def user_features(spark: SparkSession, root: str) -> DataFrame:
-    return Inputs(spark, root).users
+    return Inputs(spark, root, P).users
 
 
 def item_features(spark: SparkSession, root: str) -> DataFrame:
-    x = Inputs(spark, root)
+    x = Inputs(spark, root, P)
     return features.item_features(x.train, x.items)
 
 
 def user_preference(spark: SparkSession, root: str) -> DataFrame:
-    x = Inputs(spark, root)
+    x = Inputs(spark, root, P)
     return features.user_preference(x.users, x.state)
 
 
 def popularity_scores(spark: SparkSession, root: str) -> DataFrame:
-    return Inputs(spark, root).popularity
+    return Inputs(spark, root, P).popularity
 
 
 def popular_top_k(spark: SparkSession, root: str) -> DataFrame:
-    x = Inputs(spark, root)
+    x = Inputs(spark, root, P)
     return ranking.popular_top_k(x.popularity, x.items, 10)
 
 
 def popularity_slates(spark: SparkSession, root: str) -> DataFrame:
-    x = Inputs(spark, root)
+    x = Inputs(spark, root, P)
     return ranking.popularity_slates(x.train, x.popularity, x.items, P.top_n)
 
 
 def user_history_segments(spark: SparkSession, root: str) -> DataFrame:
-    return monitoring.user_history_segments(Inputs(spark, root).history)
+    return monitoring.user_history_segments(Inputs(spark, root, P).history)
 
 
 # ------------------------------------------------------------ evaluation
 
 def _evaluable(spark: SparkSession, root: str):
-    x = Inputs(spark, root)
+    x = Inputs(spark, root, P)
     batches = evaluation.batch_ids(x.slates)
     return x, batches
 
@@ -194,12 +203,12 @@ def metrics_k_sweep(spark: SparkSession, root: str) -> DataFrame:
 
 
 def catalogue_coverage(spark: SparkSession, root: str) -> DataFrame:
-    x = Inputs(spark, root)
+    x = Inputs(spark, root, P)
     return evaluation.catalogue_coverage(x.slates, x.train, P.k)
 
 
 def intra_list_diversity(spark: SparkSession, root: str) -> DataFrame:
-    x = Inputs(spark, root)
+    x = Inputs(spark, root, P)
     return evaluation.diversity_of_all_slates(x.slates, x.content, P.k)
 
 
@@ -229,29 +238,32 @@ def metrics_by_category(spark: SparkSession, root: str) -> DataFrame:
 
 
 def seen_items_in_slates(spark: SparkSession, root: str) -> DataFrame:
-    x = Inputs(spark, root)
+    x = Inputs(spark, root, P)
     return evaluation.seen_items_in_slates(x.published, x.train)
 
 
 # ---------------------------------------------------------- slate checks
 
 def check_slate_duplicates(spark: SparkSession, root: str) -> DataFrame:
-    return slates_ops.check_slate_duplicates(Inputs(spark, root).published)
+    return slates_ops.check_slate_duplicates(Inputs(spark, root, P).published)
 
 
 def check_slate_length(spark: SparkSession, root: str) -> DataFrame:
-    return slates_ops.check_slate_length(Inputs(spark, root).published, P.top_n)
+    return slates_ops.check_slate_length(Inputs(spark, root, P).published, P.top_n)
 
 
 def check_slate_orphans(spark: SparkSession, root: str) -> DataFrame:
-    x = Inputs(spark, root)
+    x = Inputs(spark, root, P)
     return slates_ops.check_slate_orphans(x.published, x.catalogue)
 
 
 def post_scoring_gate(spark: SparkSession, root: str) -> DataFrame:
     """Five checks per published batch; the report is written before any refusal."""
-    x = Inputs(spark, root)
-    report = slates_ops.post_scoring_gate(x.published, x.catalogue, x.train.select("user_id"), P)
+    x = Inputs(spark, root, P)
+    receipts = quality.first_valid_receipts(x.ratings, x.catalogue, P)
+    report = slates_ops.post_scoring_gate(
+        x.published.select("batch_id", "user_id", "item_id", "rank"), x.catalogue,
+        slates_ops.eligible_at_release(x.published, receipts), P)
     out = new_run_folder(spark, "post_scoring")
     report.write.mode("overwrite").json(os.path.join(out, "report"))
     return spark.read.schema(report.schema).json(os.path.join(out, "report"))
@@ -260,39 +272,39 @@ def post_scoring_gate(spark: SparkSession, root: str) -> DataFrame:
 # --------------------------------------------------------------- lineage
 
 def data_fingerprint(spark: SparkSession, root: str) -> DataFrame:
-    return lineage.data_fingerprint(Inputs(spark, root).confidence)
+    return lineage.data_fingerprint(Inputs(spark, root, P).confidence)
 
 
 def model_history(spark: SparkSession, root: str) -> DataFrame:
-    runs = Inputs(spark, root).runs
+    runs = Inputs(spark, root, P).runs
     if runs.isEmpty():
         raise ValueError("the model registry is empty")
     return lineage.model_history(runs)
 
 
 def promotion_gate(spark: SparkSession, root: str) -> DataFrame:
-    return lineage.promotion_gate(Inputs(spark, root).runs, P)
+    return lineage.promotion_gate(Inputs(spark, root, P).runs, P)
 
 
 def slate_lineage_check(spark: SparkSession, root: str) -> DataFrame:
-    x = Inputs(spark, root)
+    x = Inputs(spark, root, P)
     return lineage.slate_lineage_check(x.published, x.runs)
 
 
 def publish_batch(spark: SparkSession, root: str) -> DataFrame:
     """Publish every batch with its manifest; returns the manifest rows."""
-    x = Inputs(spark, root)
+    x = Inputs(spark, root, P)
     out = new_run_folder(spark, "publish")
     slates = x.slates.select(*lineage.SLATE_COLUMNS)
     lineage.publish_slates(slates, os.path.join(out, "slates"), os.path.join(out, "slates_csv"))
     manifest = lineage.manifest_rows(slates, x.runs, P)
-    lineage.append_manifest(manifest, os.path.join(out, "manifests"))
-    return spark.read.parquet(os.path.join(out, "manifests"))
+    lineage.write_manifest(manifest, os.path.join(out, "manifests"))
+    return lineage.read_manifests(spark, os.path.join(out, "manifests"))
 
 
 def republish_after_stop(spark: SparkSession, root: str) -> DataFrame:
     """Publish all batches, then the newest again as after a stop; read the store back."""
-    x = Inputs(spark, root)
+    x = Inputs(spark, root, P)
     store = os.path.join(new_run_folder(spark, "republish"), "slates")
     published = x.published.select(*lineage.SLATE_COLUMNS)
     lineage.publish_slates(published, store)
@@ -304,43 +316,43 @@ def republish_after_stop(spark: SparkSession, root: str) -> DataFrame:
 # ------------------------------------------------------------ monitoring
 
 def late_arrival_report(spark: SparkSession, root: str) -> DataFrame:
-    return monitoring.late_arrival_report(Inputs(spark, root).ratings, P)
+    return monitoring.late_arrival_report(Inputs(spark, root, P).ratings, P)
 
 
 def quality_trend_by_month(spark: SparkSession, root: str) -> DataFrame:
-    x = Inputs(spark, root)
+    x = Inputs(spark, root, P)
     return monitoring.quality_trend_by_month(x.ratings, x.catalogue, P)
 
 
 def category_engagement_summary(spark: SparkSession, root: str) -> DataFrame:
-    x = Inputs(spark, root)
+    x = Inputs(spark, root, P)
     return monitoring.category_engagement_summary(x.clean, x.items)
 
 
 # ----------------------------------------------------------------- model
 
 def hybrid_user_state(spark: SparkSession, root: str) -> DataFrame:
-    return Inputs(spark, root).user_state
+    return Inputs(spark, root, P).user_state
 
 
 def content_affinity(spark: SparkSession, root: str) -> DataFrame:
-    return Inputs(spark, root).affinity
+    return Inputs(spark, root, P).affinity
 
 
 def cold_start_scores(spark: SparkSession, root: str) -> DataFrame:
-    return Inputs(spark, root).cold_scores
+    return Inputs(spark, root, P).cold_scores
 
 
 def svd_reconstruction(spark: SparkSession, root: str) -> DataFrame:
     """Exact rank-k truncated SVD of the confidence matrix, fitted at every train cell."""
-    x = Inputs(spark, root)
+    x = Inputs(spark, root, P)
     fit, rows = factors.fit_factors(x.confidence, P.n_factors, P.seed)
     _, cells = factors.fold_and_fit(rows, fit, len(fit.item_ids))
     return cells
 
 
 def svd_explained_variance(spark: SparkSession, root: str) -> DataFrame:
-    x = Inputs(spark, root)
+    x = Inputs(spark, root, P)
     fit, rows = factors.fit_factors(x.confidence, P.n_factors, P.seed)
     users_f, _ = factors.fold_and_fit(rows, fit, len(fit.item_ids))
     return factors.explained_variance(users_f, x.confidence, fit.k)
@@ -348,7 +360,7 @@ def svd_explained_variance(spark: SparkSession, root: str) -> DataFrame:
 
 def svd_subspace_iteration(spark: SparkSession, root: str) -> DataFrame:
     """Top singular values by block subspace iteration (at most 20 passes)."""
-    x = Inputs(spark, root)
+    x = Inputs(spark, root, P)
     fit, _ = factors.subspace_iteration(x.confidence, P.n_factors, max_passes=20, seed=P.seed)
     return spark.createDataFrame([(j + 1, float(s)) for j, s in enumerate(fit.sigma)], "j int, sigma double")
 
@@ -356,11 +368,11 @@ def svd_subspace_iteration(spark: SparkSession, root: str) -> DataFrame:
 # -------------------------------------------------------------- requests
 
 def reject_bad_requests(spark: SparkSession, root: str) -> DataFrame:
-    return req.reject_bad_requests(Inputs(spark, root).requests, P)
+    return req.reject_bad_requests(Inputs(spark, root, P).requests, P)
 
 
 def request_strategy_mix(spark: SparkSession, root: str) -> DataFrame:
-    x = Inputs(spark, root)
+    x = Inputs(spark, root, P)
     return req.request_strategy_mix(x.requests, x.user_state, P)
 
 
@@ -373,7 +385,7 @@ def _batch_id() -> str:
 
 def train_hybrid_model(spark: SparkSession, root: str) -> DataFrame:
     """Fit and register the hybrid model; returns its registry row."""
-    x = Inputs(spark, root)
+    x = Inputs(spark, root, P)
     store = os.path.join(new_run_folder(spark, "train"), "models")
     pipeline.train_hybrid_model(x, store, _batch_id(), P)
     return lineage.model_versions(spark, store).select("version", "revision", "created_at", "metadata")
@@ -381,7 +393,7 @@ def train_hybrid_model(spark: SparkSession, root: str) -> DataFrame:
 
 def batch_recommendations(spark: SparkSession, root: str) -> DataFrame:
     """Top-20 unseen programs for every train resident from the fitted hybrid model."""
-    x = Inputs(spark, root)
+    x = Inputs(spark, root, P)
     folder = new_run_folder(spark, "batch")
     store = os.path.join(folder, "models")
     model = pipeline.train_hybrid_model(x, store, _batch_id(), P)
@@ -392,7 +404,7 @@ def batch_recommendations(spark: SparkSession, root: str) -> DataFrame:
 
 def evaluate_model(spark: SparkSession, root: str) -> DataFrame:
     """Fit the hybrid model and report its ranking quality on held-out rows."""
-    x = Inputs(spark, root)
+    x = Inputs(spark, root, P)
     folder = new_run_folder(spark, "evaluate_model")
     model = pipeline.fit_model(x, P)
     model.version = _batch_id()
@@ -414,12 +426,12 @@ def recommend_batch_run(spark: SparkSession, root: str) -> DataFrame:
 # ------------------------------------------------------------- sketches
 
 def approx_profile_quantiles(spark: SparkSession, root: str) -> DataFrame:
-    return sketches.approx_profile_quantiles(Inputs(spark, root).ratings)
+    return sketches.approx_profile_quantiles(Inputs(spark, root, P).ratings)
 
 
 def approx_item_reach(spark: SparkSession, root: str) -> DataFrame:
-    return sketches.approx_item_reach(Inputs(spark, root).clean)
+    return sketches.approx_item_reach(Inputs(spark, root, P).clean)
 
 
 def heavy_hitter_programs(spark: SparkSession, root: str) -> DataFrame:
-    return sketches.heavy_hitter_programs(Inputs(spark, root).clean)
+    return sketches.heavy_hitter_programs(Inputs(spark, root, P).clean)

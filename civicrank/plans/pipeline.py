@@ -149,8 +149,8 @@ def run(spark: SparkSession, root: str, run_dir: str, batch_id: str, params: Par
 
     Each stage writes its tables below ``run_dir``; a resumed run reads the
     earlier stages' tables instead of recomputing them.  The input gate and
-    the post-scoring gate write their reports before refusing; a refused
-    batch is not published.
+    the post-scoring gate write their reports before refusing; a batch
+    refused by either is not published.
     """
     t0 = time.time()
     laps: dict[str, float] = {}
@@ -230,9 +230,10 @@ def run(spark: SparkSession, root: str, run_dir: str, batch_id: str, params: Par
 
     lap("check")
     check = slates.post_scoring_gate(
-        recs.select("batch_id", "user_id", "item_id", "rank"), x.catalogue, x.train.select("user_id"), params)
+        recs.select("batch_id", "user_id", "item_id", "rank"), x.catalogue,
+        x.train.agg(F.lit(batch_id).alias("batch_id"), F.count_distinct("user_id").alias("eligible")), params)
     checks = [r.asDict() for r in check.collect()]
-    from civicrank.sources.sinks import write_json_report
+    from civicrank.sources.sinks import read_json_report, write_json_report
     write_json_report(spark, reports, "data_quality_post_scoring.json", {"checks": checks})
     failed = [c["name"] for c in checks if c["severity"] == "BLOCK" and not c["passed"]]
     summary["post_scoring_failed"] = failed
@@ -241,7 +242,8 @@ def run(spark: SparkSession, root: str, run_dir: str, batch_id: str, params: Par
 
     lap("publish")
     published = False
-    if not failed:
+    input_report = read_json_report(spark, os.path.join(reports, "data_quality_input.json"))
+    if not failed and input_report["passed"]:
         pub = recs.select("batch_id", "user_id", "item_id", "rank", "score", "category",
                           F.lit(model.version).alias("model_version"),
                           F.col("generated_at").cast("timestamp").alias("generated_at"))
@@ -253,7 +255,7 @@ def run(spark: SparkSession, root: str, run_dir: str, batch_id: str, params: Par
               float(value) if value is not None else None, bool(summary["promote"]))],
             "batch_id string, model_version string, n_users_scored long, "
             "n_recommendation_rows long, ndcg_at_k double, promote boolean")
-        lineage.append_manifest(manifest, _stage_dir(run_dir, "publish/manifests"))
+        lineage.write_manifest(manifest, _stage_dir(run_dir, "publish/manifests"))
         published = True
     summary["published"] = published
     lap("done")

@@ -93,7 +93,7 @@ def statements() -> dict[str, str]:
                                                              truth=_truth()),
         "metrics_by_category": evaluation.BY_CATEGORY_SQL.format(per_user=_per_user(), users=_users()),
         "seen_items_in_slates": evaluation.SEEN_SQL.format(train=_train()),
-        "post_scoring_gate": evaluation.POST_SCORING_SQL.format(train=_train()),
+        "post_scoring_gate": evaluation.POST_SCORING_SQL.format(valid=quality.VALID_ROWS_SQL),
         "data_fingerprint": lineage.FINGERPRINT_SQL.format(confidence=_confidence()),
         "model_history": lineage.MODEL_HISTORY_SQL,
         "slate_lineage_check": lineage.SLATE_LINEAGE_SQL,

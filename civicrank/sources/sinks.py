@@ -38,6 +38,12 @@ def write_table(df: DataFrame, path: str, mode: str = "overwrite", partition_by:
     return path
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a path exists, in whatever store Spark reads it from."""
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+
+
 def scratch_root(spark: SparkSession) -> str:
     """Shared folder for a job's intermediate and output tables.
 

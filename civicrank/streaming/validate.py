@@ -29,9 +29,12 @@ from civicrank.config import Params
 from civicrank.functions.columns import rating_as_long
 from civicrank.operators import quality
 from civicrank.operators.quality import KEY
+from civicrank.sources.sinks import path_exists
 
 RATINGS_STREAM_SCHEMA = "user_id long, item_id long, rating string, timestamp long, received_at timestamp"
 
+KEYS_SCHEMA = "user_id long, item_id long, rating string, timestamp long, batch_id long"
+
 
 def _write_partition(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
@@ -39,12 +42,10 @@ def _write_partition(df: DataFrame, path: str) -> None:
 
 
 def _seen_keys(spark: SparkSession, keys_path: str, batch_id: int) -> DataFrame | None:
-    if not os.path.exists(keys_path) and "://" not in keys_path:
-        return None
-    try:
-        keys = spark.read.parquet(keys_path)
-    except Exception:
+    """Keys stored by earlier micro-batches, or None before the first; a failed read fails the batch."""
+    if not path_exists(spark, keys_path):
         return None
+    keys = spark.read.schema(KEYS_SCHEMA).parquet(keys_path)
     return keys.where(F.col("batch_id") < batch_id).select(*KEY)
 
 

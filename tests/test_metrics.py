@@ -1,73 +1,53 @@
-"""Ranking metrics on small hand-worked slates."""
+"""Ranking metrics against plain definitions, over random slates."""
 
 from __future__ import annotations
 
 import math
+import random
 
 import pytest
 
 from civicrank.operators import evaluation
 
-SLATE = "batch_id string, user_id long, item_id long, rank int"
+BATCH = "spring"
+CUTS = [1, 3, 7]
 
 
-def slates(spark, items, user=1, batch="b"):
-    return spark.createDataFrame([(batch, user, i, r + 1) for r, i in enumerate(items)], SLATE)
+@pytest.fixture(scope="module")
+def lists():
+    """Slates of uneven length, some with a program twice, and held-out programs; user 0 has no slate."""
+    draw = random.Random(11)
+    slates = {user: [draw.randrange(100, 118) for _ in range(draw.randrange(1, 9))] for user in range(1, 40)}
+    truth = {user: set(draw.sample(range(100, 118), draw.randrange(1, 6))) for user in range(40)}
+    return slates, truth
 
 
-def truth(spark, items, user=1):
-    return spark.createDataFrame([(user, i) for i in items], "user_id long, item_id long")
+def expected(slate: list[int], wanted: set[int], k: int) -> tuple[float, ...]:
+    hits = [item in wanted for item in slate[:k]]
+    gains = sum(1 / math.log2(place + 2) for place, hit in enumerate(hits) if hit)
+    ideal = sum(1 / math.log2(place + 2) for place in range(min(k, len(wanted))))
+    precisions = [sum(hits[:place + 1]) / (place + 1) for place, hit in enumerate(hits) if hit]
+    return sum(hits) / k, sum(hits) / len(wanted), sum(precisions) / min(k, len(wanted)), gains / ideal
 
 
-def metric(spark, slate, rel, k, name):
-    rows = evaluation.per_user_metrics(slates(spark, slate), truth(spark, rel), [k], ["b"]).collect()
-    assert len(rows) == 1
-    return getattr(rows[0], name)
+def frames(spark, lists):
+    slates, truth = lists
+    return (spark.createDataFrame([(BATCH, u, item, place + 1) for u, items in slates.items() for place, item in enumerate(items)],
+                                  "batch_id string, user_id long, item_id long, rank int"),
+            spark.createDataFrame([(u, item) for u, items in truth.items() for item in items], "user_id long, item_id long"))
 
 
-def test_precision_keeps_divisor_k(spark):
-    assert metric(spark, [1, 2, 3, 4], [2, 4], 4, "precision") == pytest.approx(0.5)
-    assert metric(spark, [1, 2, 3, 4], [2, 4], 2, "precision") == pytest.approx(0.5)
-    assert metric(spark, [1, 2], [2, 4], 4, "precision") == pytest.approx(0.25)
+def test_metrics_of_every_user_and_cut_off(spark, lists):
+    slates, truth = lists
+    rows = evaluation.per_user_metrics(*frames(spark, lists), CUTS, [BATCH]).collect()
+    assert len(rows) == len(truth) * len(CUTS)
+    for row in rows:
+        want = expected(slates.get(row.user_id, []), truth[row.user_id], row.k)
+        assert (row.precision, row.recall, row.ap, row.ndcg) == pytest.approx(want, abs=1e-6)
 
 
-def test_recall(spark):
-    assert metric(spark, [1, 2, 3, 4], [2, 4, 9], 4, "recall") == pytest.approx(2 / 3)
-
-
-def test_average_precision(spark):
-    assert metric(spark, [1, 2, 3], [1, 2], 3, "ap") == pytest.approx(1.0)
-    assert metric(spark, [3, 1, 2], [1, 2], 3, "ap") == pytest.approx(7 / 12)
-
-
-def test_ndcg(spark):
-    assert metric(spark, [1, 2, 3], [1, 2], 3, "ndcg") == pytest.approx(1.0)
-    assert metric(spark, [3, 1, 2], [3], 3, "ndcg") == pytest.approx(1.0)
-    assert metric(spark, [1, 2, 3], [3], 3, "ndcg") == pytest.approx(1 / math.log2(4))
-
-
-def test_user_without_slate_scores_zero(spark):
-    s = slates(spark, [1, 2], user=1)
-    t = spark.createDataFrame([(1, 2), (2, 5)], "user_id long, item_id long")
-    rows = {r.user_id: r for r in evaluation.per_user_metrics(s, t, [2], ["b"]).collect()}
-    assert rows[2].precision == 0 and rows[2].ndcg == 0 and rows[1].recall == 1.0
-
-
-def test_repeated_program_counts_at_each_rank(spark):
-    # A slate that repeats program 2 at two ranks: both rows are hits.
-    assert metric(spark, [2, 2, 3], [2], 3, "precision") == pytest.approx(2 / 3)
-
-
-def test_coverage(spark):
-    s = slates(spark, [1, 2, 3])
-    train = spark.createDataFrame([(9, i) for i in range(1, 11)], "user_id long, item_id long")
-    row = evaluation.catalogue_coverage(s, train, 10).collect()[0]
-    assert row.coverage == pytest.approx(0.3)
-
-
-def test_diversity(spark):
-    content = spark.createDataFrame([(10, "a"), (20, "b"), (30, "a")], "item_id long, category string")
-    d1 = evaluation.diversity_of_all_slates(slates(spark, [10, 20]), content).collect()[0].diversity
-    d0 = evaluation.diversity_of_all_slates(slates(spark, [10, 30]), content).collect()[0].diversity
-    one = evaluation.diversity_of_all_slates(slates(spark, [10, 99]), content).collect()[0].diversity
-    assert (d1, d0, one) == (1.0, 0.0, 0.0)
+def test_coverage_counts_programs_in_any_list(spark, lists):
+    slates, _ = frames(spark, lists)
+    train = spark.createDataFrame([(1, item) for item in range(100, 160)], "user_id long, item_id long")
+    seen = {item for items in lists[0].values() for item in items[:10]}
+    assert evaluation.catalogue_coverage(slates, train, 10).first().coverage == pytest.approx(len(seen) / 60, abs=1e-6)

@@ -7,7 +7,7 @@ import pytest
 from civicrank.plans import jobs
 from civicrank.plans.statements import statements
 
-from conftest import assert_same_rows, duck_for, rows_duck, rows_spark
+from table_comparison import assert_same_rows, duck_for, rows_duck, rows_spark
 
 STATEMENTS = statements()
 

@@ -1,108 +1,92 @@
-"""Input checks on a four-row log with one planted defect per rule."""
+"""Input checks over a log of club visits with several defects at once."""
 
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from civicrank.config import Params
 from civicrank.operators import quality
-
-SCHEMA = "user_id long, item_id long, rating string, timestamp long"
-BASE = [(1, 1, "5", 1600000000), (1, 2, "4", 1600000100), (2, 2, "3", 1600000200), (3, 3, "5", 1600000300)]
+from civicrank.sources.sinks import read_json_report
+
+MARCH = 1_709_280_000
+YEAR_2100 = 4_102_444_800
+SCHEMA = "user_id long, item_id long, rating string, timestamp long, received_at timestamp"
+
+#: Made-up rows with what is wrong about each.
+VISITS = [
+    ((70, 501, "3", MARCH), []),
+    ((70, 502, " 2.0 ", MARCH + 60), []),
+    ((71, 501, "4.9", MARCH + 120), []),
+    ((71, 501, "4.9", MARCH + 120), ["duplicate"]),
+    ((72, None, "1", MARCH + 180), ["missing_identifier", "orphan_item"]),
+    ((None, 503, "1", MARCH + 240), ["missing_identifier"]),
+    ((73, 502, "5.01", MARCH + 300), ["invalid_rating"]),
+    ((73, 502, "two", MARCH + 360), ["invalid_rating"]),
+    ((74, 999, None, MARCH + 420), ["invalid_rating", "orphan_item"]),
+    ((75, 503, "5", YEAR_2100), ["invalid_timestamp"]),
+    ((76, 503, "5", 0), ["invalid_timestamp"]),
+    ((77, 503, "1", MARCH + 480), []),
+]
+EXPECTED = {"missing_identifiers": 2, "invalid_interaction_values": 3, "invalid_timestamps": 2,
+            "reference_integrity": 2, "duplicate_records": 1}
 
 
 @pytest.fixture()
-def catalogue(spark):
-    return spark.createDataFrame([(1,), (2,), (3,)], "item_id long")
-
-
-def log(spark, rows=BASE):
-    return spark.createDataFrame(rows, SCHEMA)
-
-
-def one(df):
-    rows = df.collect()
-    assert len(rows) == 1
-    return rows[0]
-
+def visits(spark):
+    return spark.createDataFrame([(*row, None) for row, _ in VISITS], SCHEMA)
 
-def test_schema_passes_then_fails_without_rating(spark):
-    assert one(quality.check_schema(spark, log(spark))).passed
-    r = one(quality.check_schema(spark, log(spark).drop("rating")))
-    assert (r.passed, r.severity, r.n_violations, r.n_total) == (False, "BLOCK", 1, 4)
-
-
-def test_min_rows(spark):
-    r = one(quality.check_min_rows(log(spark), 1000))
-    assert not r.passed and r.n_violations == 996
-    assert one(quality.check_min_rows(log(spark), 2)).passed
-
-
-def test_missing_ids(spark):
-    rows = [(None, 1, "5", 1600000000)] + BASE[1:]
-    r = one(quality.check_missing_ids(log(spark, rows), 0.0))
-    assert (r.n_violations, r.passed, r.violation_fraction) == (1, False, 0.25)
 
+@pytest.fixture()
+def programs(spark):
+    return spark.createDataFrame([(501,), (502,), (503,), (504,)], "item_id long")
 
-def test_ratings_threshold(spark):
-    rows = [(1, 1, "99", 1600000000)] + BASE[1:]
-    r0 = one(quality.check_ratings(log(spark, rows), Params(max_invalid_rating_fraction=0.0)))
-    r5 = one(quality.check_ratings(log(spark, rows), Params(max_invalid_rating_fraction=0.5)))
-    assert r0.n_violations == 1 and not r0.passed and r5.passed
 
+def test_each_check_counts_its_own_defects(spark, visits, programs):
+    reports = [quality.check_missing_ids(visits), quality.check_ratings(visits), quality.check_timestamps(visits),
+               quality.check_orphans(visits, programs), quality.check_duplicates(visits)]
+    found = {row.name: (row.n_violations, row.n_total) for report in reports for row in report.collect()}
+    assert found == {name: (count, len(VISITS)) for name, count in EXPECTED.items()}
 
-def test_rating_text_forms(spark):
-    # Raw score texts as delivered: valid decimals, padded values and junk.
-    texts = ["4", " 4", "5 ", "2.0", "4.5", "3.7", "", "0", "-1", "6", "99", "five", "n/a", None, "\t3\n"]
-    rows = [(1, 1, t, 1600000000 + i) for i, t in enumerate(texts)]
-    r = one(quality.check_ratings(log(spark, rows)))
-    assert r.n_violations == 8
 
+def test_clean_and_rejected_rows_make_up_the_log(visits, programs):
+    clean = sorted(tuple(r) for r in quality.clean_interactions(visits, programs).select(
+        "user_id", "item_id", "rating").collect())
+    assert clean == [(70, 501, 3), (70, 502, 2), (71, 501, 4), (77, 503, 1)]
+    rejected = quality.rejected_interactions(visits, programs).collect()
+    reasons = sorted(tuple(reason) for _, reason in VISITS if reason)
+    assert sorted(tuple(r.reasons) for r in rejected) == [tuple(sorted(r)) for r in reasons]
 
-def test_timestamps_warn(spark):
-    rows = [(1, 1, "5", 4102444800)] + BASE[1:]
-    r = one(quality.check_timestamps(log(spark, rows), Params(grace_days=1)))
-    assert (r.n_violations, r.severity, r.passed) == (1, "WARN", True)
 
+@pytest.mark.parametrize("rows, passed", [(200, True), (199, False)])
+def test_threshold_compares_the_exact_share(spark, rows, passed):
+    # 1 of 199 is above 0.005 by less than the report's rounding can hide at larger sizes.
+    log = spark.range(rows).select(F.when(F.col("id") > 0, F.col("id")).alias("user_id"), F.lit(1).alias("item_id"))
+    assert quality.check_missing_ids(log, 1 / 200).first().passed is passed
 
-def test_orphans(spark, catalogue):
-    rows = [(1, 999, "5", 1600000000)] + BASE[1:]
-    r = one(quality.check_orphans(log(spark, rows), catalogue, 0.0))
-    assert r.n_violations == 1 and not r.passed
 
+def test_schema_and_volume(spark, visits):
+    assert quality.check_schema(spark, visits).first().passed
+    assert not quality.check_schema(spark, visits.drop("timestamp", "item_id")).first().passed
+    assert quality.check_min_rows(visits, 12).first().passed
+    assert quality.check_min_rows(visits, 15).first().n_violations == 3
 
-def test_duplicates_warn(spark):
-    rows = BASE + [BASE[0]]
-    r = one(quality.check_duplicates(log(spark, rows)))
-    assert (r.n_violations, r.severity, r.passed) == (1, "WARN", True)
 
+def test_gate_refuses_after_writing_its_report(spark, visits, programs, tmp_path):
+    with pytest.raises(quality.DataQualityError, match="reference_integrity"):
+        quality.run_input_quality(spark, visits, programs, Params(min_rows=5), report_dir=str(tmp_path))
+    report = read_json_report(spark, str(tmp_path / "data_quality_input.json"))
+    assert (report["rows_in"], report["rows_out"], report["passed"]) == (12, 4, False)
 
-def test_clean_and_rejected_partition_the_log(spark, catalogue):
-    # Odd rows: a null item, a repeated row, padded score text, a fractional score,
-    # an orphan program and a far-future time.
-    rows = BASE + [BASE[0], (4, None, "3", 1600000400), (5, 2, " 4", 1600000500), (5, 2, "4", 1600000500),
-                   (6, 3, "4.5", 1600000600), (7, 77, "2", 1600000700), (8, 1, "3", 4102444800)]
-    ratings = spark.createDataFrame(
-        [r + (None,) for r in rows], SCHEMA + ", received_at timestamp")
-    clean = quality.clean_interactions(ratings, catalogue)
-    rejected = quality.rejected_interactions(ratings, catalogue)
-    assert clean.count() + rejected.count() == len(rows)
-    got = {(r.user_id, r.item_id, r.rating) for r in clean.collect()}
-    assert (6, 3, 4) in got and (5, 2, 4) in got
-    assert sum(1 for r in clean.collect() if r.user_id == 5) == 2
-    reasons = {r.user_id: r.reasons for r in rejected.collect()}
-    assert reasons[4] == ["missing_identifier", "orphan_item"]
-    assert reasons[7] == ["orphan_item"] and reasons[8] == ["invalid_timestamp"]
-    assert reasons[1] == ["duplicate"]
 
+def test_rows_of_today_are_valid_by_default(spark):
+    now = spark.createDataFrame([(1, 1)], "user_id long, item_id long").withColumn("timestamp", F.unix_timestamp())
+    assert quality.check_timestamps(now).first().n_violations == 0
 
-def test_gate_raises_after_report(spark, catalogue, tmp_path):
-    from civicrank.sources.sinks import read_json_report
 
-    rows = [(None, 1, "5", 1600000000)] + BASE[1:]
-    ratings = spark.createDataFrame([r + (None,) for r in rows], SCHEMA + ", received_at timestamp")
-    with pytest.raises(quality.DataQualityError) as err:
-        quality.run_input_quality(spark, ratings, catalogue, Params(min_rows=2), report_dir=str(tmp_path))
-    assert "missing_identifiers" in str(err.value)
-    doc = read_json_report(spark, str(tmp_path / "data_quality_input.json"))
-    assert doc["rows_in"] == 4 and doc["rows_out"] == 3 and not doc["passed"]
+def test_first_valid_receipts_skip_invalid_rows(spark, programs):
+    rows = spark.createDataFrame([(1, 501, "9", MARCH, "2024-03-01"), (1, 501, "3", MARCH, "2024-03-05"),
+                                  (1, 502, "3", MARCH, "2024-03-04"), (2, 999, "3", MARCH, "2024-03-01")],
+                                 "user_id long, item_id long, rating string, timestamp long, day string")
+    found = quality.first_valid_receipts(rows.withColumn("received_at", F.to_timestamp("day")), programs).collect()
+    assert [(r.user_id, r.first_received.day) for r in found] == [(1, 4)]

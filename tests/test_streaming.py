@@ -7,7 +7,7 @@ import os
 import pytest
 
 from civicrank.streaming import daily_counts as dc
-from conftest import rows_spark
+from table_comparison import rows_spark
 
 SCHEMA = "user_id long, item_id long, rating long, timestamp long, batch_id long"
 DAY = 86400
