@@ -40,11 +40,12 @@ def _ancestors(nodes: DataFrame) -> list[DataFrame]:
                                 F.col("score").alias("total")))]
     largest = nodes.groupBy("tree").count().agg(F.max("count")).first()[0] or 0
     while 1 << (len(tables) - 1) <= largest and not tables[-1].where("up is not null").isEmpty():
-        here, above = tables[-1].alias("here"), tables[-1].alias("above")
-        tables.append(kept(here.join(above, F.expr("here.tree = above.tree and here.up = above.node"), "left").select(
-            "here.tree", "here.node", "above.up",
-            (F.col("here.length") + F.coalesce("above.length", F.lit(0))).alias("length"),
-            (F.col("here.total") + F.coalesce("above.total", F.lit(0.0))).alias("total"))))
+        last = tables[-1]
+        here, above = last.where("up is not null").alias("here"), last.alias("above")
+        further = here.join(above, F.expr("here.tree = above.tree and here.up = above.node")).select(
+            "here.tree", "here.node", "above.up", (F.col("here.length") + F.col("above.length")).alias("length"),
+            (F.col("here.total") + F.col("above.total")).alias("total"))
+        tables.append(kept(further.unionByName(last.where("up is null"))))
     return tables
 
 
