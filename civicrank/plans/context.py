@@ -158,3 +158,15 @@ class Inputs:
     @cached_property
     def requests(self) -> DataFrame:
         return self.tables.rec_requests
+
+    @cached_property
+    def slate_events(self) -> DataFrame:
+        return self.tables.slate_events
+
+    @cached_property
+    def program_windows(self) -> DataFrame:
+        return self.tables.program_windows
+
+    @cached_property
+    def opt_outs(self) -> DataFrame:
+        return self.tables.opt_outs

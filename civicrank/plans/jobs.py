@@ -13,10 +13,11 @@ import os
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from civicrank.config import Params
 from civicrank.operators import catalogue as cat
-from civicrank.operators import evaluation, features, lineage, monitoring, prepare, quality, ranking
+from civicrank.operators import engagement, evaluation, features, lineage, monitoring, prepare, quality, ranking, slate_history
 from civicrank.operators import factors
 from civicrank.operators import requests as req
 from civicrank.operators import sketches
@@ -329,6 +330,40 @@ def category_engagement_summary(spark: SparkSession, root: str) -> DataFrame:
     return monitoring.category_engagement_summary(x.clean, x.items)
 
 
+def engagement_drift_by_month(spark: SparkSession, root: str) -> DataFrame:
+    """How far each month's engagement departs from all earlier months: when to train again."""
+    x = Inputs(spark, root, P)
+    return engagement.engagement_drift_by_month(x.clean, x.items)
+
+
+def slate_experiment_kpis(spark: SparkSession, root: str) -> DataFrame:
+    """Click-through and registration of the arms of the running slate experiment."""
+    return engagement.slate_experiment_kpis(Inputs(spark, root, P).slate_events)
+
+
+def feedback_loop_share(spark: SparkSession, root: str) -> DataFrame:
+    """Share of registrations that followed a recommendation, per category."""
+    x = Inputs(spark, root, P)
+    return engagement.feedback_loop_share(x.slate_events, x.items)
+
+
+def slate_acceptance_report(spark: SparkSession, root: str) -> DataFrame:
+    """Whether each batch is fresh, varied and more than the popular list."""
+    x = Inputs(spark, root, P)
+    return slate_history.slate_acceptance_report(x.slates, x.items, x.popularity)
+
+
+def current_slates(spark: SparkSession, root: str) -> DataFrame:
+    """Lookup table of each resident's latest sound slate: built from earlier batches, then refreshed by the newest."""
+    x = Inputs(spark, root, P)
+    out = new_run_folder(spark, "current_slates")
+    sound = spark.read.parquet(write_table(slate_history.sound_slates(x.slates, x.catalogue), os.path.join(out, "sound")))
+    newest = sound.agg(F.max("batch_id")).first()[0]
+    first = os.path.join(out, "lookup-0")
+    slate_history.refresh_lookup(spark, sound.where(~F.col("batch_id").eqNullSafe(newest)), first)
+    return slate_history.refresh_lookup(spark, sound.where(F.col("batch_id") == newest), os.path.join(out, "lookup-1"), first)
+
+
 # ----------------------------------------------------------------- model
 
 def hybrid_user_state(spark: SparkSession, root: str) -> DataFrame:

@@ -26,6 +26,7 @@ from civicrank.operators import (
     factors,
     features,
     hybrid,
+    hybrid_slates,
     lineage,
     prepare,
     quality,
@@ -89,19 +90,8 @@ def recommend(x: Inputs, model: Model, n: int, users: DataFrame | None = None,
     state = model.users
     if users is not None:
         state = state.join(users.select("user_id"), "user_id", "left_semi")
-    warm = state.where(F.col("history_count") >= params.cold_start_min)
-    cold = state.where(F.col("history_count") < params.cold_start_min)
-    seen = x.train.select("user_id", "item_id")
-    cands = factors.top_n_by_factors(warm.select("user_id", "factors"),
-                                     model.items.select("item_id", "factors"), n, seen=seen)
-    cands = cands.where(~F.isnan("score") & (F.abs("score") != float("inf")))
-    warm_top = ranking.top_n_per_group(cands, ["user_id"], n, ranking.ranking_order())
-    cold_scores = x.cold_scores.withColumnRenamed("preferred_category", "_g")
-    cold_users = cold.select("user_id", F.col("preferred_category").alias("_g"))
-    cold_train = x.train.join(cold_users.select("user_id"), "user_id", "left_semi")
-    cold_top = ranking.unseen_top_n(cold_train, cold_scores, n, user_groups=cold_users, group_col="_g")
-    cols = ["user_id", "item_id", F.col("rank").cast("int").alias("rank"), F.round("score", 6).alias("score")]
-    return warm_top.select(*cols).unionByName(cold_top.select(*cols))
+    top = hybrid_slates.unseen_by_route(x.train, state, model.items, x.cold_scores, n, params)
+    return top.select("user_id", "item_id", "rank", F.round("score", 6).alias("score"))
 
 
 def batch_recommendations(x: Inputs, model: Model, batch_id: str, model_path: str,

@@ -8,7 +8,7 @@ independent second implementation in the tests.
 from __future__ import annotations
 
 from civicrank.operators import catalogue as cat
-from civicrank.operators import evaluation, features, hybrid, lineage, prepare, quality, ranking
+from civicrank.operators import engagement, evaluation, features, hybrid, lineage, prepare, quality, ranking, slate_history
 
 
 def _items() -> str:
@@ -97,6 +97,13 @@ def statements() -> dict[str, str]:
         "data_fingerprint": lineage.FINGERPRINT_SQL.format(confidence=_confidence()),
         "model_history": lineage.MODEL_HISTORY_SQL,
         "slate_lineage_check": lineage.SLATE_LINEAGE_SQL,
+        "slate_experiment_kpis": engagement.EXPERIMENT_KPIS_SQL,
+        "feedback_loop_share": engagement.FEEDBACK_LOOP_SQL.format(items=_items()),
+        "engagement_drift_by_month": engagement.ENGAGEMENT_DRIFT_SQL.format(clean=_clean(), items=_items()),
+        "slate_acceptance_report": slate_history.ACCEPTANCE_SQL.format(items=_items(), popular=(
+            f"SELECT 0, item_id FROM ({_pop()}) p(item_id, pop_sum, pop_score) "
+            "ORDER BY round(pop_score, 9) DESC, item_id LIMIT 20")),
+        "current_slates": slate_history.CURRENT_SLATES_SQL,
     }
     for key, name in [
         ("check_schema", "schema_validation"), ("check_min_rows", "minimum_volume"),

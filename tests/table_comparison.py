@@ -5,7 +5,8 @@ from __future__ import annotations
 import math
 import os
 
-TABLES = ["ratings", "catalogue", "genres", "rec_requests", "published_slates", "model_runs"]
+TABLES = ["ratings", "catalogue", "genres", "rec_requests", "published_slates", "model_runs",
+          "program_windows", "opt_outs", "slate_events"]
 
 
 def duck_for(root: str):
