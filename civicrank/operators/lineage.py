@@ -8,6 +8,7 @@ after a stop replaces exactly that batch's partition.
 
 from __future__ import annotations
 
+import json
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -184,31 +185,36 @@ def register_versions(history: DataFrame, store: str) -> None:
         .parquet(os.path.join(store, "history"))
 
 
-def save_model(spark: SparkSession, store: str, version: str, model_items: DataFrame,
-               model_users: DataFrame | None, metadata: dict, created_at=None) -> dict:
-    """Store model tables under ``version`` and append it to the registry history.
+def save_model_tables(store: str, version: str, model_items: DataFrame, model_users: DataFrame | None = None) -> None:
+    """Store a model's tables under ``version``; other versions stay as they are."""
+    for name, table in (("model_items", model_items), ("model_users", model_users)):
+        if table is not None:
+            table.withColumn("version", F.lit(version)).write.mode("overwrite") \
+                .option("partitionOverwriteMode", "dynamic").partitionBy("version").parquet(os.path.join(store, name))
 
-    The model tables are partitioned by version (dynamic overwrite), the
-    metadata row and history row are appended, so earlier versions stay
-    readable.  ``created_at`` defaults to the current time.
-    """
-    items = model_items.withColumn("version", F.lit(version))
-    items.write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
-        .partitionBy("version").parquet(os.path.join(store, "model_items"))
-    if model_users is not None:
-        model_users.withColumn("version", F.lit(version)).write.mode("overwrite") \
-            .option("partitionOverwriteMode", "dynamic").partitionBy("version") \
-            .parquet(os.path.join(store, "model_users"))
-    meta = dict(metadata)
-    meta["version"] = version
-    import json
+
+def register_model(spark: SparkSession, store: str, version: str, metadata: dict, created_at=None) -> None:
+    """Append a version with its metadata to the registry history; the time defaults to now."""
     row = spark.createDataFrame(
-        [(version, meta.get("revision"), json.dumps(meta, default=str, sort_keys=True))],
+        [(version, metadata.get("revision"), json.dumps(metadata | {"version": version}, default=str, sort_keys=True))],
         "version string, revision string, metadata string",
-    ).withColumn("created_at", F.current_timestamp() if created_at is None
-                 else F.lit(created_at).cast("timestamp"))
+    ).withColumn("created_at", F.current_timestamp() if created_at is None else F.lit(created_at).cast("timestamp"))
     row.write.mode("append").parquet(os.path.join(store, "history"))
-    return meta
+
+
+def save_model(spark: SparkSession, store: str, version: str, model_items: DataFrame,
+               model_users: DataFrame | None, metadata: dict, created_at=None) -> None:
+    """Store a model's tables, then register the version."""
+    save_model_tables(store, version, model_items, model_users)
+    register_model(spark, store, version, metadata, created_at)
+
+
+def registered_runs(spark: SparkSession, store: str) -> DataFrame:
+    """The registry's rows with the fingerprint and metrics kept in their metadata."""
+    kept = F.from_json("metadata", "data_fingerprint string, metrics struct<precision_at_k double, recall_at_k double, "
+                                   "map_at_k double, ndcg_at_k double, coverage double, diversity double>")
+    return model_versions(spark, store).select("version", "revision", "created_at", kept.alias("kept")).select(
+        "version", "revision", "created_at", "kept.*")
 
 
 def model_versions(spark: SparkSession, store: str) -> DataFrame:

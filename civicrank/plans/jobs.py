@@ -431,7 +431,7 @@ def batch_recommendations(spark: SparkSession, root: str) -> DataFrame:
     x = Inputs(spark, root, P)
     folder = new_run_folder(spark, "batch")
     store = os.path.join(folder, "models")
-    model = pipeline.train_hybrid_model(x, store, _batch_id(), P)
+    model = pipeline.store_model(x, store, _batch_id(), P)
     recs = pipeline.batch_recommendations(x, model, _batch_id(), store, P)
     recs.write.mode("overwrite").parquet(os.path.join(folder, "slates"))
     return spark.read.parquet(os.path.join(folder, "slates"))

@@ -35,7 +35,7 @@ from civicrank.operators import (
 )
 from civicrank.plans.context import Inputs
 
-STAGES = ["validate", "prepare", "features", "fit", "evaluate", "score", "check", "publish"]
+STAGES = ["validate", "prepare", "features", "fit", "score", "evaluate", "check", "publish"]
 
 
 @dataclass
@@ -63,21 +63,39 @@ def fit_model(x: Inputs, params: Params = Params()) -> Model:
     return Model(version="", k=fit.k, users=model_users, items=model_items)
 
 
-def train_hybrid_model(x: Inputs, store: str, version: str, params: Params = Params(),
-                       revision: str = "unknown", created_at=None) -> Model:
-    """Fit the model, fingerprint its data and register it under ``version``."""
-    model = fit_model(x, params)
-    model.version = version
-    fp = lineage.data_fingerprint(x.confidence).first()
+def register_model(x: Inputs, model: Model, store: str, metrics: dict, params: Params = Params(),
+                   revision: str = "unknown", created_at=None) -> None:
+    """Register a stored model with its revision, parameters, sizes, data fingerprint and metrics."""
     state = x.state.first()
-    model.fingerprint = fp.fingerprint
+    model.fingerprint = lineage.data_fingerprint(x.confidence).first().fingerprint
     model.metadata = {
-        "revision": revision, "version": version, "n_users": int(state.n_users),
-        "n_items": int(state.n_items), "n_factors": model.k, "data_fingerprint": fp.fingerprint,
+        "revision": revision, "n_users": int(state.n_users), "n_items": int(state.n_items), "n_factors": model.k,
+        "data_fingerprint": model.fingerprint, "metrics": metrics,
         "params": {"alpha": params.alpha, "half_life_days": params.half_life_days,
                    "cold_start_min": params.cold_start_min, "seed": params.seed},
     }
-    lineage.save_model(x.spark, store, version, model.items, model.users, model.metadata, created_at)
+    lineage.register_model(x.spark, store, model.version, model.metadata, created_at)
+
+
+def store_model(x: Inputs, store: str, version: str, params: Params = Params()) -> Model:
+    """Fit the model and store its tables under ``version``; the result reads the stored tables."""
+    model = fit_model(x, params)
+    lineage.save_model_tables(store, version, model.items, model.users)
+    return stored_model(x.spark, store, version, model.k)
+
+
+def stored_model(spark: SparkSession, store: str, version: str, k: int) -> Model:
+    users, items = (spark.read.parquet(os.path.join(store, name)).where(F.col("version") == version).drop("version")
+                    for name in ("model_users", "model_items"))
+    return Model(version, k, users, items)
+
+
+def train_hybrid_model(x: Inputs, store: str, version: str, params: Params = Params(),
+                       revision: str = "unknown", created_at=None) -> Model:
+    """Fit and evaluate the model, then register it under ``version`` with its metrics."""
+    model = store_model(x, store, version, params)
+    summary = evaluate_model(x, model, params)[0].first()
+    register_model(x, model, store, summary.asDict() if summary else {}, params, revision, created_at)
     return model
 
 
@@ -110,14 +128,15 @@ def evaluate_model(x: Inputs, model: Model, params: Params = Params()):
 
     Returns ``(summary, sweep, cold_slice)``.
     """
-    eval_users = x.truth.select("user_id").distinct()
-    top = recommend(x, model, max(params.eval_ks), users=eval_users, params=params).persist()
-    slates_df = top.withColumn("batch_id", F.lit(model.version or "model"))
-    batches = [model.version or "model"]
-    summary, sweep, per_user = evaluation.evaluate_slates(slates_df, x.truth, x.train, x.content,
-                                                          params, batches)
-    cold = evaluation.cold_start_slice(per_user, x.history, x.truth, params.k)
-    return summary, sweep, cold
+    users = x.truth.select("user_id").distinct()
+    return evaluate_ranked(x, recommend(x, model, max(params.eval_ks), users=users, params=params).persist(), model.version, params)
+
+
+def evaluate_ranked(x: Inputs, ranked: DataFrame, version: str, params: Params = Params()):
+    """The same measures for slates that are ranked already."""
+    slates_df = ranked.select("user_id", "item_id", "rank", F.lit(version).alias("batch_id"))
+    summary, sweep, per_user = evaluation.evaluate_slates(slates_df, x.truth, x.train, x.content, params, [version])
+    return summary, sweep, evaluation.cold_start_slice(per_user, x.history, x.truth, params.k)
 
 
 # ------------------------------------------------------------------- run
@@ -193,30 +212,33 @@ def run(spark: SparkSession, root: str, run_dir: str, batch_id: str, params: Par
     store = _stage_dir(run_dir, "models")
     lap("fit")
     if first <= STAGES.index("fit"):
-        model = train_hybrid_model(x, store, batch_id, params, revision)
+        model = store_model(x, store, batch_id, params)
     else:
-        model = Model(batch_id, params.n_factors, lineage.load_model_users(spark, store, batch_id),
-                      lineage.load_model_items(spark, store, batch_id))
+        model = stored_model(spark, store, batch_id, params.n_factors)
     summary["model_version"] = model.version
 
+    # Lists are scored once, long enough for every cut-off of the evaluation.
+    scored_path = _stage_dir(run_dir, "slates_pending")
+    lap("score")
+    if first <= STAGES.index("score"):
+        longest = params.with_(top_n=max(params.top_n, *params.eval_ks))
+        batch_recommendations(x, model, batch_id, store, longest, generated_at).write.mode("overwrite").parquet(scored_path)
+    scored = spark.read.parquet(scored_path)
+    recs = scored.where(F.col("rank") <= params.top_n)
+
     lap("evaluate")
     if first <= STAGES.index("evaluate"):
-        ev, sweep, cold = evaluate_model(x, model, params)
+        ev, sweep, cold = evaluate_ranked(x, scored, model.version, params)
         ev.write.mode("overwrite").parquet(os.path.join(reports, "evaluation"))
         sweep.write.mode("overwrite").json(os.path.join(reports, "evaluation_k_sweep"))
         cold.write.mode("overwrite").json(os.path.join(reports, "evaluation_cold_start"))
+        measured = spark.read.parquet(os.path.join(reports, "evaluation")).first()
+        register_model(x, model, store, measured.asDict() if measured else {}, params, revision)
     ev_row = spark.read.parquet(os.path.join(reports, "evaluation")).first()
-    metrics = ev_row.asDict() if ev_row else {}
-    summary["metrics"] = metrics
-    value = metrics.get(f"{params.promotion_metric}_at_k")
-    summary["promote"] = value is not None and value >= params.promotion_floor
-
-    slates_path = _stage_dir(run_dir, "slates_pending")
-    lap("score")
-    if first <= STAGES.index("score"):
-        recs = batch_recommendations(x, model, batch_id, store, params, generated_at)
-        recs.write.mode("overwrite").parquet(slates_path)
-    recs = spark.read.parquet(slates_path)
+    summary["metrics"] = ev_row.asDict() if ev_row else {}
+    registered = lineage.last_registration(lineage.registered_runs(spark, store).where(F.col("version") == batch_id))
+    decision = lineage.promotion_gate(registered, params).select("version", "promote")
+    summary["promote"] = decision.first().promote
 
     lap("check")
     check = slates.post_scoring_gate(
@@ -239,12 +261,14 @@ def run(spark: SparkSession, root: str, run_dir: str, batch_id: str, params: Par
                           F.col("generated_at").cast("timestamp").alias("generated_at"))
         lineage.publish_slates(pub, _stage_dir(run_dir, "publish/slates"),
                                _stage_dir(run_dir, "publish/slates_csv"))
-        counts = pub.agg(F.count_distinct("user_id").alias("u"), F.count(F.lit(1)).alias("n")).first()
-        manifest = spark.createDataFrame(
-            [(batch_id, model.version, int(counts.u), int(counts.n),
-              float(value) if value is not None else None, bool(summary["promote"]))],
-            "batch_id string, model_version string, n_users_scored long, "
-            "n_recommendation_rows long, ndcg_at_k double, promote boolean")
+        sizes = pub.groupBy("batch_id", F.col("model_version").alias("version")).agg(
+            F.count_distinct("user_id").alias("n_users_scored"), F.count(F.lit(1)).alias("n_recommendation_rows"))
+        manifest = sizes.join(registered, "version").join(decision, "version").select(
+            "batch_id", F.col("version").alias("model_version"), "revision", "data_fingerprint", "n_users_scored",
+            "n_recommendation_rows", "metrics.*", F.lit(input_report["passed"]).alias("input_quality_passed"),
+            F.lit(not failed).alias("post_scoring_quality_passed"), "promote",
+            F.lit(_stage_dir(run_dir, "publish/slates")).alias("slates_path"),
+            F.lit(_stage_dir(run_dir, "publish/slates_csv")).alias("csv_path"), F.lit(reports).alias("reports_path"))
         lineage.write_manifest(manifest, _stage_dir(run_dir, "publish/manifests"))
         published = True
     summary["published"] = published

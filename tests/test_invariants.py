@@ -89,6 +89,11 @@ def test_batch_run_restarts_from_a_stage(spark, sf_tiny, tmp_path):
     again = pipeline.run(spark, sf_tiny, run_dir, "b1", start_stage="score", raise_on_block=False,
                          generated_at="2026-07-01T00:00:00")
     assert first.summary["metrics"] == again.summary["metrics"]
+    runs = lineage.registered_runs(spark, os.path.join(run_dir, "models"))
+    decisions = lineage.promotion_gate(runs).collect()
+    assert decisions and all(d.value == first.summary["metrics"]["ndcg_at_k"] for d in decisions)
+    manifest = lineage.read_manifests(spark, os.path.join(run_dir, "publish", "manifests")).collect()
+    assert [(m.batch_id, m.ndcg_at_k, m.promote) for m in manifest] == [("b1", decisions[0].value, decisions[0].promote)]
     store = os.path.join(run_dir, "publish", "slates")
     if first.summary["published"]:
         assert spark.read.parquet(store).count() == spark.read.parquet(
