@@ -317,46 +317,36 @@ def fit_factors(confidence: DataFrame, n_factors: int = 64, seed: int = 42):
 def fold_and_fit(rows: DataFrame, fit: SvdFit, n_items: int) -> tuple[DataFrame, DataFrame]:
     """User factors ``A V`` and fitted values ``A V V^T`` at every cell.
 
-    Returns ``(user_factors, fitted_cells)``; both come from one pass of
-    vectorised blocks with ``V`` broadcast.
+    Returns ``(user_factors, fitted_cells)``, each from its own pass over
+    vectorised blocks with ``V`` broadcast, so neither carries the other's rows.
     """
     spark = rows.sparkSession
-    v = fit.v
-    if v.nbytes > BROADCAST_MAX_BYTES:
+    if fit.v.nbytes > BROADCAST_MAX_BYTES:
         raise TooLargeError("item factors exceed the broadcast bound")
-    bv = spark.sparkContext.broadcast(v)
-    bids = spark.sparkContext.broadcast(fit.item_ids)
+    shared = spark.sparkContext.broadcast((fit.v, fit.item_ids))
 
-    schema = T.StructType([
-        T.StructField("user_id", T.LongType()), T.StructField("item_id", T.LongType()),
-        T.StructField("confidence", T.DoubleType()), T.StructField("fitted", T.DoubleType()),
-        T.StructField("factors", T.ArrayType(T.DoubleType())),
-    ])
-
-    def part(batches):
-        vv, ids = bv.value, bids.value
+    def factors_of(batches):
+        vv, _ = shared.value
         for b in batches:
             for users, ptr, idx, val in _blocks(b):
                 u = _rows_times(ptr, idx, val, vv)
-                counts = np.diff(ptr)
-                rows_of = np.repeat(np.arange(len(users)), counts)
-                fitted = np.einsum("ij,ij->i", u[rows_of], vv[idx])
-                # one row per cell; the user's factors ride on its first cell
-                first = np.zeros(len(idx), dtype=bool)
-                first[ptr[:-1][counts > 0]] = True
-                facs = [u[rows_of[j]].tolist() if first[j] else None for j in range(len(idx))]
-                yield pa.RecordBatch.from_arrays([
-                    pa.array(users[rows_of].astype(np.int64)), pa.array(ids[idx].astype(np.int64)),
-                    pa.array(val), pa.array(fitted), pa.array(facs, type=pa.list_(pa.float64())),
-                ], schema=pa.schema([("user_id", pa.int64()), ("item_id", pa.int64()),
-                                     ("confidence", pa.float64()), ("fitted", pa.float64()),
-                                     ("factors", pa.list_(pa.float64()))]))
+                ends = pa.array(np.arange(len(u) + 1, dtype=np.int32) * u.shape[1], pa.int32())
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(users.astype(np.int64)), pa.ListArray.from_arrays(ends, pa.array(u.ravel()))], ["user_id", "factors"])
+
+    def fitted_cells(batches):
+        vv, ids = shared.value
+        for b in batches:
+            for users, ptr, idx, val in _blocks(b):
+                of = np.repeat(np.arange(len(users)), np.diff(ptr))
+                fitted = np.einsum("ij,ij->i", _rows_times(ptr, idx, val, vv)[of], vv[idx])
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(users[of].astype(np.int64)), pa.array(ids[idx].astype(np.int64)), pa.array(val), pa.array(fitted)],
+                    ["user_id", "item_id", "confidence", "fitted"])
 
     ship_library(spark)
-    out = rows.mapInArrow(part, schema)
-    users_f = out.where(F.col("factors").isNotNull()).select("user_id", "factors")
-    cells = out.select("user_id", "item_id", "confidence", "fitted")
-    return users_f, cells
+    return (rows.mapInArrow(factors_of, "user_id long, factors array<double>"),
+            rows.mapInArrow(fitted_cells, "user_id long, item_id long, confidence double, fitted double"))
 
 
 def explained_variance(users_f: DataFrame, confidence: DataFrame, k: int) -> DataFrame:
@@ -378,12 +368,12 @@ def explained_variance(users_f: DataFrame, confidence: DataFrame, k: int) -> Dat
                     F.when(F.col("den") > 0, F.col("num") / F.col("den")).otherwise(F.lit(0.0)).alias("explained"))
 
 
-def _best_items(uid, fac, seen_l, item_ids, vv, pos, n):
+def _best_items(uid, fac, seen_l, item_ids, vv, n):
     """Best ``n`` unseen items (plus near ties) for each user of one block.
 
     ``uid`` are user ids, ``fac`` their factor lists, ``seen_l`` their seen
-    item ids; ``item_ids``/``vv`` the items and their factors, ``pos`` maps an
-    item id to its row of ``vv``.  Yields ``(users, items, scores)`` arrays.
+    item ids; ``item_ids`` (ascending) and ``vv`` the items and their factors.
+    Yields ``(users, items, scores)`` arrays.
     """
     width = vv.shape[1]
     for s0 in range(0, len(uid), USER_BLOCK):
@@ -396,10 +386,9 @@ def _best_items(uid, fac, seen_l, item_ids, vv, pos, n):
             row = sc[r]
             sl = seen_l[s0 + r]
             mask = np.ones(len(row), dtype=bool)
-            if sl is not None and len(sl):
-                hit = [pos[x] for x in sl if x in pos]
-                if hit:
-                    mask[hit] = False
+            if sl is not None and len(sl) and len(item_ids):
+                at = np.minimum(np.searchsorted(item_ids, sl), len(item_ids) - 1)
+                mask[at[item_ids[at] == sl]] = False
             cand = np.flatnonzero(mask)
             if len(cand) == 0:
                 continue
@@ -453,12 +442,11 @@ def top_n_by_factors(users: DataFrame, item_factors: DataFrame, n: int,
 
     def part(batches):
         item_ids, vv = bv.value
-        pos = {int(x): j for j, x in enumerate(item_ids)}
         for b in batches:
             uid = b.column("user_id").to_numpy(zero_copy_only=False)
             fac = b.column("factors").to_pylist()
             seen_l = b.column("seen").to_pylist()
-            for cu, ci, cs in _best_items(uid, fac, seen_l, item_ids, vv, pos, n):
+            for cu, ci, cs in _best_items(uid, fac, seen_l, item_ids, vv, n):
                 yield pa.RecordBatch.from_arrays([pa.array(cu), pa.array(ci), pa.array(cs)],
                                                  schema=out_schema)
 
@@ -502,13 +490,13 @@ def _top_n_blocked(u: DataFrame, item_factors: DataFrame, n: int, n_items: int,
     def block(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
         cols = {"user_id": [], "item_id": [], "score": []}
         if len(left) and len(right):
+            right = right.sort_values("item_id")
             item_ids = right["item_id"].to_numpy(dtype=np.int64)
             vv = np.array([np.asarray(f, dtype=np.float64) for f in right["factors"]]).reshape(len(right), k)
-            pos = {int(x): j for j, x in enumerate(item_ids)}
             seen_l = [list(x) if x is not None else None for x in left["seen"]]
             fac = [list(f) if f is not None else None for f in left["factors"]]
             for cu, ci, cs in _best_items(left["user_id"].to_numpy(dtype=np.int64), fac, seen_l,
-                                          item_ids, vv, pos, n):
+                                          item_ids, vv, n):
                 cols["user_id"].append(cu)
                 cols["item_id"].append(ci)
                 cols["score"].append(cs)

@@ -83,18 +83,18 @@ def user_features(train: DataFrame, items: DataFrame, state: DataFrame,
                   params: Params = Params()) -> DataFrame:
     """Activity, taste and recency of each train user.
 
-    ``preferred_category`` is the category of most of the user's train rows,
-    ties to the smallest name: ``mode(..., deterministic=True)`` keeps one
-    counter per category, so it is combined map-side like any aggregate.
+    Train rows hold each program of a user once, so counts serve as distinct
+    counts.  ``preferred_category`` is the category of most of the user's
+    train rows, ties to the smallest name.
     """
     t = train.join(items.select("item_id", "category"), "item_id", "left")
-    agg = t.groupBy("user_id").agg(
-        F.count(F.lit(1)).alias("n_interactions"),
-        F.count_distinct("item_id").alias("n_unique_items"),
-        F.avg("rating").alias("avg_rating"),
-        F.max("timestamp").alias("last_ts"),
-        F.count_distinct("category").alias("category_breadth"),
-        F.mode("category", deterministic=True).alias("preferred_category"),
+    per_category = t.groupBy("user_id", "category").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("rating").alias("total"), F.max("timestamp").alias("last"))
+    agg = per_category.groupBy("user_id").agg(
+        F.sum("n").alias("n_interactions"), F.sum("n").alias("n_unique_items"),
+        (F.sum("total") / F.sum("n")).alias("avg_rating"), F.max("last").alias("last_ts"),
+        F.count("category").alias("category_breadth"),
+        F.min(F.when(F.col("category").isNotNull(), F.struct(-F.col("n"), "category")))["category"].alias("preferred_category"),
     )
     a = attach(agg, state.select("reference_ts"))
     days = (F.col("reference_ts") - F.col("last_ts")) / F.lit(86400.0)
@@ -110,7 +110,7 @@ def user_features(train: DataFrame, items: DataFrame, state: DataFrame,
 def item_features(train: DataFrame, items: DataFrame) -> DataFrame:
     """Reach, volume and mean score of every catalogue program; zeros if unseen."""
     per_item = train.groupBy("item_id").agg(
-        F.count_distinct("user_id").alias("popularity"),
+        F.count(F.lit(1)).alias("popularity"),  # a user has one row per program
         F.count(F.lit(1)).alias("n_interactions"),
         F.avg("rating").alias("avg_rating"),
     )

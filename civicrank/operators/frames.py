@@ -5,8 +5,6 @@
   whole table into one task: rows are range-partitioned and sorted, each
   partition counts its rows, and the tiny per-partition offsets are
   broadcast back.
-* ``position_in_group`` numbers rows within their group the same way, so a
-  group holding a large share of all rows is spread over many tasks.
 * ``bounded_broadcast`` broadcasts a side only after checking its row count,
   and otherwise leaves the join to Spark's shuffle strategies.
 * ``collect_bounded`` brings a small result to the driver, refusing if it is
@@ -97,38 +95,3 @@ def dense_index(df: DataFrame, order_cols: list, index_col: str = "idx",
     ).select("_part", F.coalesce("_off", F.lit(0)).cast("long").alias("_off"))
     out = tagged.join(F.broadcast(offsets), "_part")
     return out.withColumn(index_col, F.col("_off") + F.col("_local")).drop("_part", "_mono", "_local", "_off")
-
-
-def position_in_group(df: DataFrame, group_cols: list[str], order_cols: list[str],
-                      pos_col: str = "pos", size_col: str = "group_size",
-                      num_partitions: int | None = None) -> DataFrame:
-    """Add each row's 0-based position within its group and the group's size.
-
-    Equivalent to ``row_number() - 1`` and ``count(*)`` over a window
-    partitioned by ``group_cols`` and ordered by ``order_cols``, which must
-    order a group's rows totally; group keys must not be null.  A window
-    puts a whole group in one task; here rows are range-partitioned on
-    (group, order), so a hot group's rows spread over several partitions.
-    Each partition holds contiguous runs of its groups; the runs (one row
-    per partition and group, combined map-side) get their offset within the
-    group from a window over at most ``num_partitions`` runs per group, and
-    are joined back on (partition, group).  The tagged rows are checkpointed
-    once (see ``_pinned``).
-    """
-    spark = df.sparkSession
-    if num_partitions is None:
-        num_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    keys = [*group_cols, *order_cols]
-    tagged = _pinned(df.repartitionByRange(num_partitions, *keys).sortWithinPartitions(*keys).select(
-        "*", F.spark_partition_id().alias("_part"), F.monotonically_increasing_id().alias("_mono")))
-    runs = tagged.groupBy("_part", *group_cols).agg(
-        F.min("_mono").alias("_first"), F.count(F.lit(1)).alias("_cnt"))
-    before = Window.partitionBy(*group_cols).orderBy("_part") \
-        .rowsBetween(Window.unboundedPreceding, -1)
-    runs = runs.select(
-        "_part", *group_cols, "_first",
-        F.coalesce(F.sum("_cnt").over(before), F.lit(0)).alias("_off"),
-        F.sum("_cnt").over(Window.partitionBy(*group_cols)).alias(size_col))
-    out = tagged.join(runs, ["_part", *group_cols])
-    return out.withColumn(pos_col, (F.col("_off") + F.col("_mono") - F.col("_first")).cast("long")) \
-        .drop("_part", "_mono", "_first", "_off")

@@ -6,9 +6,9 @@ dot product of factor vectors.  Users are routed *before* scoring, so no
 work is spent on factor scores that would be discarded.
 
 Factor arithmetic stays relational: user factors ``A . V`` are folded from
-the confidence cells by exploding each item vector into (dimension, value)
-rows and summing per (user, dimension) -- combined map-side, so a heavy
-user never gathers its cells in one task -- and pair scores are
+the confidence cells with one sum per dimension in a single aggregation --
+combined map-side, so a heavy user never gathers its cells in one task --
+and pair scores are
 ``aggregate(zip_with(u, v, *), 0, +)`` over joined arrays.
 """
 
@@ -69,10 +69,8 @@ def user_factors(confidence: DataFrame, item_factors: DataFrame, k: int) -> Data
     ``item_factors`` has ``item_id, factors array<double>`` of length ``k``.
     """
     cells = confidence.join(item_factors.select("item_id", "factors"), "item_id", "inner")
-    parts = cells.select("user_id", F.posexplode("factors").alias("d", "v"), "confidence") \
-        .groupBy("user_id", "d").agg(F.sum(F.col("confidence") * F.col("v")).alias("s"))
-    folded = parts.groupBy("user_id").agg(F.sort_array(F.collect_list(F.struct("d", "s"))).alias("_ds"))
-    return folded.select("user_id", F.transform("_ds", lambda x: x["s"]).alias("factors"))
+    sums = [F.sum(F.col("confidence") * F.col("factors")[d]).alias(f"s{d}") for d in range(k)]
+    return cells.groupBy("user_id").agg(*sums).select("user_id", F.array(*[f"s{d}" for d in range(k)]).alias("factors"))
 
 
 def dot(a, b):

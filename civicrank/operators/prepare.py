@@ -1,19 +1,19 @@
 """Preparation: one row per resident and program, a temporal split, id maps.
 
-``standardize`` is a single map-side-combined aggregation.  The split ranks
-each resident's rows by time with ``position_in_group``: rows are range
-partitioned on (resident, time, program), so a shared account holding a
-large share of all rows is ranked by many tasks rather than one window task.
+``standardize`` is a single map-side-combined aggregation.  It leaves a
+resident at most one row per program, so the window that ranks a resident's
+rows by time never holds more rows than the catalogue has programs, however
+much of the raw log one shared account wrote.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from civicrank.config import Params
 from civicrank.functions.columns import epoch_to_ntz
-from civicrank.operators.frames import dense_index, position_in_group
+from civicrank.operators.frames import dense_index
 
 STANDARD_COLUMNS = ["user_id", "item_id", "rating", "timestamp", "event_date", "interaction_count"]
 
@@ -40,8 +40,9 @@ def temporal_split(standard: DataFrame, params: Params = Params()) -> DataFrame:
     (timestamp, item_id) order is test when p >= floor(n * (1 - fraction)),
     computed in double precision.  Residents below the minimum stay in train.
     """
-    ranked = position_in_group(standard.select(*STANDARD_COLUMNS), ["user_id"],
-                               ["timestamp", "item_id"], "_p", "_n")
+    resident = Window.partitionBy("user_id")
+    ranked = standard.select(*STANDARD_COLUMNS, F.count(F.lit(1)).over(resident).alias("_n"),
+                             (F.row_number().over(resident.orderBy("timestamp", "item_id")) - 1).alias("_p"))
     p, n = F.col("_p"), F.col("_n")
     cut = F.floor(n.cast("double") * F.lit(1.0 - params.test_fraction))
     is_test = (n >= params.min_interactions_for_split) & (p >= cut)

@@ -1,24 +1,18 @@
-"""Distributed numbering helpers against plain windows."""
+"""Distributed numbering and the temporal split on a hot resident."""
 
 from __future__ import annotations
 
-from pyspark.sql import Window
-from pyspark.sql import functions as F
+from civicrank.operators.frames import dense_index
+from civicrank.operators.prepare import temporal_split
 
-from civicrank.operators.frames import dense_index, position_in_group
 
-
-def test_position_in_group_splits_a_hot_group(spark):
-    # One group holds most rows; others have one or a few rows, with equal times.
-    rows = [(7, t // 3, t) for t in range(3000)]
-    rows += [(g, 5, g) for g in range(100, 140)] + [(1, 9, 2), (1, 9, 1), (1, 3, 4)]
-    df = spark.createDataFrame(rows, "g long, ts long, item long")
-    got = position_in_group(df, ["g"], ["ts", "item"], "pos", "size", num_partitions=8)
-    w = Window.partitionBy("g").orderBy("ts", "item")
-    want = df.select("g", "ts", "item", (F.row_number().over(w) - 1).alias("pos"),
-                     F.count(F.lit(1)).over(Window.partitionBy("g")).alias("size"))
-    cols = ["g", "ts", "item", "pos", "size"]
-    assert sorted(got.select(*cols).collect()) == sorted(want.select(*cols).collect())
+def test_split_of_a_hot_resident_and_of_equal_times(spark):
+    # One resident holds most rows; others have one or a few rows, with equal times.
+    rows = [(7, t, t // 3) for t in range(3000)] + [(g, g, 5) for g in range(100, 140)] + [(1, 2, 9), (1, 1, 9), (1, 4, 3)]
+    standard = spark.createDataFrame([(u, i, 3, t, None, 1) for u, i, t in rows],
+                                     "user_id long, item_id long, rating long, timestamp long, event_date timestamp_ntz, interaction_count long")
+    held_out = {(r.user_id, r.item_id) for r in temporal_split(standard).where("split = 'test'").collect()}
+    assert held_out == {(7, i) for i in range(2400, 3000)} | {(1, 2)}
 
 
 def test_dense_index_is_a_permutation(spark):
