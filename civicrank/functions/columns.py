@@ -105,7 +105,7 @@ def hex16_to_unsigned(hex_col) -> Column:
     return F.conv(F.substring(col(hex_col), 1, 16), 16, 10).cast("decimal(20,0)")
 
 
-def shortest_float_text(c, max_digits: int = 17) -> Column:
+def shortest_float_text(c, max_digits: int = 21) -> Column:
     """Shortest fixed-point text that reads back as the same double.
 
     Matches the usual ``repr`` of a float for magnitudes in [1e-4, 1e16),

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from civicrank.config import Params
 from civicrank.functions.columns import safe_ratio
+from civicrank.operators.features import attach
 from civicrank.operators.frames import collect_bounded
 
 MAX_BATCHES = 100_000
@@ -176,46 +177,52 @@ def diversity_of_all_slates(slates: DataFrame, content_items: DataFrame, k: int
         .select("batch_id", "user_id", F.coalesce("diversity", F.lit(0.0)).alias("diversity"))
 
 
-def cold_start_slice(per_user: DataFrame, history: DataFrame, truth: DataFrame, k: int = 10) -> DataFrame:
+def _slice_means(slates: DataFrame, truth: DataFrame, users: DataFrame, k: int, batches: list[str]) -> DataFrame:
+    """Mean metrics at k per (batch, slice) for ``users``, which names each user's ``slice``.
+
+    Users without hits score 0, so only hit rows are summed; the users of a
+    slice are counted once and added next to each batch.
+    """
+    names = ["precision", "recall", "ap", "ndcg"]
+    scores = hit_metrics(slates, truth, [k]).select(
+        "batch_id", "user_id", *_metrics(F.col("hits").cast("double"), F.col("ap_sum"), F.col("dcg")))
+    sums = scores.join(users, "user_id").select("batch_id", "slice", F.lit(0).cast("long").alias("n"), *names)
+    sizes = users.groupBy("slice").agg(F.count(F.lit(1)).alias("n")).select(
+        F.explode(F.lit(batches).cast("array<string>")).alias("batch_id"), "slice", "n", *[F.lit(0.0).alias(c) for c in names])
+    total = sizes.unionByName(sums).groupBy("batch_id", "slice").agg(
+        F.sum("n").alias("n_users"), *[F.sum(c).alias(c) for c in names])
+    return total.select("batch_id", "slice", "n_users", *[F.round(F.col(c) / F.col("n_users"), 6).alias(c) for c in names])
+
+
+def cold_start_slice(slates: DataFrame, history: DataFrame, truth: DataFrame, k: int = 10,
+                     batches: list[str] | None = None) -> DataFrame:
     """Quality at k for evaluable users with history <= their 25th percentile.
 
     The percentile is exact with linear interpolation; Spark's
     ``percentile`` keeps one counter per distinct history size.
     """
+    if batches is None:
+        batches = batch_ids(slates)
     ev = truth.select("user_id").distinct().join(history, "user_id", "left") \
         .select("user_id", F.coalesce("history", F.lit(0)).alias("history"))
     thr = ev.agg(F.percentile("history", 0.25).alias("threshold"))
-    cold = ev.withColumn("_one", F.lit(1)).join(F.broadcast(thr.withColumn("_one", F.lit(1))), "_one") \
-        .where(F.col("history") <= F.col("threshold")).select("user_id")
-    pu = per_user.where(F.col("k") == k)
-    batches = pu.select("batch_id").distinct()
-    sl = pu.join(cold, "user_id", "inner").groupBy("batch_id").agg(
-        F.count(F.lit(1)).alias("n_cold_users"),
-        F.round(F.avg("precision"), 6).alias("precision"),
-        F.round(F.avg("recall"), 6).alias("recall"),
-        F.round(F.avg("ndcg"), 6).alias("ndcg"),
-    )
-    out = batches.join(sl, "batch_id", "left")
-    out = out.withColumn("_one", F.lit(1)).join(F.broadcast(thr.withColumn("_one", F.lit(1))), "_one")
-    return out.select("batch_id", F.col("threshold").cast("double"),
-                      F.coalesce("n_cold_users", F.lit(0)).cast("long").alias("n_cold_users"),
-                      "precision", "recall", "ndcg")
+    cold = attach(ev, thr).where(F.col("history") <= F.col("threshold")).select("user_id", F.lit("cold").alias("slice"))
+    grid = thr.select("threshold", F.explode(F.lit(batches).cast("array<string>")).alias("batch_id"))
+    return grid.join(_slice_means(slates, truth, cold, k, batches), "batch_id", "left").select(
+        "batch_id", F.col("threshold").cast("double"),
+        F.coalesce("n_users", F.lit(0)).cast("long").alias("n_cold_users"), "precision", "recall", "ndcg")
 
 
 def evaluate_slates(slates: DataFrame, truth: DataFrame, train: DataFrame, content_items: DataFrame,
                     params: Params = Params(), batches: list[str] | None = None):
     """Headline metrics, coverage and diversity per batch at the main k.
 
-    Returns ``(summary, sweep, per_user)``.
+    Returns ``(summary, sweep)``, both from hit rows.
     """
     k = params.k
     if batches is None:
         batches = batch_ids(slates)
-    # Per-user metrics feed the sweep, the headline row and the cold slice.
-    # The per-user grid is returned lazily for callers that slice users
-    # (the cold-start slice); the headline and the sweep come from hit rows.
-    per_user = per_user_metrics(slates, truth, params.eval_ks, batches)
-    sweep = metrics_k_sweep(slates, truth, params.eval_ks, batches).persist()
+    sweep = metrics_k_sweep(slates, truth, params.eval_ks, batches)
     head = sweep.where(F.col("k") == k).select(
         "batch_id", "n_eval_users", F.col("precision").alias("precision_at_k"),
         F.col("recall").alias("recall_at_k"), F.col("map").alias("map_at_k"),
@@ -232,17 +239,38 @@ def evaluate_slates(slates: DataFrame, truth: DataFrame, train: DataFrame, conte
         F.coalesce("coverage", F.lit(0.0)).alias("coverage"),
         F.round(safe_ratio(F.coalesce("_div_sum", F.lit(0.0)), "_n_eval", None), 6).alias("diversity"),
     )
-    return summary, sweep, per_user
+    return summary, sweep
 
 
-def metrics_by_category(per_user: DataFrame, users: DataFrame, k: int = 10) -> DataFrame:
+def metrics_by_category(slates: DataFrame, truth: DataFrame, users: DataFrame, k: int = 10,
+                        batches: list[str] | None = None) -> DataFrame:
     """Mean NDCG and recall at k by the user's preferred category."""
-    pu = per_user.where(F.col("k") == k).join(users.select("user_id", "preferred_category"), "user_id", "left")
-    return pu.groupBy("batch_id", "preferred_category").agg(
-        F.count(F.lit(1)).alias("n_users"),
-        F.round(F.avg("ndcg"), 6).alias("ndcg"),
-        F.round(F.avg("recall"), 6).alias("recall"),
-    ).select("batch_id", "preferred_category", F.col("n_users").cast("long"), "ndcg", "recall")
+    if batches is None:
+        batches = batch_ids(slates)
+    ev = truth.select("user_id").distinct().join(
+        users.select("user_id", F.col("preferred_category").alias("slice")), "user_id", "left")
+    return _slice_means(slates, truth, ev, k, batches).select(
+        "batch_id", F.col("slice").alias("preferred_category"), "n_users", "ndcg", "recall")
+
+
+def evaluation_report(slates: DataFrame, truth: DataFrame, train: DataFrame, content_items: DataFrame,
+                      history: DataFrame, batch: str, params: Params = Params()) -> DataFrame:
+    """The measures of one batch as one table: all evaluable users at each cut-off, and the cold ones at the main k.
+
+    Coverage and diversity are given for all users at the main k.  Without
+    evaluable users there is nothing to measure, which is an error.
+    """
+    if truth.isEmpty():
+        raise ValueError("no evaluable users: no held-out program and resident are both known from training")
+    summary, sweep = evaluate_slates(slates, truth, train, content_items, params, [batch])
+    wide = summary.select(F.lit(params.k).alias("k"), "coverage", "diversity")
+    everyone = sweep.join(wide, "k", "left").select(
+        F.lit("all").alias("slice"), "k", F.col("n_eval_users").alias("n_users"), "precision", "recall", "map", "ndcg",
+        "coverage", "diversity")
+    cold = cold_start_slice(slates, history, truth, params.k, [batch]).select(
+        F.lit("cold").alias("slice"), F.lit(params.k).alias("k"), F.col("n_cold_users").alias("n_users"), "precision",
+        "recall", "ndcg")
+    return everyone.unionByName(cold, allowMissingColumns=True)
 
 
 def seen_items_in_slates(slates: DataFrame, train: DataFrame) -> DataFrame:

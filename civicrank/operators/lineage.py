@@ -240,6 +240,13 @@ def load_model_items(spark: SparkSession, store: str, version: str | None = None
     return df.where(F.col("version") == v).drop("version")
 
 
+def load_model_scale(spark: SparkSession, store: str, version: str | None = None) -> DataFrame:
+    """One row ``(reference_ts, max_rating)``: the time and rating scale that the model's confidence values used."""
+    v = resolve_version(spark, store, version)
+    last = last_registration(model_versions(spark, store).where(F.col("version") == v))
+    return last.select(F.from_json("metadata", "reference_ts double, max_rating double").alias("m")).select("m.*")
+
+
 def load_model_users(spark: SparkSession, store: str, version: str | None = None) -> DataFrame:
     v = resolve_version(spark, store, version)
     df = spark.read.parquet(os.path.join(store, "model_users"))

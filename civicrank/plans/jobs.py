@@ -215,18 +215,17 @@ def intra_list_diversity(spark: SparkSession, root: str) -> DataFrame:
 
 def cold_start_slice(spark: SparkSession, root: str) -> DataFrame:
     x, b = _evaluable(spark, root)
-    pu = evaluation.per_user_metrics(x.slates, x.truth, [P.k], b)
-    return evaluation.cold_start_slice(pu, x.history, x.truth, P.k)
+    return evaluation.cold_start_slice(x.slates, x.history, x.truth, P.k, b)
 
 
 def evaluate_slates(spark: SparkSession, root: str) -> DataFrame:
     """Headline metrics per batch; writes the report with the sweep and cold slice."""
     x, b = _evaluable(spark, root)
-    summary, sweep, per_user = evaluation.evaluate_slates(x.slates, x.truth, x.train, x.content, P, b)
+    summary, sweep = evaluation.evaluate_slates(x.slates, x.truth, x.train, x.content, P, b)
     out = new_run_folder(spark, "evaluation")
     summary.write.mode("overwrite").parquet(os.path.join(out, "summary"))
     sweep.write.mode("overwrite").json(os.path.join(out, "k_sweep"))
-    evaluation.cold_start_slice(per_user, x.history, x.truth, P.k) \
+    evaluation.cold_start_slice(x.slates, x.history, x.truth, P.k, b) \
         .write.mode("overwrite").json(os.path.join(out, "cold_start"))
     spark.read.parquet(os.path.join(out, "summary")).write.mode("overwrite").json(os.path.join(out, "report"))
     return spark.read.parquet(os.path.join(out, "summary"))
@@ -234,8 +233,7 @@ def evaluate_slates(spark: SparkSession, root: str) -> DataFrame:
 
 def metrics_by_category(spark: SparkSession, root: str) -> DataFrame:
     x, b = _evaluable(spark, root)
-    pu = evaluation.per_user_metrics(x.slates, x.truth, [P.k], b)
-    return evaluation.metrics_by_category(pu, x.users, P.k)
+    return evaluation.metrics_by_category(x.slates, x.truth, x.users, P.k, b)
 
 
 def seen_items_in_slates(spark: SparkSession, root: str) -> DataFrame:
@@ -432,7 +430,7 @@ def batch_recommendations(spark: SparkSession, root: str) -> DataFrame:
     folder = new_run_folder(spark, "batch")
     store = os.path.join(folder, "models")
     model = pipeline.store_model(x, store, _batch_id(), P)
-    recs = pipeline.batch_recommendations(x, model, _batch_id(), store, P)
+    recs = pipeline.batch_recommendations(x, model, _batch_id(), store, P).drop("route")
     recs.write.mode("overwrite").parquet(os.path.join(folder, "slates"))
     return spark.read.parquet(os.path.join(folder, "slates"))
 

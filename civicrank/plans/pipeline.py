@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import os
 import time
+from collections.abc import Callable
 from dataclasses import dataclass, field
 from datetime import datetime, timezone
 
@@ -34,6 +35,7 @@ from civicrank.operators import (
     slates,
 )
 from civicrank.plans.context import Inputs
+from civicrank.sources.sinks import path_exists, read_json_report, read_stage, write_json_report, write_table
 
 STAGES = ["validate", "prepare", "features", "fit", "score", "evaluate", "check", "publish"]
 
@@ -71,23 +73,30 @@ def register_model(x: Inputs, model: Model, store: str, metrics: dict, params: P
     model.metadata = {
         "revision": revision, "n_users": int(state.n_users), "n_items": int(state.n_items), "n_factors": model.k,
         "data_fingerprint": model.fingerprint, "metrics": metrics,
+        "reference_ts": state.reference_ts, "max_rating": state.max_rating,
         "params": {"alpha": params.alpha, "half_life_days": params.half_life_days,
                    "cold_start_min": params.cold_start_min, "seed": params.seed},
     }
     lineage.register_model(x.spark, store, model.version, model.metadata, created_at)
 
 
-def store_model(x: Inputs, store: str, version: str, params: Params = Params()) -> Model:
+def store_model(x: Inputs, store: str, version: str, params: Params = Params(),
+                fit: Callable[[Inputs, Params], Model] = fit_model) -> Model:
     """Fit the model and store its tables under ``version``; the result reads the stored tables."""
-    model = fit_model(x, params)
+    model = fit(x, params)
     lineage.save_model_tables(store, version, model.items, model.users)
     return stored_model(x.spark, store, version, model.k)
 
 
 def stored_model(spark: SparkSession, store: str, version: str, k: int) -> Model:
-    users, items = (spark.read.parquet(os.path.join(store, name)).where(F.col("version") == version).drop("version")
-                    for name in ("model_users", "model_items"))
-    return Model(version, k, users, items)
+    """The stored tables of ``version``; an error if one of them was never written."""
+    tables = []
+    for name in ("model_users", "model_items"):
+        path = os.path.join(store, name)
+        if not path_exists(spark, os.path.join(path, f"version={version}")):
+            raise FileNotFoundError(f"no {name} of version {version} in {store}")
+        tables.append(spark.read.parquet(path).where(F.col("version") == version).drop("version"))
+    return Model(version, k, *tables)
 
 
 def train_hybrid_model(x: Inputs, store: str, version: str, params: Params = Params(),
@@ -103,13 +112,13 @@ def recommend(x: Inputs, model: Model, n: int, users: DataFrame | None = None,
               params: Params = Params()) -> DataFrame:
     """Top-``n`` unseen programs for every train user (or the given users).
 
-    Returns ``user_id, item_id, rank, score`` (score rounded to 6 decimals).
+    Returns ``user_id, item_id, rank, score, route`` (score rounded to 6 decimals).
     """
     state = model.users
     if users is not None:
         state = state.join(users.select("user_id"), "user_id", "left_semi")
     top = hybrid_slates.unseen_by_route(x.train, state, model.items, x.cold_scores, n, params)
-    return top.select("user_id", "item_id", "rank", F.round("score", 6).alias("score"))
+    return top.select("user_id", "item_id", "rank", F.round("score", 6).alias("score"), "route")
 
 
 def batch_recommendations(x: Inputs, model: Model, batch_id: str, model_path: str,
@@ -120,7 +129,7 @@ def batch_recommendations(x: Inputs, model: Model, batch_id: str, model_path: st
     generated_at = generated_at or datetime.now(timezone.utc).strftime("%Y-%m-%dT%H:%M:%S")
     return out.select("user_id", "item_id", "rank", "score", "category",
                       F.lit(model_path).alias("model_path"), F.lit(batch_id).alias("batch_id"),
-                      F.lit(generated_at).alias("generated_at"))
+                      F.lit(generated_at).alias("generated_at"), "route")
 
 
 def evaluate_model(x: Inputs, model: Model, params: Params = Params()):
@@ -135,8 +144,42 @@ def evaluate_model(x: Inputs, model: Model, params: Params = Params()):
 def evaluate_ranked(x: Inputs, ranked: DataFrame, version: str, params: Params = Params()):
     """The same measures for slates that are ranked already."""
     slates_df = ranked.select("user_id", "item_id", "rank", F.lit(version).alias("batch_id"))
-    summary, sweep, per_user = evaluation.evaluate_slates(slates_df, x.truth, x.train, x.content, params, [version])
-    return summary, sweep, evaluation.cold_start_slice(per_user, x.history, x.truth, params.k)
+    summary, sweep = evaluation.evaluate_slates(slates_df, x.truth, x.train, x.content, params, [version])
+    return summary, sweep, evaluation.cold_start_slice(slates_df, x.history, x.truth, params.k, [version])
+
+
+def report_model(x: Inputs, model: Model, folder: str, params: Params = Params()) -> DataFrame:
+    """Evaluation report of a model: all evaluable users at every cut-off, and the cold ones; stored below ``folder``."""
+    ranked = recommend(x, model, max(params.eval_ks), users=x.truth.select("user_id").distinct(), params=params)
+    write_table(ranked.withColumn("batch_id", F.lit("model")), os.path.join(folder, "ranked"))
+    report = evaluation.evaluation_report(x.spark.read.parquet(os.path.join(folder, "ranked")), x.truth, x.train, x.content,
+                                          x.history, "model", params)
+    return x.spark.read.parquet(write_table(report, os.path.join(folder, "report")))
+
+
+def rescore(x: Inputs, store: str, folder: str, version: str | None = None, params: Params = Params()) -> DataFrame:
+    """Slates for every resident with history in ``x``, from the stored model as it is; nothing is trained.
+
+    Histories, preferred categories and user factors come from the rows of
+    ``x``; programs, popularity, reference time and rating scale from the
+    model.  Programs that the model doesn't know are left out.
+    """
+    spark = x.spark
+
+    def stored(df: DataFrame, name: str) -> DataFrame:
+        return spark.read.parquet(write_table(df, os.path.join(folder, name)))
+
+    programs = lineage.load_model_items(spark, store, version)
+    scale = lineage.load_model_scale(spark, store, version)
+    first = programs.select(F.size("factors").alias("k")).first()
+    histories = stored(x.standard.join(programs, "item_id", "left_semi"), "histories")
+    confidence = stored(features.confidence_matrix(histories, scale, params), "confidence")
+    state = hybrid.hybrid_user_state(confidence, features.user_features(histories, x.items, scale, params), params)
+    users = stored(hybrid.user_factors(confidence, programs, first.k if first else 0).join(
+        state.drop("cold"), "user_id"), "users")
+    cold = stored(hybrid.cold_start_scores(hybrid.content_affinity(programs, users), programs), "cold_scores")
+    top = hybrid_slates.unseen_by_route(histories, users, programs, cold, params.top_n, params)
+    return hybrid_slates.finished(top, x.items)
 
 
 # ------------------------------------------------------------------- run
@@ -153,14 +196,19 @@ def _stage_dir(run_dir: str, name: str) -> str:
 
 def run(spark: SparkSession, root: str, run_dir: str, batch_id: str, params: Params = Params(),
         start_stage: str = "validate", revision: str = "unknown", raise_on_block: bool = True,
-        generated_at: str | None = None) -> RunResult:
-    """Run the whole batch, or resume it from ``start_stage``.
+        generated_at: str | None = None, stop_before: str | None = None, version: str | None = None,
+        created_at=None, fit: Callable[[Inputs, Params], Model] = fit_model) -> RunResult:
+    """Run the whole batch, or resume it from ``start_stage``; ``stop_before`` names a stage to stop at.
 
     Each stage writes its tables below ``run_dir``; a resumed run reads the
-    earlier stages' tables instead of recomputing them.  The input gate and
-    the post-scoring gate write their reports before refusing; a batch
-    refused by either is not published.
+    earlier stages' tables instead of recomputing them, needs no raw tables
+    after ``features``, and fails if one of them is missing or incomplete.
+    The input gate and the post-scoring gate write their reports before
+    refusing; a batch refused by either is not published.  The model is
+    registered as ``version`` (default: the batch id) at ``created_at``
+    (default: now); ``fit`` makes it.
     """
+    version = version or batch_id
     t0 = time.time()
     laps: dict[str, float] = {}
     last = {"name": None, "t": t0}
@@ -174,10 +222,11 @@ def run(spark: SparkSession, root: str, run_dir: str, batch_id: str, params: Par
     if start_stage not in STAGES:
         raise ValueError(f"unknown stage {start_stage!r}; stages are {STAGES}")
     first = STAGES.index(start_stage)
+    end = len(STAGES) if stop_before is None else STAGES.index(stop_before)
     feat_dir = _stage_dir(run_dir, "features")
     # Stages kept by the inputs (items, features, popularity, truth) are written
     # once, into this run's features folder, where a resumed run finds them.
-    x = Inputs(spark, root, params, stage_dir=feat_dir)
+    x = Inputs(spark, root, params, stage_dir=feat_dir, resume=first > STAGES.index("features"))
     reports = _stage_dir(run_dir, "reports")
     summary: dict = {"batch_id": batch_id}
 
@@ -191,31 +240,36 @@ def run(spark: SparkSession, root: str, run_dir: str, batch_id: str, params: Par
         summary["input_quality"] = {k: gate.summary[k] for k in ("rows_in", "rows_out", "passed")}
         gate.clean.write.mode("overwrite").parquet(_stage_dir(run_dir, "clean"))
     lap("prepare")
+    if end <= STAGES.index("prepare"):
+        return RunResult(batch_id, summary)
     if first <= STAGES.index("prepare"):
-        clean = spark.read.parquet(_stage_dir(run_dir, "clean"))
+        clean = read_stage(spark, _stage_dir(run_dir, "clean"))
         prepare.standardize(clean).write.mode("overwrite").parquet(standard_path)
         prepare.temporal_split(spark.read.parquet(standard_path), params) \
             .write.mode("overwrite").partitionBy("split").parquet(split_path)
+    if end <= STAGES.index("features"):
+        return RunResult(batch_id, summary)
     # Later stages read the stored split: lineage starts from the written table.
-    x.__dict__["split"] = spark.read.parquet(split_path).select(
+    x.__dict__["split"] = read_stage(spark, split_path).select(
         "user_id", "item_id", "rating", "timestamp", "event_date", "interaction_count", "split")
     lap("features")
     if first <= STAGES.index("features"):
-        x.keep_features()
+        x.keep_all()
         for name, df in {"item_features": features.item_features(x.train, x.items),
                          "id_maps": prepare.id_maps(x.train)}.items():
             df.write.mode("overwrite").parquet(os.path.join(feat_dir, name))
-    else:
-        for attr in ("state", "confidence", "content", "users"):
-            x.__dict__[attr] = spark.read.parquet(os.path.join(feat_dir, attr))
+    if end <= STAGES.index("fit"):
+        return RunResult(batch_id, summary)
 
     store = _stage_dir(run_dir, "models")
     lap("fit")
     if first <= STAGES.index("fit"):
-        model = store_model(x, store, batch_id, params)
+        model = store_model(x, store, version, params, fit)
     else:
-        model = stored_model(spark, store, batch_id, params.n_factors)
+        model = stored_model(spark, store, version, params.n_factors)
     summary["model_version"] = model.version
+    if end <= STAGES.index("score"):
+        return RunResult(batch_id, summary)
 
     # Lists are scored once, long enough for every cut-off of the evaluation.
     scored_path = _stage_dir(run_dir, "slates_pending")
@@ -223,7 +277,9 @@ def run(spark: SparkSession, root: str, run_dir: str, batch_id: str, params: Par
     if first <= STAGES.index("score"):
         longest = params.with_(top_n=max(params.top_n, *params.eval_ks))
         batch_recommendations(x, model, batch_id, store, longest, generated_at).write.mode("overwrite").parquet(scored_path)
-    scored = spark.read.parquet(scored_path)
+    if end <= STAGES.index("evaluate"):
+        return RunResult(batch_id, summary)
+    scored = read_stage(spark, scored_path)
     recs = scored.where(F.col("rank") <= params.top_n)
 
     lap("evaluate")
@@ -233,19 +289,20 @@ def run(spark: SparkSession, root: str, run_dir: str, batch_id: str, params: Par
         sweep.write.mode("overwrite").json(os.path.join(reports, "evaluation_k_sweep"))
         cold.write.mode("overwrite").json(os.path.join(reports, "evaluation_cold_start"))
         measured = spark.read.parquet(os.path.join(reports, "evaluation")).first()
-        register_model(x, model, store, measured.asDict() if measured else {}, params, revision)
-    ev_row = spark.read.parquet(os.path.join(reports, "evaluation")).first()
+        register_model(x, model, store, measured.asDict() if measured else {}, params, revision, created_at)
+    ev_row = read_stage(spark, os.path.join(reports, "evaluation")).first()
     summary["metrics"] = ev_row.asDict() if ev_row else {}
-    registered = lineage.last_registration(lineage.registered_runs(spark, store).where(F.col("version") == batch_id))
+    registered = lineage.last_registration(lineage.registered_runs(spark, store).where(F.col("version") == version))
     decision = lineage.promotion_gate(registered, params).select("version", "promote")
     summary["promote"] = decision.first().promote
+    if end <= STAGES.index("check"):
+        return RunResult(batch_id, summary)
 
     lap("check")
     check = slates.post_scoring_gate(
-        recs.select("batch_id", "user_id", "item_id", "rank"), x.catalogue,
+        recs.select("batch_id", "user_id", "item_id", "rank"), x.items,
         x.train.agg(F.lit(batch_id).alias("batch_id"), F.count_distinct("user_id").alias("eligible")), params)
     checks = [r.asDict() for r in check.collect()]
-    from civicrank.sources.sinks import read_json_report, write_json_report
     write_json_report(spark, reports, "data_quality_post_scoring.json", {"checks": checks})
     failed = [c["name"] for c in checks if c["severity"] == "BLOCK" and not c["passed"]]
     summary["post_scoring_failed"] = failed
@@ -253,12 +310,14 @@ def run(spark: SparkSession, root: str, run_dir: str, batch_id: str, params: Par
         raise slates.PostScoringError("failed blocking checks: " + ", ".join(failed))
 
     lap("publish")
+    if end <= STAGES.index("publish"):
+        return RunResult(batch_id, summary)
     published = False
     input_report = read_json_report(spark, os.path.join(reports, "data_quality_input.json"))
     if not failed and input_report["passed"]:
         pub = recs.select("batch_id", "user_id", "item_id", "rank", "score", "category",
                           F.lit(model.version).alias("model_version"),
-                          F.col("generated_at").cast("timestamp").alias("generated_at"))
+                          F.col("generated_at").cast("timestamp").alias("generated_at"), "route")
         lineage.publish_slates(pub, _stage_dir(run_dir, "publish/slates"),
                                _stage_dir(run_dir, "publish/slates_csv"))
         sizes = pub.groupBy("batch_id", F.col("model_version").alias("version")).agg(

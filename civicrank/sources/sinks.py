@@ -44,6 +44,13 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
 
+def read_stage(spark: SparkSession, path: str) -> DataFrame:
+    """A stored stage; an error if its table is missing or was not written to the end."""
+    if not path_exists(spark, os.path.join(path, "_SUCCESS")):
+        raise FileNotFoundError(f"no complete stage output at {path}")
+    return spark.read.parquet(path)
+
+
 def scratch_root(spark: SparkSession) -> str:
     """Shared folder for a job's intermediate and output tables.
 

@@ -7,6 +7,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from civicrank.functions.columns import shortest_float_text
 from civicrank.operators import lineage, prepare
 from civicrank.operators.frames import dense_index
 from civicrank.plans import jobs
@@ -99,3 +100,11 @@ def test_batch_run_restarts_from_a_stage(spark, sf_tiny, tmp_path):
         assert spark.read.parquet(store).count() == spark.read.parquet(
             os.path.join(run_dir, "slates_pending")).count()
     assert prepare.STANDARD_COLUMNS[0] == "user_id"
+    with pytest.raises(FileNotFoundError):
+        pipeline.run(spark, sf_tiny, str(tmp_path / "other"), "b1", start_stage="fit")
+
+
+def test_metric_text_reads_back_as_the_value(spark):
+    values = [0.012345678901234567, 0.00012345678901234567, 0.1, 0.25, 1.0, 0.0]
+    texts = spark.createDataFrame([(v,) for v in values], "v double").select("v", shortest_float_text("v").alias("t")).collect()
+    assert all(float(r.t) == r.v and len(r.t) <= len(repr(r.v)) for r in texts)
