@@ -1,8 +1,9 @@
 """Search of training texts for passages of a benchmark, edited copies included.
 
-Rare word n-grams of the benchmark items are seeds.  Where a text contains a
-seed, the words around it are aligned with the item by Smith-Waterman, which
-tolerates changed, added and missing words.
+All word n-grams of the benchmark items are seeds, as any of them may be the
+one that an edited copy has kept.  Where a text contains a seed and enough of
+the item's words around it, these are aligned with the item by Smith-Waterman,
+which tolerates changed, added and missing words.
 
 The benchmark is the query set: it is taken in blocks of bounded size, each
 sent to all tasks and held against every text.
@@ -31,18 +32,19 @@ SLICE_BYTES = 8 << 20
 class MatchRule:
     """How passages are found.
 
-    Seeds are n-grams of ``seed`` words that make up at most ``rare`` of all
-    n-grams in the corpus, and always the rarer half of each item's.  An
-    alignment earns 1 for an equal word and loses ``penalty`` for a changed,
-    added or missing one; it is a match from ``similarity`` of the item's
-    words onwards.
+    Seeds are n-grams of ``seed`` words.  An alignment earns 1 for an equal
+    word and loses ``penalty`` for a changed, added or missing one; it is a
+    match from ``similarity`` of the item's words onwards.
     """
 
     seed: int = 3
-    rare: float = 1e-6
     penalty: float = 0.5
     similarity: float = 0.6
 
+    def most_added(self, size: int, limit: int) -> int:
+        """How many words a match of an item of ``size`` words can have besides the item's, at most ``limit``."""
+        return min(limit, int((1 - self.similarity) * size / self.penalty) + 1) if self.penalty else limit
+
 
 class Items:
     """A block of benchmark items, with word numbers and seeds."""
@@ -62,18 +64,6 @@ class Items:
                 self.places[gram].append((item, at))
         self.seeds = np.array(sorted(self.places), np.int64)
 
-    def keep_rare(self, counts: dict[int, int], total: int, rule: MatchRule) -> None:
-        """Leave out frequent seeds, but none of the rarer half of any item."""
-        own = defaultdict(set)
-        for gram, places in self.places.items():
-            for item, _ in places:
-                own[item].add(gram)
-        rare = {gram for gram in self.places if counts.get(gram, 0) <= rule.rare * total}
-        for grams in own.values():
-            rare.update(sorted(grams, key=lambda g: (counts.get(g, 0), g))[:(len(grams) + 1) // 2])
-        self.places = {gram: places for gram, places in self.places.items() if gram in rare}
-        self.seeds = np.array(sorted(self.places), np.int64)
-
 
 def ngrams(numbers: np.ndarray, base: int, size: int) -> np.ndarray:
     """One number for each run of ``size`` words; -1 where a word is unknown (-1)."""
@@ -86,8 +76,8 @@ def ngrams(numbers: np.ndarray, base: int, size: int) -> np.ndarray:
     return np.where((parts < 0).any(axis=1), -1, value)
 
 
-def _seeded(texts: pa.Array, items: Items, rule: MatchRule) -> tuple[np.ndarray, np.ndarray, np.ndarray, int]:
-    """Word numbers of all texts, the first word of each text, the word positions of seeds, and the n-grams seen."""
+def _seeded(texts: pa.Array, items: Items, rule: MatchRule) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Word numbers of all texts, the first word of each text, and the word positions of seeds."""
     words, counts = split_words(texts)
     numbers = pc.fill_null(pc.index_in(pc.utf8_lower(words), value_set=items.words), -1)
     numbers = numbers.to_numpy(zero_copy_only=False).astype(np.int64)
@@ -100,7 +90,7 @@ def _seeded(texts: pa.Array, items: Items, rule: MatchRule) -> tuple[np.ndarray,
         text = np.searchsorted(starts, at, "right") - 1
         inside = at + size <= starts[text + 1]
         hits.append(np.stack([at[inside], grams[at[inside]]]))
-    return numbers, starts, np.concatenate(hits, axis=1), int(np.maximum(counts - rule.seed + 1, 0).sum())
+    return numbers, starts, np.concatenate(hits, axis=1)
 
 
 def align(item: np.ndarray, words: np.ndarray, penalty: float) -> tuple[float, int, int]:
@@ -133,14 +123,17 @@ def align(item: np.ndarray, words: np.ndarray, penalty: float) -> tuple[float, i
 
 def find_passages(texts: pa.Array, items: Items, rule: MatchRule) -> list[tuple[int, int, float, int, int]]:
     """``(text, item, similarity, first word, last word)`` for every passage found."""
-    numbers, starts, hits, _ = _seeded(texts, items, rule)
+    numbers, starts, hits = _seeded(texts, items, rule)
     stretches: dict[tuple[int, int], list[list[int]]] = defaultdict(list)
     owner = np.searchsorted(starts, hits[0], "right") - 1
     for at, gram, text in sorted(zip(hits[0].tolist(), hits[1].tolist(), owner.tolist())):
         for item, offset in items.places[gram]:
-            size = len(items.texts[item])
-            low = max(int(starts[text]), at - offset - size // 2)
-            high = min(int(starts[text + 1]), at - offset + size + size // 2)
+            wanted = items.texts[item]
+            added = rule.most_added(len(wanted), len(numbers))
+            low = max(int(starts[text]), at - offset - added)
+            high = min(int(starts[text + 1]), at - offset + len(wanted) + added)
+            if not _holds_enough(numbers[low:high], wanted, rule):
+                continue
             known = stretches[text, item]
             if known and low <= known[-1][1]:
                 known[-1][1] = max(known[-1][1], high)
@@ -149,17 +142,23 @@ def find_passages(texts: pa.Array, items: Items, rule: MatchRule) -> list[tuple[
     found = []
     for (text, item), parts in stretches.items():
         wanted = items.texts[item]
-        for low, high in parts:
-            part = numbers[low:high]
-            if np.isin(wanted, part).sum() < rule.similarity * len(wanted):
+        while parts:
+            low, high = parts.pop()
+            if not _holds_enough(numbers[low:high], wanted, rule):
                 continue
-            score, first, last = align(wanted, part, rule.penalty)
+            score, first, last = align(wanted, numbers[low:high], rule.penalty)
             if score >= rule.similarity * len(wanted):
                 at = low - int(starts[text])
                 found.append((text, item, score / len(wanted), at + first, at + last))
+                parts += [[low, low + first], [low + last + 1, high]]
     return found
 
 
+def _holds_enough(words: np.ndarray, item: np.ndarray, rule: MatchRule) -> bool:
+    """Whether so many of the item's words are among ``words`` that these can hold a match."""
+    return np.isin(item, words).sum() >= rule.similarity * len(item)
+
+
 def _blocks(benchmark: DataFrame, item_key: str, item_text: str, rule: MatchRule) -> Iterator[Items]:
     """The benchmark in blocks of at most about ``BLOCK_WORDS`` words, or one longer item."""
     ids, texts, size = [], [], 0
@@ -176,23 +175,6 @@ def _blocks(benchmark: DataFrame, item_key: str, item_text: str, rule: MatchRule
         yield Items(ids, texts, rule)
 
 
-def _with_rare_seeds(docs: DataFrame, items: Items, rule: MatchRule) -> Items:
-    """Count the block's n-grams in all texts and keep the rare ones as seeds."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in slices_by_bytes(batch, "_text", SLICE_BYTES):
-                *_, hits, total = _seeded(part.column(0), items, rule)
-                grams, times = np.unique(hits[1], return_counts=True)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.append(grams, -1)), pa.array(np.append(times, total))], ["gram", "times"])
-
-    counts = dict(docs.select("_text").mapInArrow(count, "gram long, times long").groupBy("gram").agg(
-        F.sum("times")).collect())  # at most one row for each n-gram of the block
-    items.keep_rare(counts, counts.pop(-1, 0), rule)
-    return items
-
-
 def contaminated_passages(docs: DataFrame, benchmark: DataFrame, rule: MatchRule = MatchRule(), text: str = "text",
                           key: str = "doc_id", item_text: str = "text", item_key: str = "item_id") -> DataFrame:
     """One row for each passage of ``docs`` that copies a benchmark item.
@@ -211,7 +193,7 @@ def contaminated_passages(docs: DataFrame, benchmark: DataFrame, rule: MatchRule
               "similarity double, first_word long, last_word long")
     out = spark.createDataFrame([], schema)
     for block in _blocks(benchmark, item_key, item_text, rule):
-        shared = spark.sparkContext.broadcast(_with_rare_seeds(rows, block, rule))
+        shared = spark.sparkContext.broadcast(block)
 
         def search(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
             items = shared.value

@@ -109,6 +109,23 @@ def test_edited_benchmark_passages_are_found(spark):
     assert decontaminate.contaminated_passages(docs, items.limit(0)).count() == 0
 
 
+def test_heavily_edited_passages_are_found_in_small_corpora_and_among_many_copies(spark):
+    item = prose(7, 38).split()
+    edited = " ".join("changed" if i % 5 == 4 else word for i, word in enumerate(item))
+    items = spark.createDataFrame([(3, " ".join(item))], "item_id long, text string")
+    for copies in (1, 30):
+        docs = table(spark, [f"{prose(100 + i, 50)} {edited} {prose(99, 50)}" for i in range(copies)] + [" ".join(item)] * 2)
+        found = decontaminate.contaminated_passages(docs, items).collect()
+        assert sorted(r.doc_id for r in found) == list(range(copies + 2))
+
+
+def test_each_of_several_passages_in_a_text_is_found(spark):
+    item = prose(7, 40)
+    items = spark.createDataFrame([(3, item)], "item_id long, text string")
+    found = decontaminate.contaminated_passages(table(spark, [f"{item} {item} {prose(8, 20)} {item}"]), items).collect()
+    assert sorted((r.first_word, r.last_word) for r in found) == [(0, 39), (40, 79), (100, 139)]
+
+
 def test_mix_meets_targets_within_two_copies(spark):
     draw = random.Random(12)
     rows = [(i, prose(i, int(draw.lognormvariate(3, 1))), source, "x", 1) for i, source in enumerate(["b", "a", None, "c"] * 100)]
