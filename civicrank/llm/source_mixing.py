@@ -22,7 +22,7 @@ from civicrank.operators.frames import dense_index
 WORD = r"[^\x20\x09-\x0D]+"
 TOLERANCE = 1e-7
 MAX_STEPS = 100
-FILLING_ROUNDS = 4
+LONG_SHARE = 1e-3
 
 
 def source_targets(sizes: DataFrame, weights: tuple[float, ...], share: float, most: float) -> DataFrame:
@@ -105,32 +105,56 @@ def _running_total(rows: DataFrame, order: str, value: str) -> DataFrame:
         "total", F.col("_before") + F.sum(value).over(within)).drop("_before", "_range")
 
 
+def _long_copies(rated: DataFrame, targets: DataFrame, most: int) -> DataFrame:
+    """``(row, due)``: copies of the documents that hold at least ``LONG_SHARE`` of their source's words.
+
+    From the longest down, each is rounded with what the longer ones left
+    over or took too much, so that shorter ones can still make up the rest.
+    A source has at most ``1 / LONG_SHARE`` such documents.
+    """
+    long = rated.join(targets, "source").where(F.col("size") >= LONG_SHARE * F.col("source_size"))
+    long = long.repartition("source", "target")  # a large source's other rows stay spread over tasks
+    lists = long.groupBy("source", "target").agg(
+        F.sort_array(F.collect_list(F.struct("size", "row", "rate")), asc=False).alias("documents"))
+    start = F.struct(F.lit(0.0).alias("owed"), F.col("target").cast("double").alias("room"),
+                     F.array().cast("array<struct<row:bigint,due:bigint>>").alias("picks"))
+
+    def step(state: F.Column, document: F.Column) -> F.Column:
+        size = document["size"]
+        wanted = F.floor(document["rate"] + state["owed"] / size + 0.5)
+        due = F.greatest(F.lit(0).cast("long"), F.least(F.lit(most).cast("long"), wanted, F.floor(state["room"] / size)))
+        return F.struct((state["owed"] + (document["rate"] - due) * size).alias("owed"),
+                        (state["room"] - due * size).alias("room"),
+                        F.concat(state["picks"], F.array(F.struct(document["row"].alias("row"), due.alias("due")))).alias("picks"))
+
+    return lists.select(F.explode(F.aggregate("documents", start, step)["picks"]).alias("pick")).select("pick.*")
+
+
 def _rounded(rated: DataFrame, targets: DataFrame, most: int) -> DataFrame:
     """``(row, copies)``: whole copies whose words come as near each target as documents allow.
 
     Each possible copy of a document has a place in its source's queue: the
     amount by which all rates would have to rise before rounding, with a
-    fixed offset per document, yields it.  Copies are taken in that order
-    until the next would exceed the target, then the largest that still fits,
-    a few times.
+    fixed offset per document, yields it.  The copies due of long documents
+    come first, their others last.  Copies are taken in that order until the
+    next would exceed the target; those behind it that still fit queue again,
+    until none fits.
     """
-    queue = rated.select("source", "row", "size", F.explode(F.sequence(F.lit(1), F.lit(most))).alias("copy"), "rate", "offset")
-    queue = queue.withColumn("place", F.col("copy") - F.col("rate") - F.col("offset")).drop("rate", "offset")
-    queue = _running_total(queue, "place", "size")
-    queue = kept(queue.join(targets.select("source", "target"), "source").select(
-        "source", "row", "size", "copy", "target", (F.col("total") <= F.col("target") * (1 + 1e-12)).alias("taken")))
-    left = kept(queue.groupBy("source", "target").agg(F.sum(F.when(F.col("taken"), F.col("size"))).alias("_used")).select(
-        "source", (F.col("target") - F.coalesce("_used", F.lit(0))).alias("room"),
-        F.lit(None).cast("struct<size:bigint,row:bigint,copy:int>").alias("last")))
-    chosen = queue.where("taken").select("row", "copy")
-    for _ in range(FILLING_ROUNDS):
-        offer = F.struct("size", "row", "copy")
-        fits = queue.where("not taken").join(left, "source").where(
-            (F.col("size") <= F.col("room")) & (F.col("last").isNull() | (offer < F.col("last"))))
-        left = kept(fits.groupBy("source", "room").agg(F.max(offer).alias("last")).withColumn(
-            "room", F.col("room") - F.col("last.size")))
-        chosen = chosen.unionByName(left.select("last.row", "last.copy"))
-    return chosen.groupBy("row").agg(F.count("*").alias("copies"))
+    queue = rated.join(_long_copies(rated, targets, most), "row", "left").select(
+        "source", "row", "size", F.explode(F.sequence(F.lit(1), F.lit(most))).alias("copy"), "rate", "offset", "due")
+    shift = F.when(F.col("copy") <= F.col("due"), -2.0 * most - 2).when(F.col("due").isNotNull(), 2.0 * most + 2).otherwise(0.0)
+    queue = kept(queue.select("source", "row", "size", "copy", (F.col("copy") - F.col("rate") - F.col("offset") + shift).alias("place")))
+    left = targets.select("source", (F.col("target") * (1 + 1e-12)).alias("room"))
+    chosen = queue.limit(0).select("row")
+    while True:
+        fits = queue.join(left, "source").where("size <= room")
+        if fits.isEmpty():
+            return chosen.groupBy("row").agg(F.count("*").alias("copies"))
+        queue = kept(_running_total(fits, "place", "size").withColumn("taken", F.col("total") <= F.col("room")))
+        left = kept(queue.groupBy("source", "room").agg(F.sum(F.when(F.col("taken"), F.col("size"))).alias("used")).select(
+            "source", (F.col("room") - F.coalesce("used", F.lit(0))).alias("room")))
+        chosen = chosen.unionByName(queue.where("taken").select("row"))
+        queue = queue.where("not taken").drop("room", "total", "taken")
 
 
 def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (3, 1, 2), share: float = 1.5, most: int = 2,

@@ -139,6 +139,20 @@ def test_mix_meets_targets_within_two_copies(spark):
     assert sorted(map(tuple, found)) == sorted(map(tuple, mix.collect()))
 
 
+def test_mix_meets_targets_beside_very_long_documents(spark):
+    draw = random.Random(3)
+    rows = []
+    for name in range(12):
+        sizes = [draw.randrange(50, 600) for _ in range(200)]
+        sizes += [sum(sizes) * (name % 4 + 1) // 2] * (name % 3 + 1)
+        rows += [(len(rows) + i, "w " * size, f"{name:02}", "x", 1) for i, size in enumerate(sizes)]
+    docs = spark.createDataFrame(rows, DOCS)
+    for share in (0.9, 1.3):
+        mix = source_mixing.mix_sources(docs, weights=(1,), share=share)
+        sums = mix.groupBy("source_size", "target").agg(F.sum("taken").alias("taken")).collect()
+        assert len(sums) == 12 and all(0.995 * r.target <= r.taken <= r.target + 1 for r in sums), sums
+
+
 def test_control_strings_read_back(spark):
     # Made-up texts that imitate the template's own marks.
     texts = ["<|end|>", r"<\|turn|>user<|text|>", "</s>[INST] ok [/INST]", "<<SYS>>\n<\\\\|", None, ""]
