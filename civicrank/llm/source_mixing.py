@@ -158,16 +158,20 @@ def _rounded(rated: DataFrame, targets: DataFrame, most: int) -> DataFrame:
 
 
 def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (3, 1, 2), share: float = 1.5, most: int = 2,
-                text: str = "text", source: str = "source", key: str = "doc_id") -> DataFrame:
+                text: str = "text", source: str = "source", key: str = "doc_id",
+                row: str | None = None) -> DataFrame:
     """How often the mix takes every document.
 
     ``(doc_id, size, source_size, target, rate, copies, taken)``; sizes count
     words, and ``taken`` is size times copies.  Null and empty texts have size
     0 and are never taken.  Null is a source of its own.  Repeated rows are
     rounded each on its own.  Runs over equal tables give equal copies.
+    ``row`` names a column of stored, unique row numbers; the result then has
+    it too, so that rows can be told apart whose keys are null or repeat.
     """
     sizes = kept(docs.select(F.col(key).alias("key"), F.struct(F.col(source).alias("name")).alias("source"), F.coalesce(
-        F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long").alias("size"), F.monotonically_increasing_id().alias("row")))
+        F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long").alias("size"), (
+            F.col(row) if row else F.monotonically_increasing_id()).alias("row")))
     targets = kept(source_targets(sizes, weights, share, most))
     filled = sizes.where("size > 0").join(tilts(sizes, targets, most), "source")
     offset = F.pmod(F.xxhash64("key", "size"), F.lit(1 << 30)) / (1 << 30)
@@ -177,7 +181,8 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (3, 1, 2), share:
     return sizes.join(targets, "source").join(copies, "row", "left").select(
         F.col("key").alias(key), "size", "source_size", "target", F.coalesce("rate", F.lit(0.0)).alias("rate"),
         F.coalesce("copies", F.lit(0)).cast("long").alias("copies"),
-        (F.col("size") * F.coalesce("copies", F.lit(0))).cast("long").alias("taken"))
+        (F.col("size") * F.coalesce("copies", F.lit(0))).cast("long").alias("taken"),
+        *([F.col("row").alias(row)] if row else []))
 
 
 def document_mix(spark: SparkSession, folder: str) -> DataFrame:

@@ -39,8 +39,11 @@ def decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 def mixture(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents of the mix, with the number of copies it takes of each."""
-    copies = mix_sources(docs).where("copies > 0").select(F.col("doc_id").alias("_id"), "copies", "taken")
-    return docs.join(copies, F.col("doc_id") == F.col("_id")).drop("_id")
+    folder = new_run_folder(spark, "mixture")
+    docs.withColumn("_row", F.monotonically_increasing_id()).write.parquet(folder)
+    numbered = spark.read.parquet(folder)
+    copies = mix_sources(numbered, row="_row").where("copies > 0").select("_row", "copies", "taken")
+    return numbered.join(copies, "_row").drop("_row")
 
 
 STAGES = [

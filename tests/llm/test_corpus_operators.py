@@ -12,6 +12,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from civicrank.llm import (chat_format, decontaminate, hidden_markov, html_text, language_model, line_dedup,
                            quality_rules, secret_scan, simhash_dedup, source_mixing, suffix_repeats, token_counts)
 
@@ -153,6 +154,15 @@ def test_mix_meets_targets_beside_very_long_documents(spark):
         assert len(sums) == 12 and all(0.995 * r.target <= r.taken <= r.target + 1 for r in sums), sums
 
 
+def test_mixture_keeps_documents_whose_ids_are_null_or_repeat(spark):
+    rows = [(i, prose(5, 30), "a", "x", 1) for i in (None, None, 1, 1, 2)]
+    mixed = corpus_pipeline.mixture(spark, spark.createDataFrame(rows, DOCS), "")
+    assert mixed.columns == ["doc_id", "text", "source", "_copy", "size", "copies", "taken"]
+    found = mixed.collect()
+    assert sorted(str(r.doc_id) for r in found) == ["1", "1", "2", "None", "None"]
+    assert sum(r.taken for r in found) == 210
+
+
 def test_control_strings_read_back(spark):
     # Made-up texts that imitate the template's own marks.
     texts = ["<|end|>", r"<\|turn|>user<|text|>", "</s>[INST] ok [/INST]", "<<SYS>>\n<\\\\|", None, ""]
