@@ -40,6 +40,8 @@ SPARE = 8
 MARK_BITS = 27
 SLICE_BYTES = 8 << 20
 PART_BYTES = 256 << 20
+#: Counts of one part that are held before they are added up.
+HELD_ROWS = 1 << 20
 LEAST_PARTS = 256
 
 
@@ -131,7 +133,7 @@ def _search(rows: DataFrame, marks: np.ndarray, sizes: tuple[int, ...], known: i
 
 
 def frequent_phrases(docs: DataFrame, threshold: int = THRESHOLD, text: str = "text", lang: str = "lang") -> DataFrame:
-    """``(lang, phrase, words, times)``: exact counts of phrases of one to five words with ``threshold`` occurrences or more.
+    """``(lang, phrase, times, words)``: exact counts of phrases of one to five words with ``threshold`` occurrences or more.
 
     The row with an empty phrase holds the number of all words of its
     language.  Upper and lower case (A to Z) count as equal; a phrase does not
@@ -156,20 +158,58 @@ def frequent_phrases(docs: DataFrame, threshold: int = THRESHOLD, text: str = "t
                 group = langs.indices.to_numpy(zero_copy_only=False)
                 hashes = phrase_hashes(words, _group_seeds(piece.column("_lang")), MOST_WORDS)
                 totals = np.bincount(group[words.text], minlength=len(langs.dictionary))
-                yield _counts(langs.dictionary, pa.array([""] * len(totals), pa.string()), 0, totals)
+                keys, phrases, times = [np.arange(len(totals)) << part_bits], [pa.array([""] * len(totals), pa.string())], [totals]
                 for size in range(1, MOST_WORDS + 1):
                     starts = _possible(words, hashes, size, shared.value, size)
-                    of, phrases, times = counted_phrases(words, group, starts, size)
-                    yield _counts(langs.dictionary.take(pa.array(of)), phrases, size, times)
+                    place, found, often = counted_phrases(words, group, starts, size)
+                    part = (hashes[size - 1][place] >> np.uint64(64 - part_bits)).astype(np.int64)
+                    keys.append(group[words.text[place]].astype(np.int64) << part_bits | part)
+                    phrases.append(found)
+                    times.append(often)
+                yield _packed(langs.dictionary, part_bits, np.concatenate(keys), pa.concat_arrays(phrases), np.concatenate(times))
 
-    counted = rows.mapInArrow(count, "lang string, phrase string, words int, times long")
-    return counted.groupBy("lang", "phrase", "words").agg(F.sum("times").alias("times")).where(
-        (F.col("words") == 0) | (F.col("times") >= threshold))
+    packed = rows.mapInArrow(count, "lang string, part int, phrases array<string>, times array<long>")
+    return packed.repartition("lang", "part").sortWithinPartitions("lang", "part").mapInArrow(
+        lambda parts: _exact(parts, threshold), "lang string, phrase string, times long").withColumn(
+        "words", F.when(F.col("phrase") == "", 0).otherwise(F.size(F.split("phrase", " "))))
 
 
-def _counts(langs: pa.Array, phrases: pa.Array, size: int, times: np.ndarray) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays([langs, phrases, pa.array(np.full(len(times), size, np.int32)), pa.array(times, pa.int64())],
-                                      ["lang", "phrase", "words", "times"])
+def _packed(langs: pa.Array, part_bits: int, keys: np.ndarray, phrases: pa.Array, times: np.ndarray) -> pa.RecordBatch:
+    """One row for each language and part with all its phrases and their counts."""
+    order = np.argsort(keys, kind="stable")
+    keys = keys[order]
+    edges = np.append(np.flatnonzero(np.append(True, keys[1:] != keys[:-1])[:len(keys)]), len(keys))
+    first, ends = keys[edges[:-1]], pa.array(edges, pa.int32())
+    return pa.RecordBatch.from_arrays([
+        langs.take(pa.array(first >> part_bits)), pa.array(first & (1 << part_bits) - 1, pa.int32()),
+        pa.ListArray.from_arrays(ends, phrases.take(pa.array(order))),
+        pa.ListArray.from_arrays(ends, pa.array(times[order], pa.int64()))], ["lang", "part", "phrases", "times"])
+
+
+def _exact(parts: Iterator[pa.RecordBatch], threshold: int) -> Iterator[pa.RecordBatch]:
+    """Sums of the counts of each language and part, whose rows follow each other; rare phrases are left out."""
+    def added() -> pa.Table:
+        return pa.concat_tables(held).group_by("phrase").aggregate([("times", "sum")]).rename_columns(["phrase", "times"])
+
+    def frequent() -> pa.RecordBatch:
+        found = added()
+        found = found.filter(pc.or_(pc.greater_equal(found["times"], threshold), pc.equal(found["phrase"], ""))).combine_chunks()
+        lang = pa.array([key[0]] * len(found), pa.string())
+        return pa.RecordBatch.from_arrays([lang, *(found[c].combine_chunks() for c in ("phrase", "times"))], ["lang", "phrase", "times"])
+
+    key, held = None, []
+    for batch in parts:
+        for row in range(batch.num_rows):
+            now = batch.column("lang")[row].as_py(), batch.column("part")[row].as_py()
+            if now != key:
+                if held:
+                    yield frequent()
+                key, held = now, []
+            held.append(pa.table([batch.column(c)[row].values for c in ("phrases", "times")], ["phrase", "times"]))
+            if sum(map(len, held)) > max(HELD_ROWS, 2 * len(held[0])):
+                held = [added()]
+    if held:
+        yield frequent()
 
 
 def _share(a: Column, n: Column, first: Column, rest: Column) -> Column:

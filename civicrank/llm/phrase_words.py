@@ -75,7 +75,7 @@ def _mixed(state: np.ndarray) -> np.ndarray:
 
 
 def counted_phrases(words: Words, group: np.ndarray, starts: np.ndarray, size: int) -> tuple[np.ndarray, pa.Array, np.ndarray]:
-    """Different phrases of ``size`` words at ``starts``: the number of their group, their text and how often they occur."""
+    """Different phrases of ``size`` words at ``starts``, each group's apart: a place, the text and how often they occur."""
     names = group[words.text[starts]].astype(np.int64)
     for at in range(size):
         names, _ = pd.factorize(names * (len(words.vocabulary) + 1) + words.codes[starts + at])
@@ -84,4 +84,4 @@ def counted_phrases(words: Words, group: np.ndarray, starts: np.ndarray, size: i
     place[names] = starts
     parts = [words.vocabulary.take(pa.array(words.codes[place + at])) for at in range(size)]
     phrases = pc.binary_join_element_wise(*parts, pa.scalar(b" ", pa.large_binary()))
-    return group[words.text[place]], phrases.cast(pa.large_string()).cast(pa.string()), count
+    return place, phrases.cast(pa.large_string()).cast(pa.string()), count
