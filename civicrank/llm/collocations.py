@@ -40,7 +40,7 @@ SPARE = 8
 MARK_BITS = 27
 SLICE_BYTES = 8 << 20
 PART_BYTES = 256 << 20
-#: Counts of one part that are held before they are added up.
+#: Counts that a task holds before it adds them up.
 HELD_ROWS = 1 << 20
 LEAST_PARTS = 256
 
@@ -151,22 +151,16 @@ def frequent_phrases(docs: DataFrame, threshold: int = THRESHOLD, text: str = "t
     shared = docs.sparkSession.sparkContext.broadcast(marks)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[pa.Table] = []
         for batch in batches:
             for piece in slices_by_bytes(batch, "_text", SLICE_BYTES):
-                words = read_words(piece.column("_text"))
-                langs = piece.column("_lang").dictionary_encode()
-                group = langs.indices.to_numpy(zero_copy_only=False)
-                hashes = phrase_hashes(words, _group_seeds(piece.column("_lang")), MOST_WORDS)
-                totals = np.bincount(group[words.text], minlength=len(langs.dictionary))
-                keys, phrases, times = [np.arange(len(totals)) << part_bits], [pa.array([""] * len(totals), pa.string())], [totals]
-                for size in range(1, MOST_WORDS + 1):
-                    starts = _possible(words, hashes, size, shared.value, size)
-                    place, found, often = counted_phrases(words, group, starts, size)
-                    part = (hashes[size - 1][place] >> np.uint64(64 - part_bits)).astype(np.int64)
-                    keys.append(group[words.text[place]].astype(np.int64) << part_bits | part)
-                    phrases.append(found)
-                    times.append(often)
-                yield _packed(langs.dictionary, part_bits, np.concatenate(keys), pa.concat_arrays(phrases), np.concatenate(times))
+                held += _slice_counts(piece, shared.value, part_bits)
+                if sum(map(len, held)) > HELD_ROWS:
+                    held = [_added(held, ["lang", "part", "phrase"])]
+                    if len(held[0]) > HELD_ROWS // 2:
+                        yield _packed(held.pop())
+        if held:
+            yield _packed(_added(held, ["lang", "part", "phrase"]))
 
     packed = rows.mapInArrow(count, "lang string, part int, phrases array<string>, times array<long>")
     return packed.repartition("lang", "part").sortWithinPartitions("lang", "part").mapInArrow(
@@ -174,28 +168,47 @@ def frequent_phrases(docs: DataFrame, threshold: int = THRESHOLD, text: str = "t
         "words", F.when(F.col("phrase") == "", 0).otherwise(F.size(F.split("phrase", " "))))
 
 
-def _packed(langs: pa.Array, part_bits: int, keys: np.ndarray, phrases: pa.Array, times: np.ndarray) -> pa.RecordBatch:
+def _slice_counts(piece: pa.RecordBatch, marks: np.ndarray, part_bits: int) -> Iterator[pa.Table]:
+    """``(lang, part, phrase, times)`` of the marked phrases in some texts, and of all their words under an empty phrase."""
+    words = read_words(piece.column("_text"))
+    langs = piece.column("_lang").dictionary_encode()
+    group = langs.indices.to_numpy(zero_copy_only=False)
+    hashes = phrase_hashes(words, _group_seeds(piece.column("_lang")), MOST_WORDS)
+
+    def table(of: np.ndarray, part: np.ndarray, phrases: pa.Array, times: np.ndarray) -> pa.Table:
+        return pa.table([langs.dictionary.take(pa.array(of)), pa.array(part, pa.int32()), phrases, pa.array(times, pa.int64())],
+                        ["lang", "part", "phrase", "times"])
+
+    totals = np.bincount(group[words.text], minlength=len(langs.dictionary))
+    yield table(np.arange(len(totals)), np.zeros(len(totals)), pa.array([""] * len(totals), pa.string()), totals)
+    for size in range(1, MOST_WORDS + 1):
+        place, phrases, times = counted_phrases(words, group, _possible(words, hashes, size, marks, size), size)
+        yield table(group[words.text[place]], hashes[size - 1][place] >> np.uint64(64 - part_bits), phrases, times)
+
+
+def _added(tables: list[pa.Table], keys: list[str]) -> pa.Table:
+    return pa.concat_tables(tables).group_by(keys).aggregate([("times", "sum")]).rename_columns([*keys, "times"])
+
+
+def _packed(counts: pa.Table) -> pa.RecordBatch:
     """One row for each language and part with all its phrases and their counts."""
-    order = np.argsort(keys, kind="stable")
-    keys = keys[order]
-    edges = np.append(np.flatnonzero(np.append(True, keys[1:] != keys[:-1])[:len(keys)]), len(keys))
-    first, ends = keys[edges[:-1]], pa.array(edges, pa.int32())
+    counts = counts.sort_by([("lang", "ascending"), ("part", "ascending")]).combine_chunks()
+    lang, part, phrases, times = (column.combine_chunks() for column in counts.columns)
+    code = lang.dictionary_encode().indices.to_numpy(zero_copy_only=False).astype(np.int64) << 32 | part.to_numpy()
+    edges = np.append(np.flatnonzero(np.append(True, code[1:] != code[:-1])[:len(code)]), len(code))
+    first, ends = pa.array(edges[:-1]), pa.array(edges, pa.int32())
     return pa.RecordBatch.from_arrays([
-        langs.take(pa.array(first >> part_bits)), pa.array(first & (1 << part_bits) - 1, pa.int32()),
-        pa.ListArray.from_arrays(ends, phrases.take(pa.array(order))),
-        pa.ListArray.from_arrays(ends, pa.array(times[order], pa.int64()))], ["lang", "part", "phrases", "times"])
+        lang.take(first), part.take(first), pa.ListArray.from_arrays(ends, phrases), pa.ListArray.from_arrays(ends, times)],
+        ["lang", "part", "phrases", "times"])
 
 
 def _exact(parts: Iterator[pa.RecordBatch], threshold: int) -> Iterator[pa.RecordBatch]:
     """Sums of the counts of each language and part, whose rows follow each other; rare phrases are left out."""
-    def added() -> pa.Table:
-        return pa.concat_tables(held).group_by("phrase").aggregate([("times", "sum")]).rename_columns(["phrase", "times"])
-
     def frequent() -> pa.RecordBatch:
-        found = added()
-        found = found.filter(pc.or_(pc.greater_equal(found["times"], threshold), pc.equal(found["phrase"], ""))).combine_chunks()
-        lang = pa.array([key[0]] * len(found), pa.string())
-        return pa.RecordBatch.from_arrays([lang, *(found[c].combine_chunks() for c in ("phrase", "times"))], ["lang", "phrase", "times"])
+        found = _added(held, ["phrase"])
+        found = found.filter(pc.or_(pc.greater_equal(found["times"], threshold), pc.equal(found["phrase"], "")))
+        return pa.RecordBatch.from_arrays([pa.array([key[0]] * len(found), pa.string()), *(
+            column.combine_chunks() for column in found.columns)], ["lang", "phrase", "times"])
 
     key, held = None, []
     for batch in parts:
@@ -207,7 +220,7 @@ def _exact(parts: Iterator[pa.RecordBatch], threshold: int) -> Iterator[pa.Recor
                 key, held = now, []
             held.append(pa.table([batch.column(c)[row].values for c in ("phrases", "times")], ["phrase", "times"]))
             if sum(map(len, held)) > max(HELD_ROWS, 2 * len(held[0])):
-                held = [added()]
+                held = [_added(held, ["phrase"])]
     if held:
         yield frequent()
 
