@@ -1,24 +1,21 @@
 """Truncated SVD of the confidence matrix and all-items factor scoring.
 
-Spark has no matrix product, so the numeric kernels run as NumPy inside
-``mapInArrow`` tasks while Spark partitions the users and combines the
-partial results:
-
-* ``gramian`` - every partition accumulates ``X^T X`` over blocks of its
-  users' sparse rows; the per-partition partials are summed row by row with a
-  JVM ``aggregate`` over ``zip_with``.  Only the items x items result reaches
-  the driver, which solves the small symmetric eigenproblem (exact fit).
-* ``subspace_iteration`` - for catalogues too large for an items x items
-  solve: repeated ``Y = A^T A Q`` products with a broadcast ``Q`` of
-  items x (k + p) columns, computed from the sparse user rows (work and
-  memory follow the non-zero cells), re-orthonormalised on the driver, with
-  Rayleigh-Ritz values as singular-value estimates (Halko, Martinsson and
-  Tropp, SIAM Review 53(2), 2011).
+Item and user vectors are rows of DataFrames (``factors array<double>``), and
+a product with the confidence matrix ``A`` is a join and a grouped sum
+(``weighted_sums``), so neither side has to fit on one machine.
+
+* ``subspace_iteration`` - repeated ``Y = A^T A Q`` for a basis ``Q`` of
+  k + p columns whose rows are spread over the tasks.  Only matrices of
+  k + p rows and columns reach the driver: they turn ``Y`` into the next
+  orthonormal basis and give Rayleigh-Ritz values as estimates (Halko,
+  Martinsson and Tropp, SIAM Review 53(2), 2011).
+* ``exact_fit`` - for catalogues of at most ``GRAMIAN_MAX_ITEMS`` programs the
+  whole of ``A^T A`` is such a small matrix itself: every partition
+  accumulates it over blocks of its users' sparse rows, and one pass gives the
+  exact solution.
 * ``top_n_by_factors`` - scores each user against every item in blocks of
   users, masks seen items and keeps only the best N (plus exact ties), so the
   users x items score matrix is never materialised.
-
-Broadcast item matrices are checked against a byte bound first.
 """
 
 from __future__ import annotations
@@ -33,9 +30,10 @@ from pyspark.sql import types as T
 
 from civicrank.operators.frames import TooLargeError, collect_bounded
 from civicrank.session import ship_library
+from civicrank.sources.sinks import scratch_root
 
-# Largest item count solved exactly through the items x items Gramian.
-GRAMIAN_MAX_ITEMS = 6000
+# Largest item count solved through the items x items Gramian (32 MB on the driver).
+GRAMIAN_MAX_ITEMS = 2000
 # Largest item-side matrix broadcast to every task, in bytes.
 BROADCAST_MAX_BYTES = 512 * 1024 * 1024
 # Users multiplied together in one dense block inside a task.
@@ -48,13 +46,6 @@ class SvdError(ValueError):
 
 # ------------------------------------------------------------ user rows
 
-def item_index(confidence: DataFrame) -> DataFrame:
-    """Dense 0-based index of the items that have cells, ascending by id."""
-    from civicrank.operators.frames import dense_index
-    items = confidence.select("item_id").distinct()
-    return dense_index(items, ["item_id"], "idx")
-
-
 def user_rows(confidence: DataFrame, index: DataFrame) -> DataFrame:
     """One row per user: its item indices and confidences as arrays.
 
@@ -83,28 +74,6 @@ def _blocks(batch: pa.RecordBatch):
         yield users[s:e], ptr, idx[lo:hi], val[lo:hi]
 
 
-def _rows_times(ptr, idx, val, m):
-    """``X @ m`` for the sparse rows ``X`` (CSR ``ptr, idx, val``) without densifying ``X``.
-
-    Work and memory are proportional to the non-zero cells times ``m``'s width.
-    """
-    out = np.zeros((len(ptr) - 1, m.shape[1]))
-    counts = np.diff(ptr)
-    filled = counts > 0
-    if len(idx):
-        sums = np.add.reduceat(val[:, None] * m[idx], ptr[:-1][filled], axis=0)
-        out[filled] = sums
-    return out
-
-
-def _rows_t_times(ptr, idx, val, m, n_cols):
-    """``X^T @ m`` (``n_cols`` x width) for the sparse rows ``X``, scattered by column."""
-    out = np.zeros((n_cols, m.shape[1]))
-    rows_of = np.repeat(np.arange(len(ptr) - 1), np.diff(ptr))
-    np.add.at(out, idx, val[:, None] * m[rows_of])
-    return out
-
-
 def _dense(ptr, idx, val, n_items):
     x = np.zeros((len(ptr) - 1, n_items))
     rows = np.repeat(np.arange(len(ptr) - 1), np.diff(ptr))
@@ -169,49 +138,13 @@ def gramian(rows: DataFrame, n_items: int) -> tuple[np.ndarray, int]:
     return _matrix_from_rows([r for r in summed if r.r >= 0], n_items, n_items), n_users
 
 
-def gram_times(rows: DataFrame, q: np.ndarray) -> np.ndarray:
-    """``A^T A Q`` for a broadcast ``Q`` (items x r), summed over partitions."""
-    spark = rows.sparkSession
-    n, r = q.shape
-    if q.nbytes > BROADCAST_MAX_BYTES:
-        raise TooLargeError("the iteration basis exceeds the broadcast bound")
-    bq = spark.sparkContext.broadcast(q)
-
-    def part(batches):
-        qq = bq.value
-        y = None
-        for b in batches:
-            for _, ptr, idx, val in _blocks(b):
-                t = _rows_t_times(ptr, idx, val, _rows_times(ptr, idx, val, qq), qq.shape[0])
-                y = t if y is None else y + t
-        if y is None:
-            return
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(np.arange(y.shape[0], dtype=np.int32)),
-             pa.array(list(y), type=pa.list_(pa.float64()))], names=["r", "vals"])
-
-    ship_library(spark)
-    partials = rows.mapInArrow(part, PARTIAL_SCHEMA)
-    out = _matrix_from_rows(_sum_partial_rows(partials, r), n, r)
-    bq.unpersist()
-    return out
-
-
 # ---------------------------------------------------------------- fits
 
 @dataclass
 class SvdFit:
     k: int
     sigma: np.ndarray           # top-k singular values, descending
-    item_ids: np.ndarray        # item id of each row of ``v``
-    v: np.ndarray               # items x k right singular vectors
-
-    def item_factors(self, spark: SparkSession) -> DataFrame:
-        """``item_id, factors`` as a DataFrame (items x k values)."""
-        import pandas as pd
-        pdf = pd.DataFrame({"item_id": self.item_ids.astype(np.int64),
-                            "factors": [row.tolist() for row in self.v]})
-        return spark.createDataFrame(pdf, "item_id long, factors array<double>")
+    items: DataFrame            # item_id, factors: rows of the right singular vectors
 
 
 def rank_for(n_users: int, n_items: int, n_factors: int) -> int:
@@ -221,132 +154,152 @@ def rank_for(n_users: int, n_items: int, n_factors: int) -> int:
     return k
 
 
-def small_item_index(confidence: DataFrame, max_items: int = GRAMIAN_MAX_ITEMS):
-    """Item index built on the driver when the catalogue is within ``max_items``.
-
-    Returns ``(ids, index DataFrame)`` or ``None`` when there are more items;
-    the collect is bounded by ``max_items`` ids.
-    """
-    spark = confidence.sparkSession
+def small_catalogue(confidence: DataFrame) -> np.ndarray | None:
+    """The ids of all items with cells, ascending, or None if there are more than ``GRAMIAN_MAX_ITEMS``."""
     try:
-        rows = collect_bounded(confidence.select("item_id").distinct(), max_items, "train items")
+        rows = collect_bounded(confidence.select("item_id").distinct(), GRAMIAN_MAX_ITEMS, "train items")
     except TooLargeError:
         return None
-    ids = np.sort(np.array([r.item_id for r in rows], dtype=np.int64))
+    return np.sort(np.array([r.item_id for r in rows], dtype=np.int64))
+
+
+def exact_fit(confidence: DataFrame, ids: np.ndarray, n_factors: int = 64) -> SvdFit:
+    """Exact rank-k truncated SVD through the Gramian of the items ``ids``."""
+    spark = confidence.sparkSession
     index = spark.createDataFrame([(int(i), j) for j, i in enumerate(ids)], "item_id long, idx long")
-    return ids, index
+    g, n_users = gramian(user_rows(confidence, F.broadcast(index)), len(ids))
+    k = rank_for(n_users, len(ids), n_factors)
+    lam, vectors = _leading(g, k)
+    items = spark.createDataFrame(pa.table({"item_id": ids, "factors": list(vectors)}))
+    return SvdFit(k, np.sqrt(lam), items)
+
 
+def _leading(symmetric: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """The ``k`` largest eigenvalues, descending, and their eigenvectors."""
+    values, vectors = np.linalg.eigh((symmetric + symmetric.T) / 2)
+    return np.clip(values[::-1][:k], 0.0, None), vectors[:, ::-1][:, :k]
 
-def fit_svd(confidence: DataFrame, n_factors: int = 64,
-            small=None) -> tuple[SvdFit, DataFrame, DataFrame]:
-    """Exact rank-k truncated SVD through the Gramian.
 
-    Returns the fit, the item index and the cached user rows.
+def weighted_sums(confidence: DataFrame, vectors: DataFrame, on: str, by: str, width: int) -> DataFrame:
+    """``A V`` or ``A^T V`` as rows ``(by, factors)``: per key, the sum of confidence times the joined vectors."""
+    cells = confidence.select("user_id", "item_id", "confidence").join(vectors.select(on, "factors"), on)
+    sums = [F.sum(F.col("confidence") * F.get("factors", F.lit(d))).alias(f"s{d}") for d in range(width)]
+    return cells.groupBy(by).agg(*sums).select(by, F.array(*[f"s{d}" for d in range(width)]).alias("factors"))
+
+
+def _stored(df: DataFrame) -> DataFrame:
+    scratch_root(df.sparkSession)
+    return df.checkpoint()
+
+
+def _matrix(column: pa.Array) -> np.ndarray:
+    """A column of equally long lists as a matrix."""
+    return column.flatten().to_numpy(zero_copy_only=False).reshape(len(column), -1)
+
+
+def _inner_products(rows: DataFrame, left: str, right: str) -> np.ndarray:
+    """``L^T R`` of two vector columns: partial products per task, summed by row; the result is as small as the vectors are wide."""
+    def part(batches):
+        total = None
+        for b in batches:
+            if b.num_rows:
+                product = _matrix(b.column(left)).T @ _matrix(b.column(right))
+                total = product if total is None else total + product
+        if total is not None:
+            i, j = np.indices(total.shape, dtype=np.int32)
+            yield pa.RecordBatch.from_arrays([pa.array(i.ravel()), pa.array(j.ravel()), pa.array(total.ravel())], ["i", "j", "x"])
+
+    ship_library(rows.sparkSession)
+    found = rows.select(*dict.fromkeys((left, right))).mapInArrow(part, "i int, j int, x double").groupBy("i", "j").agg(
+        F.sum("x").alias("x")).toArrow()
+    out = np.zeros((max(found["i"].to_pylist(), default=-1) + 1, max(found["j"].to_pylist(), default=-1) + 1))
+    out[found["i"].to_numpy(), found["j"].to_numpy()] = found["x"].to_numpy()
+    return out
+
+
+def _times(rows: DataFrame, column: str, small: np.ndarray) -> DataFrame:
+    """``(item_id, factors)``: each row's vector times a small matrix."""
+    def part(batches):
+        for b in batches:
+            product = _matrix(b.column(column)) @ small if b.num_rows else np.zeros((0, small.shape[1]))
+            ends = pa.array(np.arange(len(product) + 1, dtype=np.int32) * small.shape[1])
+            yield pa.RecordBatch.from_arrays([b.column("item_id"), pa.ListArray.from_arrays(ends, pa.array(product.ravel()))],
+                                             ["item_id", "factors"])
+
+    return rows.select("item_id", column).mapInArrow(part, "item_id long, factors array<double>")
+
+
+def _orthonormal(squares: np.ndarray, turn: np.ndarray) -> np.ndarray:
+    """A matrix ``M`` such that ``Y M`` has orthonormal columns, from ``Y^T Y``.
+
+    ``turn`` brings ``Y`` close to that already, which keeps the rounding
+    errors small.  Directions that ``Y`` doesn't reach are left out.
     """
-    small = small if small is not None else small_item_index(confidence)
-    if small is None:
-        raise TooLargeError(f"more than {GRAMIAN_MAX_ITEMS} items; use subspace_iteration")
-    ids, index = small
-    rows = user_rows(confidence, F.broadcast(index)).cache()
-    n_items = len(ids)
-    g, n_users = gramian(rows, n_items)
-    k = rank_for(n_users, n_items, n_factors)
-    w, vecs = np.linalg.eigh(g)
-    order = np.argsort(w)[::-1][:k]
-    lam = np.clip(w[order], 0.0, None)
-    return SvdFit(k, np.sqrt(lam), ids, vecs[:, order]), index, rows
+    values, vectors = np.linalg.eigh(turn.T @ squares @ turn)
+    reached = values > 1e-13 * values[-1]
+    return turn @ vectors[:, reached] / np.sqrt(values[reached])
+
+
+def _random_basis(items: DataFrame, width: int, seed: int) -> DataFrame:
+    """A normal random vector for every item that depends on its id and ``seed`` alone."""
+    def part(batches):
+        for b in batches:
+            drawn = [np.random.default_rng([seed, i % (1 << 64)]).standard_normal(width) for i in b.column(0).to_pylist()]
+            yield pa.RecordBatch.from_arrays([b.column(0), pa.array(drawn, pa.list_(pa.float64()))], ["item_id", "factors"])
+
+    return items.mapInArrow(part, "item_id long, factors array<double>")
 
 
 def subspace_iteration(confidence: DataFrame, n_factors: int = 64, oversample: int | None = None,
-                       max_passes: int = 20, tol: float = 1e-10, seed: int = 42,
-                       index: DataFrame | None = None, rows: DataFrame | None = None):
+                       max_passes: int = 20, tol: float = 1e-10, seed: int = 42) -> tuple[SvdFit, int]:
     """Top-k singular triplets by block subspace iteration with Rayleigh-Ritz.
 
-    Each pass is one distributed product ``A^T A Q``.  Ritz values of an
-    orthonormal basis never exceed the true eigenvalues, and the pass loop
-    stops when the top-k estimates no longer change (relative ``tol``).
-    Returns ``(fit, passes)``; ``fit.v`` holds the Ritz vectors.
+    Each pass is two joins with grouped sums, ``A Q`` and ``A^T (A Q)``.  Ritz
+    values of an orthonormal basis never exceed the true eigenvalues, and the
+    loop stops when the top-k estimates no longer change (relative ``tol``)
+    or the basis spans all items.  Returns the fit and the number of passes.
     """
-    if index is None:
-        index = item_index(confidence).cache()
-    if rows is None:
-        rows = user_rows(confidence, index).cache()
-    n_items = index.count()
-    n_users = rows.count()
-    k = rank_for(n_users, n_items, n_factors)
-    r = min(n_items, k + (oversample if oversample is not None else max(10, k)))
-    rng = np.random.default_rng(seed)
-    q, _ = np.linalg.qr(rng.standard_normal((n_items, r)))
-    prev = None
-    passes = 0
-    lam = np.zeros(k)
-    vecs = np.zeros((n_items, k))
+    items = confidence.select("item_id").distinct()
+    sizes = confidence.agg(F.count_distinct("user_id").alias("users"), F.count_distinct("item_id").alias("items")).first()
+    k = rank_for(sizes.users, sizes.items, n_factors)
+    width = min(sizes.items, k + (oversample if oversample is not None else max(10, k)))
+    basis = _stored(_random_basis(items, width, seed))
+    basis = _stored(_times(basis, "factors", _orthonormal(_inner_products(basis, "factors", "factors"), np.eye(width))))
+    before = None
     for passes in range(1, max_passes + 1):
-        y = gram_times(rows, q)
-        t = q.T @ y
-        t = (t + t.T) / 2
-        w, z = np.linalg.eigh(t)
-        order = np.argsort(w)[::-1][:k]
-        lam = np.clip(w[order], 0.0, None)
-        vecs = q @ z[:, order]
-        if prev is not None and np.all(np.abs(lam - prev) <= tol * np.maximum(lam[0], 1e-300)):
+        image = weighted_sums(confidence, weighted_sums(confidence, basis, "item_id", "user_id", width), "user_id", "item_id", width)
+        both = _stored(basis.withColumnRenamed("factors", "q").join(image.withColumnRenamed("factors", "y"), "item_id"))
+        lam, turn = _leading(_inner_products(both, "q", "y"), width)
+        if width == sizes.items or passes == max_passes or before is not None and (np.abs(lam[:k] - before) <= tol * lam[0]).all():
             break
-        prev = lam
-        q, _ = np.linalg.qr(y)
-    ids = np.array([r_.item_id for r_ in collect_bounded(index.orderBy("idx"), n_items, "item index")])
-    return SvdFit(k, np.sqrt(lam), ids, vecs), passes
-
+        before = lam[:k]
+        change = _orthonormal(_inner_products(both, "y", "y"), turn / np.maximum(lam, 1e-13 * lam[0]))
+        basis, width = _stored(_times(both, "y", change)), change.shape[1]
+    return SvdFit(k, np.sqrt(lam[:k]), _stored(_times(both, "q", turn[:, :k]))), passes
 
-def fit_factors(confidence: DataFrame, n_factors: int = 64, seed: int = 42):
-    """Exact fit through the Gramian when the catalogue allows, else subspace iteration.
 
-    Returns ``(fit, rows)`` with the cached user rows for later passes.
-    """
-    small = small_item_index(confidence)
-    if small is not None:
-        fit, _, rows = fit_svd(confidence, n_factors, small)
-        return fit, rows
-    index = item_index(confidence).cache()
-    rows = user_rows(confidence, index).cache()
-    fit, _ = subspace_iteration(confidence, n_factors, seed=seed, index=index, rows=rows)
-    return fit, rows
+def fit_factors(confidence: DataFrame, n_factors: int = 64, seed: int = 42) -> SvdFit:
+    """Truncated SVD of the confidence matrix, whatever the size of the catalogue."""
+    ids = small_catalogue(confidence)
+    if ids is not None:
+        return exact_fit(confidence, ids, n_factors)
+    return subspace_iteration(confidence, n_factors, seed=seed)[0]
 
 
 # ---------------------------------------------------- factor applications
 
-def fold_and_fit(rows: DataFrame, fit: SvdFit, n_items: int) -> tuple[DataFrame, DataFrame]:
-    """User factors ``A V`` and fitted values ``A V V^T`` at every cell.
-
-    Returns ``(user_factors, fitted_cells)``, each from its own pass over
-    vectorised blocks with ``V`` broadcast, so neither carries the other's rows.
-    """
-    spark = rows.sparkSession
-    if fit.v.nbytes > BROADCAST_MAX_BYTES:
-        raise TooLargeError("item factors exceed the broadcast bound")
-    shared = spark.sparkContext.broadcast((fit.v, fit.item_ids))
+def user_factors(confidence: DataFrame, fit: SvdFit) -> DataFrame:
+    """``(user_id, factors)``: rows of ``A V``."""
+    return weighted_sums(confidence, fit.items, "item_id", "user_id", fit.k)
 
-    def factors_of(batches):
-        vv, _ = shared.value
-        for b in batches:
-            for users, ptr, idx, val in _blocks(b):
-                u = _rows_times(ptr, idx, val, vv)
-                ends = pa.array(np.arange(len(u) + 1, dtype=np.int32) * u.shape[1], pa.int32())
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(users.astype(np.int64)), pa.ListArray.from_arrays(ends, pa.array(u.ravel()))], ["user_id", "factors"])
-
-    def fitted_cells(batches):
-        vv, ids = shared.value
-        for b in batches:
-            for users, ptr, idx, val in _blocks(b):
-                of = np.repeat(np.arange(len(users)), np.diff(ptr))
-                fitted = np.einsum("ij,ij->i", _rows_times(ptr, idx, val, vv)[of], vv[idx])
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(users[of].astype(np.int64)), pa.array(ids[idx].astype(np.int64)), pa.array(val), pa.array(fitted)],
-                    ["user_id", "item_id", "confidence", "fitted"])
 
-    ship_library(spark)
-    return (rows.mapInArrow(factors_of, "user_id long, factors array<double>"),
-            rows.mapInArrow(fitted_cells, "user_id long, item_id long, confidence double, fitted double"))
+def fitted_cells(confidence: DataFrame, fit: SvdFit, users_f: DataFrame) -> DataFrame:
+    """``A V V^T`` at every cell of ``A``: ``(user_id, item_id, confidence, fitted)``."""
+    cells = confidence.select("user_id", "item_id", "confidence").join(
+        users_f.select("user_id", F.col("factors").alias("_u")), "user_id").join(
+        fit.items.select("item_id", F.col("factors").alias("_v")), "item_id")
+    product = sum((F.get("_u", F.lit(d)) * F.get("_v", F.lit(d)) for d in range(1, fit.k)), F.get("_u", F.lit(0)) * F.get("_v", F.lit(0)))
+    return cells.select("user_id", "item_id", "confidence", product.alias("fitted"))
 
 
 def explained_variance(users_f: DataFrame, confidence: DataFrame, k: int) -> DataFrame:

@@ -379,16 +379,14 @@ def cold_start_scores(spark: SparkSession, root: str) -> DataFrame:
 def svd_reconstruction(spark: SparkSession, root: str) -> DataFrame:
     """Exact rank-k truncated SVD of the confidence matrix, fitted at every train cell."""
     x = Inputs(spark, root, P)
-    fit, rows = factors.fit_factors(x.confidence, P.n_factors, P.seed)
-    _, cells = factors.fold_and_fit(rows, fit, len(fit.item_ids))
-    return cells
+    fit = factors.fit_factors(x.confidence, P.n_factors, P.seed)
+    return factors.fitted_cells(x.confidence, fit, factors.user_factors(x.confidence, fit))
 
 
 def svd_explained_variance(spark: SparkSession, root: str) -> DataFrame:
     x = Inputs(spark, root, P)
-    fit, rows = factors.fit_factors(x.confidence, P.n_factors, P.seed)
-    users_f, _ = factors.fold_and_fit(rows, fit, len(fit.item_ids))
-    return factors.explained_variance(users_f, x.confidence, fit.k)
+    fit = factors.fit_factors(x.confidence, P.n_factors, P.seed)
+    return factors.explained_variance(factors.user_factors(x.confidence, fit), x.confidence, fit.k)
 
 
 def svd_subspace_iteration(spark: SparkSession, root: str) -> DataFrame:

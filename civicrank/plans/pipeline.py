@@ -53,14 +53,10 @@ class Model:
 
 def fit_model(x: Inputs, params: Params = Params()) -> Model:
     """Fit popularity, the truncated SVD and preferences on the train rows."""
-    spark = x.spark
-    fit, rows = factors.fit_factors(x.confidence, params.n_factors, params.seed)
-    users_f, _ = factors.fold_and_fit(rows, fit, len(fit.item_ids))
-    users_f = users_f.persist()
-    items_f = fit.item_factors(spark)
-    model_users = users_f.join(x.user_state.select("user_id", "history_count", "preferred_category"),
+    fit = factors.fit_factors(x.confidence, params.n_factors, params.seed)
+    model_users = factors.user_factors(x.confidence, fit).join(x.user_state.select("user_id", "history_count", "preferred_category"),
                                "user_id", "left")
-    model_items = items_f.join(x.popularity.select("item_id", "pop_score"), "item_id", "left") \
+    model_items = fit.items.join(x.popularity.select("item_id", "pop_score"), "item_id", "left") \
         .join(x.items.select("item_id", "category"), "item_id", "left")
     return Model(version="", k=fit.k, users=model_users, items=model_items)
 

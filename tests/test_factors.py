@@ -27,11 +27,18 @@ def to_frame(spark, a, user_base=1000, item_base=50):
     return spark.createDataFrame(rows, "user_id long, item_id long, confidence double")
 
 
-def test_reconstruction_matches_numpy(spark):
+@pytest.fixture(params=["exact", "iterated"])
+def limit(request, monkeypatch):
+    """Every fit once through the Gramian and once with vectors spread over the tasks."""
+    if request.param == "iterated":
+        monkeypatch.setattr(factors, "GRAMIAN_MAX_ITEMS", 1)
+
+
+def test_reconstruction_matches_numpy(spark, limit):
     a = planted()
     conf = to_frame(spark, a)
-    fit, rows = factors.fit_factors(conf, n_factors=6)
-    _, cells = factors.fold_and_fit(rows, fit, len(fit.item_ids))
+    fit = factors.fit_factors(conf, n_factors=6)
+    cells = factors.fitted_cells(conf, fit, factors.user_factors(conf, fit))
     u, s, vt = np.linalg.svd(a, full_matrices=False)
     v = vt[:6].T
     want = a @ v @ v.T
@@ -39,33 +46,41 @@ def test_reconstruction_matches_numpy(spark):
     assert len(got) == np.count_nonzero(a)
     scale = np.abs(want).max()
     for (uu, ii), val in got.items():
-        assert abs(val - want[uu, ii]) <= 1e-8 * scale
+        assert abs(val - want[uu, ii]) <= (1e-8 if factors.GRAMIAN_MAX_ITEMS > 1 else 1e-4) * scale
     assert np.allclose(fit.sigma, s[:6], rtol=1e-9)
 
 
-def test_explained_variance_matches_numpy(spark):
+def test_explained_variance_matches_numpy(spark, limit):
     a = planted(seed=3)
     conf = to_frame(spark, a)
-    fit, rows = factors.fit_factors(conf, n_factors=5)
-    users_f, _ = factors.fold_and_fit(rows, fit, len(fit.item_ids))
-    got = factors.explained_variance(users_f, conf, fit.k).collect()[0].explained
+    fit = factors.fit_factors(conf, n_factors=5)
+    got = factors.explained_variance(factors.user_factors(conf, fit), conf, fit.k).collect()[0].explained
     _, _, vt = np.linalg.svd(a, full_matrices=False)
     av = a @ vt[:5].T
     want = av.var(axis=0).sum() / a.var(axis=0).sum()
-    assert got == pytest.approx(want, rel=1e-9)
+    assert got == pytest.approx(want, rel=1e-9 if factors.GRAMIAN_MAX_ITEMS > 1 else 1e-5)
 
 
 def test_subspace_iteration_bounds(spark):
     a = planted(seed=11, users=80, items=30)
-    conf = to_frame(spark, a)
-    fit, passes = factors.subspace_iteration(conf, n_factors=8, max_passes=20, seed=1)
+    fit, passes = factors.subspace_iteration(to_frame(spark, a), n_factors=8, max_passes=20, seed=1)
     true = np.linalg.svd(a, compute_uv=False)[:8]
     assert passes <= 20
     assert np.all(fit.sigma <= true * 1.000001)
     assert (fit.sigma ** 2).sum() >= 0.99 * (true ** 2).sum()
 
 
-def test_rank_below_two_is_an_error(spark):
+def test_subspace_iteration_on_repeated_and_few_items(spark):
+    a = planted(seed=5, users=40, items=12)
+    a = np.hstack((a, a[:, :4]))  # a matrix of rank 12, solved in the space of all 16 items
+    fit, passes = factors.subspace_iteration(to_frame(spark, a), n_factors=14)
+    true = np.linalg.svd(a, compute_uv=False)[:14]
+    assert passes == 1 and np.allclose(fit.sigma[:12], true[:12], rtol=1e-9) and (fit.sigma[12:] < 1e-6).all()
+    vectors = np.array([r.factors for r in fit.items.collect()])
+    assert np.allclose(vectors.T @ vectors, np.eye(14), atol=1e-8)
+
+
+def test_rank_below_two_is_an_error(spark, limit):
     conf = spark.createDataFrame([(1, 1, 1.5), (1, 2, 1.2)], "user_id long, item_id long, confidence double")
     with pytest.raises(factors.SvdError):
         factors.fit_factors(conf, n_factors=4)
