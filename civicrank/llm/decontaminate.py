@@ -213,10 +213,25 @@ def contaminated_passages(docs: DataFrame, benchmark: DataFrame, rule: MatchRule
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, rule: MatchRule = MatchRule(), text: str = "text",
-                      key: str = "doc_id") -> DataFrame:
-    """The rows of ``docs`` without those that hold a benchmark passage."""
-    found = contaminated_passages(docs, benchmark, rule, text, key).select(key).distinct()
-    return docs.join(found, key, "left_anti").select(docs.columns)
+                      item_key: str = "item_id", item_text: str = "text") -> DataFrame:
+    """The rows of ``docs`` without a benchmark passage, with all their columns.
+
+    Each row is judged by its own text, so keys may be null or repeat.
+    """
+    spark = docs.sparkSession
+    ship_library(spark)
+    for block in _blocks(benchmark, item_key, item_text, rule):
+        shared = spark.sparkContext.broadcast(block)
+
+        def keep(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for part in slices_by_bytes(batch, text, SLICE_BYTES):
+                    clean = np.ones(part.num_rows, bool)
+                    clean[[row for row, *_ in find_passages(part.column(text), shared.value, rule)]] = False
+                    yield part.filter(pa.array(clean))
+
+        docs = docs.mapInArrow(keep, docs.schema)
+    return docs
 
 
 def documents_with_benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:

@@ -24,10 +24,14 @@ WORD = r"[^\x20\x09-\x0D]+"
 
 
 def _lines(docs: DataFrame) -> DataFrame:
-    """Lines with a word: ``(_doc, _copy, line, hash, first, last)``, words numbered through the document."""
+    """Lines with a word: ``(_doc, _copy, line, hash, first, last)``, words numbered through the document.
+
+    Rows that repeat key and text count as one document.
+    """
     lines = docs.select("_doc", "_copy", F.posexplode(F.split("_text", "\n", -1)).alias("line", "_line")).select(
         "_doc", "_copy", "line", F.xxhash64("_line").alias("hash"),
-        F.regexp_count("_line", F.lit(WORD)).cast("long").alias("_words")).where("_words > 0")
+        F.regexp_count("_line", F.lit(WORD)).cast("long").alias("_words")).where(
+        "_words > 0").repartition("_doc", "_copy").distinct()
     through = Window.partitionBy("_doc", "_copy").orderBy("line")
     return lines.withColumn("last", F.sum("_words").over(through)).select(
         "_doc", "_copy", "line", "hash", (F.col("last") - F.col("_words") + 1).alias("first"), "last")
@@ -90,21 +94,20 @@ def drop_repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS, text: str =
     """
     runs = repeated_runs(docs, min_words, text, key).groupBy("_doc", "_copy").agg(
         F.sort_array(F.collect_list(F.struct("start", "end"))).alias("_runs"))
-    runs = runs.select(F.col("_doc").alias("_run_doc"), F.col("_copy").alias("_run_copy"), "_runs")
-    joined = docs.join(runs, F.col(key).eqNullSafe(F.col("_run_doc"))
-                       & (F.xxhash64(F.col(text)) == F.col("_run_copy")), "left")
-    lines = F.split(F.col(text), "\n", -1)
+    given = docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row"))
+    body = F.col("row").getField(text)
+    joined = given.join(runs, F.col("row").getField(key).eqNullSafe(F.col("_doc")) & (F.xxhash64(body) == F.col("_copy")), "left")
     count = F.size("_runs")
     part = lambda i: F.slice(
         F.col("_lines"), F.when(i == 0, 1).otherwise(F.get("_runs.end", i - 1) + 2),
         F.when(i == count, F.size("_lines")).otherwise(F.get("_runs.start", i))
         - F.when(i == 0, 0).otherwise(F.get("_runs.end", i - 1) + 1))
     rest = F.concat_ws("\n", F.flatten(F.transform(F.sequence(F.lit(0), count), part)))
-    cut = F.when(F.col("_runs").isNull(), F.col(text)).otherwise(rest)
+    cut = F.when(F.col("_runs").isNull(), body).otherwise(rest)
     lost = F.aggregate("_runs", F.lit(0).cast("long"), lambda n, run: n + run["end"] - run["start"] + 1)
     extra = [F.coalesce(lost, F.lit(0)).cast("long").alias(removed)] if removed else []
-    return joined.withColumn("_lines", F.when(F.col("_runs").isNotNull(), lines)).select(
-        *(cut.alias(c) if c == text else F.col(c) for c in docs.columns), *extra)
+    return joined.withColumn("_lines", F.when(F.col("_runs").isNotNull(), F.split(body, "\n", -1))).select(
+        *((cut if c == text else F.col("row").getField(c)).alias(c) for c in docs.columns), *extra)
 
 
 def documents_without_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:

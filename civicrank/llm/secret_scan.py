@@ -16,7 +16,7 @@ from dataclasses import astuple, dataclass
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from civicrank.sources.sinks import new_run_folder
+from civicrank.sources.sinks import new_run_folder, path_exists
 
 
 @dataclass(frozen=True)
@@ -72,10 +72,8 @@ def _spans(texts: DataFrame, rules: tuple[Rule, ...]) -> DataFrame:
 
 
 def _ledger(spark: SparkSession, folder: str) -> DataFrame | None:
-    """What the ledger in ``folder`` holds, or None if there is none yet."""
-    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
-    files = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return spark.read.parquet(folder) if files.exists(path) else None
+    """What the ledger in ``folder`` holds, or None before the first scan that was written to its end."""
+    return spark.read.parquet(folder) if path_exists(spark, f"{folder}/_SUCCESS") else None
 
 
 def scan_versions(versions: DataFrame, ledger: str, rules: tuple[Rule, ...] = RULES, text: str = "text",

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from civicrank.llm.arrow_text import slices_by_bytes
 from civicrank.llm.graph import components
-from civicrank.llm.storage import kept
+from civicrank.llm.storage import kept, numbered
 from civicrank.session import ship_library
 
 BITS = 64
@@ -173,12 +173,16 @@ def near_duplicate_classes(docs: DataFrame, shingle: int = 3, radius: int = 3, t
     return signed.join(every, "fingerprint").select(key, "fingerprint", "component_id")
 
 
-def drop_near_duplicates(docs: DataFrame, shingle: int = 3, radius: int = 3, text: str = "text",
-                         key: str = "doc_id") -> DataFrame:
-    """The rows of ``docs`` without those whose class holds a smaller key."""
-    classes = near_duplicate_classes(docs.select(key, text), shingle, radius, text, key)
-    extra = classes.where(F.col(key) != F.col("component_id")).select(key).distinct()
-    return docs.join(extra, key, "left_anti").select(docs.columns)
+def drop_near_duplicates(docs: DataFrame, shingle: int = 3, radius: int = 3, text: str = "text") -> DataFrame:
+    """One row of ``docs`` from every near-duplicate class, with all its columns.
+
+    Rows are told apart by their place in the table, so keys may be null or
+    repeat.  All texts without words, null ones included, form one class.
+    """
+    rows, number = numbered(docs)
+    classes = near_duplicate_classes(rows, shingle, radius, text, number)
+    extra = classes.where(F.col(number) != F.col("component_id")).select(number)
+    return rows.join(extra, number, "left_anti").select(docs.columns)
 
 
 def document_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:

@@ -81,6 +81,8 @@ def tilts(sizes: DataFrame, targets: DataFrame, most: float) -> DataFrame:
         if state.where("not met").isEmpty():
             break
         state = state.drop("met")
+    else:
+        raise ArithmeticError(f"the mix has not reached its targets after {MAX_STEPS} steps")
     return state.select("source", "mean", "full", F.round("tilt", 6).alias("tilt"))
 
 
