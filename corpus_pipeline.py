@@ -7,13 +7,13 @@ again, so a lost executor repeats one stage at most.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from civicrank.llm.decontaminate import drop_contaminated
 from civicrank.llm.line_dedup import drop_repeated_lines
 from civicrank.llm.quality_rules import drop_repetitive
 from civicrank.llm.simhash_dedup import drop_near_duplicates
 from civicrank.llm.source_mixing import mix_sources
+from civicrank.llm.storage import numbered
 from civicrank.sources.sinks import new_run_folder
 
 
@@ -38,12 +38,13 @@ def decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def mixture(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents of the mix, with the number of copies it takes of each."""
-    folder = new_run_folder(spark, "mixture")
-    docs.withColumn("_row", F.monotonically_increasing_id()).write.parquet(folder)
-    numbered = spark.read.parquet(folder)
-    copies = mix_sources(numbered, row="_row").where("copies > 0").select("_row", "copies", "taken")
-    return numbered.join(copies, "_row").drop("_row")
+    """The documents of the mix, with the number of copies it takes of each and their words.
+
+    These two columns replace columns ``copies`` and ``taken`` of the input.
+    """
+    rows, number = numbered(docs.drop("copies", "taken"))
+    copies = mix_sources(rows, row=number).where("copies > 0").select(number, "copies", "taken")
+    return rows.join(copies, number).drop(number)
 
 
 STAGES = [
