@@ -133,6 +133,9 @@ def publish_slates(slates: DataFrame, store: str, csv_dir: str | None = None) ->
 
 def read_slate_store(spark: SparkSession, store: str, columns: list[str] = SLATE_COLUMNS) -> DataFrame:
     df = spark.read.option("basePath", store).parquet(store)
+    # Ids like 2026-07-01 would be read back as dates, so the partition's type is given.
+    kinds = ", ".join(f"`{f.name}` {'string' if f.name == 'batch_id' else f.dataType.simpleString()}" for f in df.schema)
+    df = spark.read.schema(kinds).option("basePath", store).parquet(store)
     return df.select(*[c for c in columns if c in df.columns])
 
 
@@ -165,7 +168,8 @@ def write_manifest(manifest: DataFrame, manifest_dir: str) -> None:
 
 def read_manifests(spark: SparkSession, manifest_dir: str) -> DataFrame:
     """All manifest rows; ``latest`` marks the greatest batch of those stored now."""
-    m = spark.read.parquet(manifest_dir).withColumn("batch_id", F.col("batch_id").cast("string"))
+    columns = [f.name for f in spark.read.parquet(manifest_dir).schema]
+    m = read_slate_store(spark, manifest_dir, columns)
     newest = m.agg(F.max("batch_id").alias("_newest"))
     j = m.withColumn("_one", F.lit(1)).join(F.broadcast(newest.withColumn("_one", F.lit(1))), "_one")
     return j.select("batch_id", *(c for c in m.columns if c != "batch_id"), (F.col("batch_id") == F.col("_newest")).alias("latest"))
@@ -178,10 +182,15 @@ def latest_manifest(spark: SparkSession, manifest_dir: str) -> DataFrame:
 # ------------------------------------------------------------ model store
 
 def register_versions(history: DataFrame, store: str) -> None:
-    """Append registry rows (``version, revision, created_at``) to the history."""
-    h = history.select("version", "revision", F.col("created_at").cast("timestamp"))
-    h = h.withColumn("metadata", F.lit(None).cast("string"))
-    h.select("version", "revision", "metadata", "created_at").write.mode("append") \
+    """Add registry rows (``version, revision, created_at``) to the history."""
+    _write_registrations(history.select(
+        "version", "revision", F.lit(None).cast("string").alias("metadata"), F.col("created_at").cast("timestamp"),
+        F.concat_ws("-", "version", F.unix_micros(F.col("created_at").cast("timestamp"))).alias("registration")), store)
+
+
+def _write_registrations(rows: DataFrame, store: str) -> None:
+    """Store each registration in a folder of its own, so that repeating one leaves a single row."""
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("registration") \
         .parquet(os.path.join(store, "history"))
 
 
@@ -193,13 +202,19 @@ def save_model_tables(store: str, version: str, model_items: DataFrame, model_us
                 .option("partitionOverwriteMode", "dynamic").partitionBy("version").parquet(os.path.join(store, name))
 
 
-def register_model(spark: SparkSession, store: str, version: str, metadata: dict, created_at=None) -> None:
-    """Append a version with its metadata to the registry history; the time defaults to now."""
+def register_model(spark: SparkSession, store: str, version: str, metadata: dict, created_at=None,
+                   registration: str | None = None) -> None:
+    """Add a version with its metadata to the registry history; the time defaults to now.
+
+    ``registration`` names the run that registers, by default the version
+    itself.  When a stopped run registers again, its row is replaced; another
+    run adds a row.
+    """
     row = spark.createDataFrame(
         [(version, metadata.get("revision"), json.dumps(metadata | {"version": version}, default=str, sort_keys=True))],
         "version string, revision string, metadata string",
     ).withColumn("created_at", F.current_timestamp() if created_at is None else F.lit(created_at).cast("timestamp"))
-    row.write.mode("append").parquet(os.path.join(store, "history"))
+    _write_registrations(row.withColumn("registration", F.lit(registration or version)), store)
 
 
 def save_model(spark: SparkSession, store: str, version: str, model_items: DataFrame,
@@ -218,7 +233,8 @@ def registered_runs(spark: SparkSession, store: str) -> DataFrame:
 
 
 def model_versions(spark: SparkSession, store: str) -> DataFrame:
-    return spark.read.parquet(os.path.join(store, "history"))
+    """All registrations: ``version, revision, metadata, created_at``."""
+    return spark.read.parquet(os.path.join(store, "history")).drop("registration")
 
 
 def resolve_version(spark: SparkSession, store: str, version: str | None = None) -> str:

@@ -22,7 +22,7 @@ from civicrank.operators import factors
 from civicrank.operators import requests as req
 from civicrank.operators import sketches
 from civicrank.operators import slates as slates_ops
-from civicrank.plans import pipeline
+from civicrank.plans import pipeline, timings, tuning
 from civicrank.plans.context import Inputs
 from civicrank.sources.sinks import new_run_folder, write_table
 
@@ -257,7 +257,7 @@ def check_slate_orphans(spark: SparkSession, root: str) -> DataFrame:
 
 
 def post_scoring_gate(spark: SparkSession, root: str) -> DataFrame:
-    """Five checks per published batch; the report is written before any refusal."""
+    """Five checks per batch; the report is written, then only batches that pass go to the store beside it."""
     x = Inputs(spark, root, P)
     receipts = quality.first_valid_receipts(x.ratings, x.catalogue, P)
     report = slates_ops.post_scoring_gate(
@@ -265,7 +265,9 @@ def post_scoring_gate(spark: SparkSession, root: str) -> DataFrame:
         slates_ops.eligible_at_release(x.published, receipts), P)
     out = new_run_folder(spark, "post_scoring")
     report.write.mode("overwrite").json(os.path.join(out, "report"))
-    return spark.read.schema(report.schema).json(os.path.join(out, "report"))
+    report = spark.read.schema(report.schema).json(os.path.join(out, "report"))
+    lineage.publish_slates(slates_ops.accepted_slates(x.slates.select(*lineage.SLATE_COLUMNS), report), os.path.join(out, "slates"))
+    return report
 
 
 # --------------------------------------------------------------- lineage
@@ -454,6 +456,17 @@ def recommend_batch_run(spark: SparkSession, root: str) -> DataFrame:
     return pipeline.summary_frame(spark, result)
 
 
+def run_stage_timings(spark: SparkSession, root: str) -> DataFrame:
+    """Wall time and rows of each stage of one whole batch run, also added to the history of timings."""
+    folder = new_run_folder(spark, "timed_run")
+    return timings.timed_run(spark, root, os.path.join(folder, "run"), _batch_id(), os.path.join(folder, "timings"), P)
+
+
+def tune_model(spark: SparkSession, root: str) -> DataFrame:
+    """Ranking quality of the hybrid model over a grid of ranks and half-lives, the best setting marked."""
+    return tuning.tune(Inputs(spark, root, P), new_run_folder(spark, "tuning"), params=P)
+
+
 # ------------------------------------------------------------- sketches
 
 def approx_profile_quantiles(spark: SparkSession, root: str) -> DataFrame:

@@ -81,10 +81,10 @@ def store_model(x: Inputs, store: str, version: str, params: Params = Params(),
     """Fit the model and store its tables under ``version``; the result reads the stored tables."""
     model = fit(x, params)
     lineage.save_model_tables(store, version, model.items, model.users)
-    return stored_model(x.spark, store, version, model.k)
+    return stored_model(x.spark, store, version)
 
 
-def stored_model(spark: SparkSession, store: str, version: str, k: int) -> Model:
+def stored_model(spark: SparkSession, store: str, version: str) -> Model:
     """The stored tables of ``version``; an error if one of them was never written."""
     tables = []
     for name in ("model_users", "model_items"):
@@ -92,7 +92,8 @@ def stored_model(spark: SparkSession, store: str, version: str, k: int) -> Model
         if not path_exists(spark, os.path.join(path, f"version={version}")):
             raise FileNotFoundError(f"no {name} of version {version} in {store}")
         tables.append(spark.read.parquet(path).where(F.col("version") == version).drop("version"))
-    return Model(version, k, *tables)
+    first = tables[1].select(F.size("factors").alias("k")).first()
+    return Model(version, first.k if first else 0, *tables)
 
 
 def train_hybrid_model(x: Inputs, store: str, version: str, params: Params = Params(),
@@ -193,7 +194,8 @@ def _stage_dir(run_dir: str, name: str) -> str:
 def run(spark: SparkSession, root: str, run_dir: str, batch_id: str, params: Params = Params(),
         start_stage: str = "validate", revision: str = "unknown", raise_on_block: bool = True,
         generated_at: str | None = None, stop_before: str | None = None, version: str | None = None,
-        created_at=None, fit: Callable[[Inputs, Params], Model] = fit_model) -> RunResult:
+        created_at=None, fit: Callable[[Inputs, Params], Model] = fit_model,
+        laps: dict[str, float] | None = None) -> RunResult:
     """Run the whole batch, or resume it from ``start_stage``; ``stop_before`` names a stage to stop at.
 
     Each stage writes its tables below ``run_dir``; a resumed run reads the
@@ -202,19 +204,23 @@ def run(spark: SparkSession, root: str, run_dir: str, batch_id: str, params: Par
     The input gate and the post-scoring gate write their reports before
     refusing; a batch refused by either is not published.  The model is
     registered as ``version`` (default: the batch id) at ``created_at``
-    (default: now); ``fit`` makes it.
+    (default: now); ``fit`` makes it.  ``laps`` receives the seconds of each
+    step, 0 for one that is not over.
     """
     version = version or batch_id
     t0 = time.time()
-    laps: dict[str, float] = {}
+    laps = {} if laps is None else laps
     last = {"name": None, "t": t0}
 
-    def lap(name: str) -> None:
+    def lap(name: str | None) -> None:
         now = time.time()
         if last["name"] is not None:
             laps[last["name"]] = round(now - last["t"], 3)
         last["name"], last["t"] = name, now
+        if name is not None:
+            laps[name] = 0.0
 
+    lap("load")
     if start_stage not in STAGES:
         raise ValueError(f"unknown stage {start_stage!r}; stages are {STAGES}")
     first = STAGES.index(start_stage)
@@ -223,6 +229,8 @@ def run(spark: SparkSession, root: str, run_dir: str, batch_id: str, params: Par
     # Stages kept by the inputs (items, features, popularity, truth) are written
     # once, into this run's features folder, where a resumed run finds them.
     x = Inputs(spark, root, params, stage_dir=feat_dir, resume=first > STAGES.index("features"))
+    if first <= STAGES.index("features"):
+        x.ratings, x.catalogue  # opened here, so that a missing table fails at once
     reports = _stage_dir(run_dir, "reports")
     summary: dict = {"batch_id": batch_id}
 
@@ -262,7 +270,7 @@ def run(spark: SparkSession, root: str, run_dir: str, batch_id: str, params: Par
     if first <= STAGES.index("fit"):
         model = store_model(x, store, version, params, fit)
     else:
-        model = stored_model(spark, store, version, params.n_factors)
+        model = stored_model(spark, store, version)
     summary["model_version"] = model.version
     if end <= STAGES.index("score"):
         return RunResult(batch_id, summary)
@@ -327,7 +335,7 @@ def run(spark: SparkSession, root: str, run_dir: str, batch_id: str, params: Par
         lineage.write_manifest(manifest, _stage_dir(run_dir, "publish/manifests"))
         published = True
     summary["published"] = published
-    lap("done")
+    lap(None)
     summary["stage_seconds"] = laps
     summary["elapsed_sec"] = round(time.time() - t0, 3)
     return RunResult(batch_id, summary)

@@ -1,13 +1,15 @@
 """Incremental standardization: merge arrival batches into the standard table.
 
-Batches are merged in order into a table keyed by (user, item).  A merge
-rewrites the table as a new snapshot: the previous snapshot full-outer-joined
-with the batch's per-pair aggregates (maximum score and time, added counts).
-Snapshot ``n`` depends only on snapshot ``n - 1`` and batch ``n``, so
-re-running a batch after a stop reproduces the same snapshot and leaves the
-table unchanged.  Raw value rows already merged are remembered in a keys
-table, also partitioned by batch, so a copy re-sent in a later batch is
-dropped as the batch rules drop repeats.
+A batch adds its own changes to the stored table - per pair of resident and
+program the highest score, the latest time and the number of rows - and
+touches nothing else.  Reading the table combines the changes of all batches,
+which gives the same as an upsert in order, since maxima and sums do not
+depend on it.  Changes are partitioned by batch, so repeating a batch after a
+stop replaces its own changes and leaves the table as it was.
+
+Raw value rows that earlier batches brought are remembered by the period of
+their event time.  A copy carries the same event time, so a batch is compared
+with the periods that it holds events of, not with the whole history.
 """
 
 from __future__ import annotations
@@ -21,53 +23,33 @@ from civicrank.config import Params
 from civicrank.operators import quality
 from civicrank.operators.catalogue import catalogue_ids
 from civicrank.operators.quality import KEY
+from civicrank.streaming.seen_keys import remember, unseen
 
-TABLE_COLUMNS = ["user_id", "item_id", "rating", "timestamp", "interaction_count"]
 
-
-def _snapshot_path(store: str, batch: str) -> str:
-    return os.path.join(store, "snapshots", f"batch={batch}")
-
-
-def merge_batch(spark: SparkSession, store: str, batch: str, previous: str | None,
-                rows: DataFrame, catalogue: DataFrame, params: Params = Params(),
-                known_ids: DataFrame | None = None) -> DataFrame:
-    """Merge one batch of raw rows; returns the new snapshot as written."""
+def merge_batch(spark: SparkSession, store: str, batch: str, rows: DataFrame, catalogue: DataFrame,
+                params: Params = Params(), known_ids: DataFrame | None = None) -> None:
+    """Add the changes of one batch of raw rows to the table in ``store``; batches are named in their order."""
     groups = quality.flagged_groups(rows.select(*KEY), catalogue, params, known_ids=known_ids)
-    keys_dir = os.path.join(store, "keys")
-    fresh = groups
-    if previous is not None:
-        earlier = spark.read.parquet(keys_dir).where(F.col("batch") < batch).select(*KEY)
-        cond = [groups[c].eqNullSafe(earlier[c]) for c in KEY]
-        fresh = groups.join(earlier, cond, "left_anti")
-    fresh = fresh.persist()
-    fresh.select(*KEY, F.lit(batch).alias("batch")).write.mode("overwrite") \
-        .option("partitionOverwriteMode", "dynamic").partitionBy("batch").parquet(keys_dir)
-    clean = quality.clean_from_groups(fresh)
-    new = clean.groupBy("user_id", "item_id").agg(
-        F.max("rating").alias("n_rating"), F.max("timestamp").alias("n_ts"),
-        F.count(F.lit(1)).alias("n_count"))
-    if previous is None:
-        merged = new.select("user_id", "item_id", F.col("n_rating").alias("rating"),
-                            F.col("n_ts").alias("timestamp"), F.col("n_count").alias("interaction_count"))
-    else:
-        old = spark.read.parquet(_snapshot_path(store, previous))
-        j = old.join(new, ["user_id", "item_id"], "full_outer")
-        merged = j.select(
-            "user_id", "item_id",
-            F.greatest("rating", "n_rating").alias("rating"),
-            F.greatest("timestamp", "n_ts").alias("timestamp"),
-            (F.coalesce("interaction_count", F.lit(0)) + F.coalesce("n_count", F.lit(0)))
-            .alias("interaction_count"))
-    path = _snapshot_path(store, batch)
-    merged.select(*TABLE_COLUMNS).write.mode("overwrite").parquet(path)
+    keys = os.path.join(store, "keys")
+    fresh = unseen(groups, keys, batch).persist()
+    remember(fresh, keys, batch)
+    quality.clean_from_groups(fresh).groupBy("user_id", "item_id").agg(
+        F.max("rating").alias("rating"), F.max("timestamp").alias("timestamp"), F.count(F.lit(1)).alias("interaction_count")
+    ).withColumn("batch", F.lit(batch)).write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
+        .partitionBy("batch").parquet(os.path.join(store, "changes"))
     fresh.unpersist()
-    return spark.read.parquet(path)
+
+
+def read_standard(spark: SparkSession, store: str) -> DataFrame:
+    """The standard table after all merged batches."""
+    return spark.read.parquet(os.path.join(store, "changes")).groupBy("user_id", "item_id").agg(
+        F.max("rating").alias("rating"), F.max("timestamp").alias("timestamp"),
+        F.sum("interaction_count").alias("interaction_count"))
 
 
 def merge_in_order(spark: SparkSession, store: str, batches: list[tuple[str, DataFrame]],
                    catalogue: DataFrame, params: Params = Params()) -> DataFrame:
-    """Merge ``(batch name, rows)`` pairs in name order; returns the final table.
+    """Merge ``(batch name, rows)`` pairs in name order; returns the table.
 
     The catalogue's distinct ids are computed once and stored in the store,
     not once per batch.
@@ -75,9 +57,6 @@ def merge_in_order(spark: SparkSession, store: str, batches: list[tuple[str, Dat
     ids_path = os.path.join(store, "catalogue_ids")
     catalogue_ids(catalogue).write.mode("overwrite").parquet(ids_path)
     known_ids = spark.read.parquet(ids_path)
-    previous = None
-    out = None
     for name, rows in sorted(batches, key=lambda b: b[0]):
-        out = merge_batch(spark, store, name, previous, rows, catalogue, params, known_ids)
-        previous = name
-    return out
+        merge_batch(spark, store, name, rows, catalogue, params, known_ids)
+    return read_standard(spark, store)

@@ -8,11 +8,11 @@ arriving Parquet files.  Each micro-batch is validated with the batch rules
   stream: a key already stored by an earlier micro-batch is a duplicate even
   if it arrives months later;
 * every dropped row with its reasons -> ``<out>/quarantine``;
-* the distinct value rows seen -> ``<out>/keys``.
+* the distinct value rows seen -> ``<out>/keys``, by period of their event time.
 
 All three are partitioned by the micro-batch id and written with dynamic
 partition overwrite, and a micro-batch only compares against keys of
-*earlier* micro-batches.  When the query restarts from its checkpoint and
+*earlier* micro-batches in the periods that it has events of.  When the query restarts from its checkpoint and
 replays an unfinished micro-batch, it rewrites exactly that batch's
 partitions, so no row is lost or doubled.
 """
@@ -29,33 +29,22 @@ from civicrank.config import Params
 from civicrank.functions.columns import rating_as_long
 from civicrank.operators import quality
 from civicrank.operators.quality import KEY
-from civicrank.sources.sinks import path_exists
+from civicrank.streaming.seen_keys import earlier, remember
 
 RATINGS_STREAM_SCHEMA = "user_id long, item_id long, rating string, timestamp long, received_at timestamp"
 
-KEYS_SCHEMA = "user_id long, item_id long, rating string, timestamp long, batch_id long"
-
-
 def _write_partition(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
         .partitionBy("batch_id").parquet(path)
 
 
-def _seen_keys(spark: SparkSession, keys_path: str, batch_id: int) -> DataFrame | None:
-    """Keys stored by earlier micro-batches, or None before the first; a failed read fails the batch."""
-    if not path_exists(spark, keys_path):
-        return None
-    keys = spark.read.schema(KEYS_SCHEMA).parquet(keys_path)
-    return keys.where(F.col("batch_id") < batch_id).select(*KEY)
-
-
 def validate_micro_batch(batch: DataFrame, batch_id: int, catalogue: DataFrame, out: str,
                          params: Params = Params()) -> None:
     """Validate one micro-batch and write its clean, quarantined and key rows."""
-    spark = batch.sparkSession
     rows = batch.withColumn("_rid", F.monotonically_increasing_id()).persist()
     groups = quality.flagged_groups(rows, catalogue, params, with_first_row=True)
-    seen = _seen_keys(spark, os.path.join(out, "keys"), batch_id)
+    name = f"{batch_id:012d}"  # so that names sort as the batches do
+    seen = earlier(rows, os.path.join(out, "keys"), name)
     if seen is not None:
         seen = seen.withColumn("_seen", F.lit(True))
         cond = [groups[c].eqNullSafe(seen[c]) for c in KEY]
@@ -85,8 +74,7 @@ def validate_micro_batch(batch: DataFrame, batch_id: int, catalogue: DataFrame,
                         reasons.alias("reasons"), bid).where(F.size("reasons") > 0)
     _write_partition(rejected, os.path.join(out, "quarantine"))
 
-    keys = groups.where(~F.col("_seen")).select(*KEY, bid)
-    _write_partition(keys, os.path.join(out, "keys"))
+    remember(groups.where(~F.col("_seen")), os.path.join(out, "keys"), name)
     groups.unpersist()
     rows.unpersist()
 
