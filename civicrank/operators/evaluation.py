@@ -165,6 +165,29 @@ def intra_list_diversity(slates: DataFrame, content_items: DataFrame, k: int = 1
     return per.select("batch_id", "user_id", div.alias("diversity"))
 
 
+def vector_diversity(slates: DataFrame, vectors: DataFrame, k: int = 10) -> DataFrame:
+    """1 - mean pairwise cosine of a slate's top-k programs, for any vectors (``item_id, factors array<double>``).
+
+    The squared length of the sum of unit vectors holds the cosines of all
+    ordered pairs besides one 1 for each vector, so a sum per slate and
+    dimension replaces the comparison of pairs.  Zero vectors have cosine 0;
+    programs without a vector are skipped; slates with fewer than two others
+    have diversity 0.
+    """
+    length = F.sqrt(F.aggregate("factors", F.lit(0.0), lambda total, x: total + x * x))
+    units = vectors.withColumn("_length", length).select(
+        "item_id", F.when(F.col("_length") > 0, F.transform("factors", lambda x: x / F.col("_length"))).alias("unit"))
+    rows = slates.where(F.col("rank") <= k).select("batch_id", "user_id", "item_id").join(units, "item_id")
+    sizes = rows.groupBy("batch_id", "user_id").agg(F.count(F.lit(1)).alias("n"), F.count("unit").alias("filled"))
+    sums = rows.select("batch_id", "user_id", F.posexplode("unit").alias("d", "x")).groupBy("batch_id", "user_id", "d").agg(
+        F.sum("x").alias("x")).groupBy("batch_id", "user_id").agg(F.sum(F.col("x") * F.col("x")).alias("square"))
+    cosines = (F.coalesce("square", F.lit(0.0)) - F.col("filled")) / (F.col("n") * (F.col("n") - 1))
+    found = sizes.join(sums, ["batch_id", "user_id"], "left").select(
+        "batch_id", "user_id", F.when(F.col("n") < 2, 0.0).otherwise(1 - cosines).alias("diversity"))
+    return slate_users(slates).join(found, ["batch_id", "user_id"], "left").select(
+        "batch_id", "user_id", F.coalesce("diversity", F.lit(0.0)).alias("diversity"))
+
+
 def slate_users(slates: DataFrame) -> DataFrame:
     """Every (batch, user) that has a slate, to keep users with no train programs."""
     return slates.select("batch_id", "user_id").distinct()

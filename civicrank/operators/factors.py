@@ -13,31 +13,36 @@ a product with the confidence matrix ``A`` is a join and a grouped sum
   whole of ``A^T A`` is such a small matrix itself: every partition
   accumulates it over blocks of its users' sparse rows, and one pass gives the
   exact solution.
-* ``top_n_by_factors`` - scores each user against every item in blocks of
-  users, masks seen items and keeps only the best N (plus exact ties), so the
-  users x items score matrix is never materialised.
+* ``top_n_by_factors`` - finds each user's best N unseen items (plus exact
+  ties) in blocks of users and items.  Items come in order of the length of
+  their vectors, and blocks that cannot hold a better score are skipped.
 """
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from civicrank.operators.frames import TooLargeError, collect_bounded
+from civicrank.operators.frames import TooLargeError, collect_bounded, dense_index
 from civicrank.session import ship_library
 from civicrank.sources.sinks import scratch_root
 
 # Largest item count solved through the items x items Gramian (32 MB on the driver).
 GRAMIAN_MAX_ITEMS = 2000
 # Largest item-side matrix broadcast to every task, in bytes.
-BROADCAST_MAX_BYTES = 512 * 1024 * 1024
-# Users multiplied together in one dense block inside a task.
+BROADCAST_MAX_BYTES = 128 * 1024 * 1024
+# Users and items multiplied together in one dense block inside a task.
 USER_BLOCK = 256
+ITEM_BLOCK = 1024
+# Scores this close count as equal until they are ranked.
+TIE = 2e-9
 
 
 class SvdError(ValueError):
@@ -321,40 +326,70 @@ def explained_variance(users_f: DataFrame, confidence: DataFrame, k: int) -> Dat
                     F.when(F.col("den") > 0, F.col("num") / F.col("den")).otherwise(F.lit(0.0)).alias("explained"))
 
 
-def _best_items(uid, fac, seen_l, item_ids, vv, n):
-    """Best ``n`` unseen items (plus near ties) for each user of one block.
-
-    ``uid`` are user ids, ``fac`` their factor lists, ``seen_l`` their seen
-    item ids; ``item_ids`` (ascending) and ``vv`` the items and their factors.
-    Yields ``(users, items, scores)`` arrays.
+@dataclass
+class ItemsByNorm:
+    """Item vectors in descending order of length, so that a search can stop early."""
+
+    ids: np.ndarray
+    vectors: np.ndarray
+    norms: np.ndarray
+    by_id: np.ndarray       # places of the items in ascending order of id
+
+    @classmethod
+    def of(cls, ids: np.ndarray, vectors: np.ndarray) -> ItemsByNorm:
+        norms = np.linalg.norm(vectors, axis=1)
+        order = np.argsort(-norms, kind="stable")
+        return cls(ids[order], vectors[order], norms[order], np.argsort(ids[order]))
+
+    def places(self, ids: np.ndarray) -> np.ndarray:
+        """The place of each id, or -1 if there is no such item."""
+        if not len(self.ids):
+            return np.full(len(ids), -1)
+        at = self.by_id[np.minimum(np.searchsorted(self.ids, ids, sorter=self.by_id), len(self.ids) - 1)]
+        return np.where(self.ids[at] == ids, at, -1)
+
+
+def best_items(factors: pa.Array, seen: pa.Array, items: ItemsByNorm, n: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, int]:
+    """Best ``n`` unseen items, and all that tie with the last, for each user: ``(row, item, score)`` and the products taken.
+
+    No product exceeds the lengths of its two vectors.  Items come in blocks
+    from the longest vectors down, and a user is done when the next block
+    cannot reach the n-th best score so far.  A null vector scores 0.
     """
-    width = vv.shape[1]
-    for s0 in range(0, len(uid), USER_BLOCK):
-        e0 = min(s0 + USER_BLOCK, len(uid))
-        um = np.array([f if f is not None else np.zeros(width) for f in fac[s0:e0]],
-                      dtype=np.float64).reshape(e0 - s0, width)
-        sc = um @ vv.T
-        out_u, out_i, out_s = [], [], []
-        for r in range(e0 - s0):
-            row = sc[r]
-            sl = seen_l[s0 + r]
-            mask = np.ones(len(row), dtype=bool)
-            if sl is not None and len(sl) and len(item_ids):
-                at = np.minimum(np.searchsorted(item_ids, sl), len(item_ids) - 1)
-                mask[at[item_ids[at] == sl]] = False
-            cand = np.flatnonzero(mask)
-            if len(cand) == 0:
-                continue
-            vals = row[cand]
-            if len(cand) > n:
-                kth = np.partition(vals, len(vals) - n)[len(vals) - n]
-                keep = vals >= kth - 2e-9
-                cand, vals = cand[keep], vals[keep]
-            out_u.append(np.full(len(cand), uid[s0 + r], dtype=np.int64))
-            out_i.append(item_ids[cand])
-            out_s.append(vals)
-        if out_u:
-            yield np.concatenate(out_u), np.concatenate(out_i), np.concatenate(out_s)
+    users = np.zeros((len(factors), items.vectors.shape[1]))
+    given = factors.is_valid().to_numpy(zero_copy_only=False)
+    users[given] = _matrix(factors.drop_null()) if given.any() else 0.0
+    lengths = pc.fill_null(pc.list_value_length(seen), 0).to_numpy(zero_copy_only=False)
+    masked = items.places(seen.flatten().to_numpy(zero_copy_only=False)) if lengths.any() else np.zeros(0, np.int64)
+    masked_row = np.repeat(np.arange(len(users)), lengths)
+    reach = np.linalg.norm(users, axis=1) * (1 + 1e-12)
+    best = np.full((len(users), n), -np.inf)
+    found, products = [], 0
+    for low in range(0, len(items.ids), ITEM_BLOCK):
+        open_rows = np.flatnonzero(reach * items.norms[low] >= best.min(axis=1) - TIE)
+        if not len(open_rows):
+            break
+        scores = users[open_rows] @ items.vectors[low:low + ITEM_BLOCK].T
+        products += scores.size
+        place = np.full(len(users), -1)
+        place[open_rows] = np.arange(len(open_rows))
+        here = (masked >= low) & (masked < low + ITEM_BLOCK) & (place[masked_row] >= 0)
+        scores[place[masked_row[here]], masked[here] - low] = -np.inf
+        both = np.concatenate((best[open_rows], scores), axis=1)
+        best[open_rows] = np.partition(both, both.shape[1] - n, axis=1)[:, both.shape[1] - n:]
+        row, item = np.nonzero((scores >= best[open_rows].min(axis=1)[:, None] - TIE) & (scores > -np.inf))
+        found.append((open_rows[row], low + item, scores[row, item]))
+    row, item, score = (np.concatenate(part) for part in zip(*found)) if found else (np.zeros(0, int), np.zeros(0, int), np.zeros(0))
+    stays = score >= best.min(axis=1)[row] - TIE
+    return row[stays], items.ids[item[stays]], score[stays], products
+
+
+def _search(batch: pa.RecordBatch, items: ItemsByNorm, n: int):
+    for start in range(0, batch.num_rows, USER_BLOCK):
+        part = batch.slice(start, USER_BLOCK)
+        row, item, score, _ = best_items(part.column("factors"), part.column("seen"), items, n)
+        yield pa.RecordBatch.from_arrays([part.column("user_id").take(pa.array(row)), pa.array(item, pa.int64()), pa.array(score)],
+                                         ["user_id", "item_id", "score"])
 
 
 def top_n_by_factors(users: DataFrame, item_factors: DataFrame, n: int,
@@ -381,30 +416,20 @@ def top_n_by_factors(users: DataFrame, item_factors: DataFrame, n: int,
         u = u.join(s, "user_id", "left")
     else:
         u = u.withColumn("seen", F.lit(None).cast("array<bigint>"))
-    item_bytes = n_items * (k + 1) * 8
-    if item_bytes > max_broadcast_bytes:
+    if n_items * (k + 1) * 8 > max_broadcast_bytes:
         return _top_n_blocked(u, item_factors, n, n_items, k, max_broadcast_bytes)
 
     spark = users.sparkSession
-    rows = collect_bounded(item_factors.select("item_id", "factors").orderBy("item_id"),
-                           n_items, "item factors")
-    ids = np.array([r.item_id for r in rows], dtype=np.int64)
-    v = np.array([r.factors for r in rows], dtype=np.float64) if rows else np.zeros((0, 0))
-    bv = spark.sparkContext.broadcast((ids, v))
-    out_schema = pa.schema([("user_id", pa.int64()), ("item_id", pa.int64()), ("score", pa.float64())])
+    rows = item_factors.select("item_id", "factors").toArrow().combine_chunks()
+    shared = spark.sparkContext.broadcast(_items_of(rows, k))
+    ship_library(spark)
+    return u.mapInArrow(lambda batches: (found for b in batches for found in _search(b, shared.value, n)),
+                        "user_id long, item_id long, score double")
 
-    def part(batches):
-        item_ids, vv = bv.value
-        for b in batches:
-            uid = b.column("user_id").to_numpy(zero_copy_only=False)
-            fac = b.column("factors").to_pylist()
-            seen_l = b.column("seen").to_pylist()
-            for cu, ci, cs in _best_items(uid, fac, seen_l, item_ids, vv, n):
-                yield pa.RecordBatch.from_arrays([pa.array(cu), pa.array(ci), pa.array(cs)],
-                                                 schema=out_schema)
 
-    ship_library(spark)
-    return u.mapInArrow(part, "user_id long, item_id long, score double")
+def _items_of(rows: pa.Table, k: int) -> ItemsByNorm:
+    vectors = pa.concat_arrays(rows["factors"].chunks) if len(rows) else pa.array([], pa.list_(pa.float64()))
+    return ItemsByNorm.of(rows["item_id"].to_numpy(), _matrix(vectors) if len(rows) else np.zeros((0, k)))
 
 
 def _top_n_blocked(u: DataFrame, item_factors: DataFrame, n: int, n_items: int, k: int,
@@ -420,18 +445,10 @@ def _top_n_blocked(u: DataFrame, item_factors: DataFrame, n: int, n_items: int,
     ``n`` (plus ties); the caller's top-N per user merges the ``B`` lists.
     Shuffle volume is users x B + items x S, both chosen from the sizes.
     """
-    import math
-
-    import pandas as pd
-
-    from civicrank.operators.frames import dense_index
-
-    spark = u.sparkSession
     row_bytes = (k + 1) * 8
     per_block = max(1, block_bytes // row_bytes)
     n_blocks = max(1, math.ceil(n_items / per_block))
-    n_users = u.count()
-    n_buckets = max(1, math.ceil(n_users * row_bytes / block_bytes))
+    n_buckets = max(1, math.ceil(u.count() * row_bytes / block_bytes))
 
     items = dense_index(item_factors.select("item_id", "factors"), ["item_id"], "_idx")
     items = items.select("item_id", "factors", F.floor(F.col("_idx") / F.lit(per_block)).cast("int").alias("_blk"),
@@ -440,26 +457,13 @@ def _top_n_blocked(u: DataFrame, item_factors: DataFrame, n: int, n_items: int,
                        F.pmod(F.xxhash64("user_id"), F.lit(n_buckets)).cast("int").alias("_bkt"),
                        F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1))).alias("_blk"))
 
-    def block(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
-        cols = {"user_id": [], "item_id": [], "score": []}
-        if len(left) and len(right):
-            right = right.sort_values("item_id")
-            item_ids = right["item_id"].to_numpy(dtype=np.int64)
-            vv = np.array([np.asarray(f, dtype=np.float64) for f in right["factors"]]).reshape(len(right), k)
-            seen_l = [list(x) if x is not None else None for x in left["seen"]]
-            fac = [list(f) if f is not None else None for f in left["factors"]]
-            for cu, ci, cs in _best_items(left["user_id"].to_numpy(dtype=np.int64), fac, seen_l,
-                                          item_ids, vv, n):
-                cols["user_id"].append(cu)
-                cols["item_id"].append(ci)
-                cols["score"].append(cs)
-        if not cols["user_id"]:
-            return pd.DataFrame({"user_id": pd.Series([], dtype="int64"),
-                                 "item_id": pd.Series([], dtype="int64"),
-                                 "score": pd.Series([], dtype="float64")})
-        return pd.DataFrame({c: np.concatenate(v) for c, v in cols.items()})
+    def block(left: pa.Table, right: pa.Table) -> pa.Table:
+        ranked = _items_of(right, k)
+        return pa.Table.from_batches(
+            [found for b in left.combine_chunks().to_batches() for found in _search(b, ranked, n)],
+            pa.schema([("user_id", pa.int64()), ("item_id", pa.int64()), ("score", pa.float64())]))
 
-    ship_library(spark)
+    ship_library(u.sparkSession)
     return (users_b.groupBy("_blk", "_bkt")
             .cogroup(items.groupBy("_blk", "_bkt"))
-            .applyInPandas(block, "user_id long, item_id long, score double"))
+            .applyInArrow(block, "user_id long, item_id long, score double"))

@@ -213,6 +213,12 @@ def intra_list_diversity(spark: SparkSession, root: str) -> DataFrame:
     return evaluation.diversity_of_all_slates(x.slates, x.content, P.k)
 
 
+def slate_taste_diversity(spark: SparkSession, root: str) -> DataFrame:
+    """How varied each published top-10 list is by who uses its programs: programs of one audience count as alike."""
+    x = Inputs(spark, root, P)
+    return evaluation.vector_diversity(x.slates, factors.fit_factors(x.confidence, P.n_factors, P.seed).items, P.k)
+
+
 def cold_start_slice(spark: SparkSession, root: str) -> DataFrame:
     x, b = _evaluable(spark, root)
     return evaluation.cold_start_slice(x.slates, x.history, x.truth, P.k, b)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from civicrank.operators import factors
@@ -122,3 +123,21 @@ def test_top_n_by_factors_odd_users(spark, bound):
     got = {(r.user_id, r.rank): (r.item_id, r.score)
            for r in top_n_per_group(cands, ["user_id"], 2, ranking_order()).collect()}
     assert got == {(1, 1): (10, 0.0), (1, 2): (11, 0.0), (3, 1): (10, 2.0), (3, 2): (11, 0.5)}
+
+
+def test_search_skips_short_vectors_and_loses_nothing(monkeypatch):
+    monkeypatch.setattr(factors, "ITEM_BLOCK", 50)
+    rng = np.random.default_rng(9)
+    v = rng.normal(size=(2000, 8)) / np.arange(1, 2001)[:, None]
+    v[1500] = v[3]
+    ids = rng.permutation(2000)
+    u = rng.normal(size=(30, 8))
+    seen = [rng.choice(2000, 5).tolist() if i % 3 else None for i in range(30)]
+    row, item, score, products = factors.best_items(
+        pa.array(u.tolist(), pa.list_(pa.float64())), pa.array(seen, pa.list_(pa.int64())), factors.ItemsByNorm.of(ids, v), 10)
+    for i in range(30):
+        scores = {int(ids[j]): s for j, s in enumerate(v @ u[i]) if ids[j] not in (seen[i] or [])}
+        last = sorted(scores.values())[-10]
+        assert set(item[row == i].tolist()) == {j for j, s in scores.items() if s >= last - factors.TIE}
+        assert np.allclose(score[row == i], [scores[j] for j in item[row == i].tolist()])
+    assert products < 30 * 2000 / 4

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import itertools
 import math
 import random
 
+import numpy as np
 import pytest
 
 from civicrank.operators import evaluation
@@ -51,3 +53,17 @@ def test_coverage_counts_programs_in_any_list(spark, lists):
     train = spark.createDataFrame([(1, item) for item in range(100, 160)], "user_id long, item_id long")
     seen = {item for items in lists[0].values() for item in items[:10]}
     assert evaluation.catalogue_coverage(slates, train, 10).first().coverage == pytest.approx(len(seen) / 60, abs=1e-6)
+
+
+def test_vector_diversity_equals_pairwise_cosines(spark):
+    rng = np.random.default_rng(4)
+    vectors = {i: rng.normal(size=5) * (i % 7 > 0) for i in range(30)}
+    slates = {u: rng.choice(40, size=rng.integers(1, 14)).tolist() for u in range(25)}
+    rows = [("b", u, item, rank) for u, items in slates.items() for rank, item in enumerate(items, 1)]
+    got = {r.user_id: r.diversity for r in evaluation.vector_diversity(
+        spark.createDataFrame(rows, "batch_id string, user_id long, item_id long, rank int"),
+        spark.createDataFrame([(i, v.tolist()) for i, v in vectors.items()], "item_id long, factors array<double>")).collect()}
+    for user, items in slates.items():
+        kept = [vectors[i] for i in items[:10] if i in vectors]
+        cosines = [a @ b / max(np.linalg.norm(a) * np.linalg.norm(b), 1e-300) for a, b in itertools.combinations(kept, 2)]
+        assert got[user] == pytest.approx(1 - np.mean(cosines) if cosines else 0.0, abs=1e-9)
