@@ -7,7 +7,9 @@ Windows whose fingerprint is selected in one place only cannot repeat and
 are left out early.  The others are matched whole, once anchored at their
 first and once at their last line; overlapping matches join into runs, which
 extends each match in both directions as far as the text agrees.  The first
-occurrence of a run in order of document and line stays, later ones go.
+occurrence of a run in order of document and line stays, later ones go.  Where
+a text repeats itself with overlaps, lines of a first occurrence stay even if
+they also belong to a later copy of another run of the same text.
 
 Everything runs as DataFrame operations.
 """
@@ -70,7 +72,7 @@ def repeated_runs(docs: DataFrame, min_words: int = MIN_WORDS, text: str = "text
     shared = windows.join(marks, "mark", "left_semi")
     place = F.struct("_doc", "_copy", "start")
     first = shared.groupBy("content").agg(F.min(place).alias("original"), F.count("*").alias("times")).where("times > 1")
-    later = shared.join(first.drop("times"), "content").where(place != F.col("original"))
+    later = _without_first_copies(shared.join(first.drop("times"), "content").withColumn("place", place))
     before = Window.partitionBy("_doc", "_copy").orderBy("start", "end")
     reach = F.max("end").over(before.rowsBetween(Window.unboundedPreceding, -1))
     opened = later.select("_doc", "_copy", "start", "end", F.coalesce(F.col("start") > reach, F.lit(True)).alias("new"))
@@ -78,6 +80,19 @@ def repeated_runs(docs: DataFrame, min_words: int = MIN_WORDS, text: str = "text
         F.min("start").alias("start"), F.max("end").alias("end")).drop("run")
 
 
+def _without_first_copies(matches: DataFrame) -> DataFrame:
+    """The later copies among the matches; copies of the own text lose lines that a first occurrence holds."""
+    by_start = Window.partitionBy("_doc", "_copy").orderBy("start")
+    is_first = F.col("place") == F.col("original")
+    held_to = F.max(F.when(is_first, F.col("end"))).over(by_start.rangeBetween(Window.unboundedPreceding, 0))
+    held_from = F.min(F.when(is_first, F.col("start"))).over(by_start.rangeBetween(1, Window.unboundedFollowing))
+    own = F.col("original._doc").eqNullSafe(F.col("_doc")) & (F.col("original._copy") == F.col("_copy"))
+    return matches.withColumns({"held_to": held_to, "held_from": held_from}).where(~is_first).select(
+        "_doc", "_copy",
+        F.when(own, F.greatest("start", F.col("held_to") + 1)).otherwise(F.col("start")).alias("start"),
+        F.when(own, F.least("end", F.col("held_from") - 1)).otherwise(F.col("end")).alias("end")).where("start <= end")
+
+
 def _keyed(docs: DataFrame, text: str, key: str) -> DataFrame:
     return docs.select(F.col(key).alias("_doc"), F.xxhash64(F.col(text)).alias("_copy"), F.col(text).alias("_text"))
 

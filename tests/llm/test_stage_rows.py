@@ -45,6 +45,34 @@ def test_repeated_rows_lose_the_passage_they_share_with_an_earlier_text(spark):
     assert texts(line_dedup.drop_repeated_lines(docs)) == sorted(["", own, own, passage])
 
 
+def plain_line_dedup(documents, size):
+    """Lines left of each document, all windows of ``size`` lines compared; lines are equally long."""
+    places = {}
+    for doc, lines in enumerate(documents):
+        for at in range(len(lines) - size + 1):
+            places.setdefault(tuple(lines[at:at + size]), []).append((doc, at))
+    gone, held = set(), set()
+    repeated = [found for found in places.values() if len(found) > 1]
+    for (doc, at), *_ in repeated:
+        held |= {(doc, at + i) for i in range(size)}
+    for first, *later in repeated:
+        for doc, at in later:
+            lines = {(doc, at + i) for i in range(size)}
+            gone |= lines - held if doc == first[0] else lines
+    return [[line for at, line in enumerate(lines) if (doc, at) not in gone] for doc, lines in enumerate(documents)]
+
+
+def test_repeated_runs_match_comparison_of_all_windows(spark):
+    draw = random.Random(6)
+    documents = ["ABABA", "BA", *("".join(draw.choices("ABCDEFGH", k=draw.randrange(12))) for _ in range(60))]
+    assert ["".join(left) for left in plain_line_dedup(documents[:2], 2)] == ["ABA", ""]
+    for size in (2, 3):
+        docs = rows(spark, [(doc, "\n".join(f"{letter} x x x x" for letter in lines)) for doc, lines in enumerate(documents)])
+        left = {row.doc_id: row.text for row in line_dedup.drop_repeated_lines(docs, min_words=5 * size).collect()}
+        assert [[line[0] for line in left[doc].split("\n") if line] for doc in range(len(documents))] == \
+            plain_line_dedup(documents, size)
+
+
 def test_mix_counts_copies_anew(spark):
     docs = rows(spark, [(None, prose(seed, 50)) for seed in range(30, 40)] + [(1, prose(40, 50))] * 2)
     found = corpus_pipeline.mixture(spark, docs, "").collect()
