@@ -1,17 +1,18 @@
 """Search of training texts for passages of a benchmark, edited copies included.
 
-All word n-grams of the benchmark items are seeds, as any of them may be the
-one that an edited copy has kept.  Where a text contains a seed and enough of
-the item's words around it, these are aligned with the item by Smith-Waterman,
-which tolerates changed, added and missing words.
+The rarest word n-grams of each benchmark item are its seeds: a first pass
+counts how often the texts hold the items' n-grams, and each item leaves out
+its most frequent ones, as far as every edited copy that still matches keeps a
+seed.  Where a text contains a seed and enough of the item's words around it,
+these are aligned with the item by Smith-Waterman, which tolerates changed,
+added and missing words.
 
 The benchmark is the query set: it is taken in blocks of bounded size, each
-sent to all tasks and held against every text.
+sent to all tasks and joined there with every text.
 """
 
 from __future__ import annotations
 
-from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -26,6 +27,8 @@ from civicrank.session import ship_library
 
 BLOCK_WORDS = 500_000
 SLICE_BYTES = 8 << 20
+#: Words, or places of seeds, that are handled at once.
+CHUNK = 4 << 20
 
 
 @dataclass(frozen=True)
@@ -41,13 +44,22 @@ class MatchRule:
     penalty: float = 0.5
     similarity: float = 0.6
 
+    def spare_seeds(self, size: int) -> int:
+        """How many of the n-grams of an item of ``size`` words can go so that each match keeps one of the others.
+
+        A match has so many changed or missing words at most that its score
+        still suffices, and each of them breaks up to ``seed`` n-grams.
+        """
+        changed = int((1 - self.similarity) * size / (1 + self.penalty))
+        return max(0, size - self.seed - self.seed * changed)
+
     def most_added(self, size: int, limit: int) -> int:
         """How many words a match of an item of ``size`` words can have besides the item's, at most ``limit``."""
         return min(limit, int((1 - self.similarity) * size / self.penalty) + 1) if self.penalty else limit
 
 
 class Items:
-    """A block of benchmark items, with word numbers and seeds."""
+    """A block of benchmark items, with word numbers and the places of their n-grams."""
 
     def __init__(self, ids: list, texts: list[str | None], rule: MatchRule):
         words, counts = split_words(pa.array(texts, pa.string()))
@@ -56,24 +68,53 @@ class Items:
         self.words = pc.unique(lower)
         numbers = pc.index_in(lower, value_set=self.words).to_numpy(zero_copy_only=False).astype(np.int64)
         self.texts = np.split(numbers, np.cumsum(counts)[:-1])
+        self.sizes = counts
+        self.added = np.array([rule.most_added(size, CHUNK) for size in counts.tolist()], np.int64)
+        self.short = {size for size in counts.tolist() if 0 < size < rule.seed}
         grams = [ngrams(item, len(self.words), min(rule.seed, max(len(item), 1))) for item in self.texts]
-        self.short = {len(item) for item in self.texts if 0 < len(item) < rule.seed}
-        self.places: dict[int, list[tuple[int, int]]] = defaultdict(list)
-        for item, found in enumerate(grams):
-            for at, gram in enumerate(found.tolist()):
-                self.places[gram].append((item, at))
-        self.seeds = np.array(sorted(self.places), np.int64)
+        self._place(np.concatenate(grams), np.repeat(np.arange(len(ids)), [len(g) for g in grams]),
+                    np.concatenate([np.arange(len(g)) for g in grams]))
+        self.held = np.zeros(1 << (16 * len(numbers) + 1).bit_length(), bool)
+        self.held[self._cells(np.repeat(np.arange(len(ids)), counts), numbers)] = True
+
+    def _place(self, grams: np.ndarray, item: np.ndarray, offset: np.ndarray) -> None:
+        order = np.argsort(grams, kind="stable")
+        self.item, self.offset = item[order], offset[order]
+        self.seeds, self.first = np.unique(grams[order], return_index=True)
+        self.first = np.append(self.first, len(grams))
+
+    def _cells(self, item: np.ndarray, word: np.ndarray) -> np.ndarray:
+        return (item * 1_000_003 + word * 7_919) & (len(self.held) - 1)
+
+    def may_hold(self, item: np.ndarray, word: np.ndarray) -> np.ndarray:
+        """Whether the items contain the words; a few wrong ones may pass."""
+        return self.held[self._cells(item, word)] & (word >= 0)
+
+    def keep_rarest(self, found: dict[int, int], rule: MatchRule) -> None:
+        """Leave out the n-grams of each item that cause most work, given how often the texts hold each."""
+        times = np.array([found.get(gram, 0) for gram in self.seeds.tolist()], np.int64)
+        items = np.diff(self.first)
+        work = np.repeat(times * items, items)
+        order = np.lexsort((self.offset, -work, self.item))
+        starts = np.searchsorted(self.item[order], np.arange(len(self.ids)))
+        place = np.arange(len(order)) - starts[self.item[order]]
+        spare = np.array([rule.spare_seeds(size) for size in self.sizes.tolist()], np.int64)
+        rest = order[place >= spare[self.item[order]]]
+        self._place(np.repeat(self.seeds, items)[rest], self.item[rest], self.offset[rest])
 
 
 def ngrams(numbers: np.ndarray, base: int, size: int) -> np.ndarray:
-    """One number for each run of ``size`` words; -1 where a word is unknown (-1)."""
+    """One number for each run of ``size`` words; -1 where a word is unknown (-1).
+
+    Where many long runs exceed 63 bits, different ones may share a number.
+    """
     if len(numbers) < size:
         return np.zeros(0, np.int64)
     parts = np.lib.stride_tricks.sliding_window_view(numbers, size)
     value = np.zeros(len(parts), np.int64)
     for column in range(size):
         value = value * (base + 1) + parts[:, column] + 1
-    return np.where((parts < 0).any(axis=1), -1, value)
+    return np.where((parts < 0).any(axis=1), -1, value & np.iinfo(np.int64).max)
 
 
 def _seeded(texts: pa.Array, items: Items, rule: MatchRule) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -121,27 +162,60 @@ def align(item: np.ndarray, words: np.ndarray, penalty: float) -> tuple[float, i
     return best
 
 
+def _stretches(numbers: np.ndarray, starts: np.ndarray, hits: np.ndarray, items: Items, rule: MatchRule) -> np.ndarray:
+    """Rows ``item, low, high``: stretches of words around seeds that hold enough words of the item for a match."""
+    seed = np.searchsorted(items.seeds, hits[1])
+    count = items.first[seed + 1] - items.first[seed]
+    found = [np.zeros((3, 0), np.int64)]
+    for part in _chunks(count):
+        entry = _ranges(items.first[seed[part]], count[part])
+        at = np.repeat(hits[0][part], count[part])
+        text = np.searchsorted(starts, at, "right") - 1
+        item = items.item[entry]
+        begin = at - items.offset[entry]
+        low = np.maximum(starts[text], begin - items.added[item])
+        high = np.minimum(starts[text + 1], begin + items.sizes[item] + items.added[item])
+        width = len(numbers) + items.sizes.max()
+        _, once = np.unique((item * len(starts) + text) * width + begin + items.sizes.max(), return_index=True)
+        rows = np.stack([item, low, high])[:, once]
+        for some in _chunks(rows[2] - rows[1]):
+            item, low, high = rows[:, some]
+            size = high - low
+            held = items.may_hold(np.repeat(item, size), numbers[_ranges(low, size)])
+            enough = np.add.reduceat(held, np.cumsum(size) - size, dtype=np.int64) >= rule.similarity * items.sizes[item]
+            found.append(rows[:, some][:, enough])
+    item, low, high = np.concatenate(found, axis=1)
+    if not len(item):
+        return np.zeros((3, 0), np.int64)
+    text = np.searchsorted(starts, low, "right") - 1
+    order = np.lexsort((low, item, text))
+    item, low, high, text = item[order], low[order], high[order], text[order]
+    group = np.cumsum(np.append(True, (item[1:] != item[:-1]) | (text[1:] != text[:-1]))) * (len(numbers) + 1)
+    reach = np.maximum.accumulate(group + high)
+    new = np.flatnonzero(np.append(True, (group + low)[1:] > reach[:-1]))
+    return np.stack([item[new], low[new], np.maximum.reduceat(high, new)])
+
+
+def _chunks(sizes: np.ndarray) -> Iterator[slice]:
+    """Slices of rows whose sizes sum to about ``CHUNK``."""
+    chunk = np.cumsum(sizes) // CHUNK
+    edges = [0, *(np.flatnonzero(np.diff(chunk)) + 1).tolist(), len(sizes)]
+    return (slice(start, end) for start, end in zip(edges, edges[1:]) if start < end)
+
+
+def _ranges(start: np.ndarray, size: np.ndarray) -> np.ndarray:
+    """The numbers ``start, start + 1, ...`` of each row, ``size`` of them, one row after the other."""
+    return np.repeat(start - np.cumsum(size) + size, size) + np.arange(size.sum())
+
+
 def find_passages(texts: pa.Array, items: Items, rule: MatchRule) -> list[tuple[int, int, float, int, int]]:
     """``(text, item, similarity, first word, last word)`` for every passage found."""
     numbers, starts, hits = _seeded(texts, items, rule)
-    stretches: dict[tuple[int, int], list[list[int]]] = defaultdict(list)
-    owner = np.searchsorted(starts, hits[0], "right") - 1
-    for at, gram, text in sorted(zip(hits[0].tolist(), hits[1].tolist(), owner.tolist())):
-        for item, offset in items.places[gram]:
-            wanted = items.texts[item]
-            added = rule.most_added(len(wanted), len(numbers))
-            low = max(int(starts[text]), at - offset - added)
-            high = min(int(starts[text + 1]), at - offset + len(wanted) + added)
-            if not _holds_enough(numbers[low:high], wanted, rule):
-                continue
-            known = stretches[text, item]
-            if known and low <= known[-1][1]:
-                known[-1][1] = max(known[-1][1], high)
-            else:
-                known.append([low, high])
     found = []
-    for (text, item), parts in stretches.items():
+    for item, *stretch in _stretches(numbers, starts, hits, items, rule).T.tolist():
         wanted = items.texts[item]
+        text = int(np.searchsorted(starts, stretch[0], "right")) - 1
+        parts = [stretch]
         while parts:
             low, high = parts.pop()
             if not _holds_enough(numbers[low:high], wanted, rule):
@@ -175,6 +249,28 @@ def _blocks(benchmark: DataFrame, item_key: str, item_text: str, rule: MatchRule
         yield Items(ids, texts, rule)
 
 
+def _seeded_blocks(texts: DataFrame, benchmark: DataFrame, item_key: str, item_text: str, rule: MatchRule) -> Iterator[Items]:
+    """The benchmark in blocks that keep the rarest n-grams of their items; ``texts`` has the column ``_text`` only.
+
+    What reaches the driver are counts of the block's own n-grams.
+    """
+    for block in _blocks(benchmark, item_key, item_text, rule):
+        shared = texts.sparkSession.sparkContext.broadcast(block)
+
+        def count(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
+            times = np.zeros(len(shared.value.seeds), np.int64)
+            for batch in batches:
+                for part in slices_by_bytes(batch, "_text", SLICE_BYTES):
+                    grams = _seeded(part.column(0), shared.value, rule)[2][1]
+                    times += np.bincount(np.searchsorted(shared.value.seeds, grams), minlength=len(times))
+            held = np.flatnonzero(times)
+            yield pa.RecordBatch.from_arrays([pa.array(shared.value.seeds[held]), pa.array(times[held])], ["gram", "times"])
+
+        counts = texts.mapInArrow(count, "gram long, times long").groupBy("gram").agg(F.sum("times").alias("times")).toArrow()
+        block.keep_rarest(dict(zip(*(counts.column(c).to_pylist() for c in ("gram", "times")))), rule)
+        yield block
+
+
 def contaminated_passages(docs: DataFrame, benchmark: DataFrame, rule: MatchRule = MatchRule(), text: str = "text",
                           key: str = "doc_id", item_text: str = "text", item_key: str = "item_id") -> DataFrame:
     """One row for each passage of ``docs`` that copies a benchmark item.
@@ -192,7 +288,7 @@ def contaminated_passages(docs: DataFrame, benchmark: DataFrame, rule: MatchRule
     schema = (f"`{key}` {kind.simpleString()}, `{item_key}` {item_kind.simpleString()}, "
               "similarity double, first_word long, last_word long")
     out = spark.createDataFrame([], schema)
-    for block in _blocks(benchmark, item_key, item_text, rule):
+    for block in _seeded_blocks(rows.select("_text"), benchmark, item_key, item_text, rule):
         shared = spark.sparkContext.broadcast(block)
 
         def search(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
@@ -220,7 +316,7 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, rule: MatchRule = M
     """
     spark = docs.sparkSession
     ship_library(spark)
-    for block in _blocks(benchmark, item_key, item_text, rule):
+    for block in _seeded_blocks(docs.select(F.col(text).alias("_text")), benchmark, item_key, item_text, rule):
         shared = spark.sparkContext.broadcast(block)
 
         def keep(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
