@@ -235,6 +235,18 @@ def test_page_without_article_loses_what_its_host_repeats(spark):
     assert {r.page_id: r.text for r in texts} == {1: story(1), 2: story(2), 3: "T\nOne two\nthree", 4: "", 5: story(1)}
 
 
+def test_versions_of_a_page_keep_their_text_and_lose_what_the_host_repeats(spark):
+    notice = "We use cookies to make this site work better for you"
+    page = lambda story, day: f"<div>{notice}</div><div>{story}</div><div>Updated {day}</div>"
+    twice = " ".join([prose(1, 10)] * 2 + [prose(2, 60)])
+    rows = [(1, page(twice, "Monday")), (2, page(twice, "Tuesday")), (3, page(twice, "Friday")),
+            *((n, page(prose(n, 40), "today")) for n in range(4, 8))]
+    pages = spark.createDataFrame([(n, "http://h/", html) for n, html in rows], "page_id long, url string, html string")
+    texts = {row.page_id: row.text for row in html_text.main_texts(pages).collect()}
+    assert texts == {1: f"{twice}\nUpdated Monday", 2: f"{twice}\nUpdated Tuesday", 3: f"{twice}\nUpdated Friday",
+                     **{n: f"{prose(n, 40)}\nUpdated today" for n in range(4, 8)}}
+
+
 def test_ledger_reads_each_text_once(spark, tmp_path):
     # Made-up credentials.
     secret = "é password = 'abcd1234' and " + "0f" * 16
