@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from civicrank.config import Params
 from civicrank.operators import catalogue as cat
 from civicrank.operators import engagement, evaluation, features, lineage, monitoring, prepare, quality, ranking, slate_history
-from civicrank.operators import factors
+from civicrank.operators import factors, position_bias, serving, similarity
 from civicrank.operators import requests as req
 from civicrank.operators import sketches
 from civicrank.operators import slates as slates_ops
@@ -370,8 +370,19 @@ def current_slates(spark: SparkSession, root: str) -> DataFrame:
     return slate_history.refresh_lookup(spark, sound.where(F.col("batch_id") == newest), os.path.join(out, "lookup-1"), first)
 
 
+def rerank_latest_batch(spark: SparkSession, root: str) -> DataFrame:
+    """The latest batch in the order of what residents would open if all programs stood first."""
+    x = Inputs(spark, root, P)
+    return position_bias.rerank_latest_batch(x.slates, x.slate_events)
+
+
 # ----------------------------------------------------------------- model
 
+def similar_programs(spark: SparkSession, root: str) -> DataFrame:
+    """For each program the ten that the same residents engage with most: the list for its page."""
+    return similarity.similar_programs(Inputs(spark, root, P).confidence)
+
+
 def hybrid_user_state(spark: SparkSession, root: str) -> DataFrame:
     return Inputs(spark, root, P).user_state
 
@@ -415,6 +426,12 @@ def request_strategy_mix(spark: SparkSession, root: str) -> DataFrame:
     return req.request_strategy_mix(x.requests, x.user_state, P)
 
 
+def serve_requests_from_batches(spark: SparkSession, root: str) -> DataFrame:
+    """Answer each request from the resident's latest slate at that moment, with the slate's age."""
+    x = Inputs(spark, root, P)
+    return serving.serve_from_slates(x.requests, x.slates, x.popularity, x.items, P)
+
+
 # ------------------------------------------------------- whole pipeline
 
 def _batch_id() -> str:

@@ -8,7 +8,8 @@ independent second implementation in the tests.
 from __future__ import annotations
 
 from civicrank.operators import catalogue as cat
-from civicrank.operators import engagement, evaluation, features, hybrid, lineage, prepare, quality, ranking, slate_history
+from civicrank.operators import engagement, evaluation, features, hybrid, lineage, prepare, quality, ranking
+from civicrank.operators import serving, similarity, slate_history
 
 
 def _items() -> str:
@@ -104,6 +105,8 @@ def statements() -> dict[str, str]:
             f"SELECT 0, item_id FROM ({_pop()}) p(item_id, pop_sum, pop_score) "
             "ORDER BY round(pop_score, 9) DESC, item_id LIMIT 20")),
         "current_slates": slate_history.CURRENT_SLATES_SQL,
+        "serve_requests_from_batches": serving.SERVE_SQL.format(pop=_pop()),
+        "similar_programs": similarity.SIMILAR_SQL.format(confidence=_confidence()),
     }
     for key, name in [
         ("check_schema", "schema_validation"), ("check_min_rows", "minimum_volume"),
