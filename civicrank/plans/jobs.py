@@ -22,7 +22,7 @@ from civicrank.operators import factors, position_bias, serving, similarity
 from civicrank.operators import requests as req
 from civicrank.operators import sketches
 from civicrank.operators import slates as slates_ops
-from civicrank.plans import pipeline, timings, tuning
+from civicrank.plans import pipeline, replay, timings, tuning
 from civicrank.plans.context import Inputs
 from civicrank.sources.sinks import new_run_folder, write_table
 
@@ -490,6 +490,17 @@ def tune_model(spark: SparkSession, root: str) -> DataFrame:
     return tuning.tune(Inputs(spark, root, P), new_run_folder(spark, "tuning"), params=P)
 
 
+def retrain_or_keep(spark: SparkSession, root: str) -> DataFrame:
+    """Train June's model and let it take over from May's only if it ranks June's new engagements better."""
+    may, june = (datetime(2026, month, 1, tzinfo=timezone.utc) for month in (5, 6))
+    return replay.retrain_or_keep(Inputs(spark, root, P), new_run_folder(spark, "retrain"), may, june)
+
+
+def backtest_by_quarter(spark: SparkSession, root: str) -> DataFrame:
+    """Quality of the popular lists and the hybrid model that each past quarter would have started with."""
+    return replay.backtest_by_quarter(Inputs(spark, root, P), new_run_folder(spark, "backtest"))
+
+
 # ------------------------------------------------------------- sketches
 
 def approx_profile_quantiles(spark: SparkSession, root: str) -> DataFrame:
