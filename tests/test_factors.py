@@ -141,3 +141,26 @@ def test_search_skips_short_vectors_and_loses_nothing(monkeypatch):
         assert set(item[row == i].tolist()) == {j for j, s in scores.items() if s >= last - factors.TIE}
         assert np.allclose(score[row == i], [scores[j] for j in item[row == i].tolist()])
     assert products < 30 * 2000 / 4
+
+
+def test_blocks_of_users_send_each_vector_once(spark, monkeypatch):
+    from civicrank.operators import user_blocks
+    a = planted(seed=3, users=90, items=20)
+    conf = to_frame(spark, a)
+    monkeypatch.setattr(user_blocks, "BLOCK_CELLS", 200)
+    monkeypatch.setattr(user_blocks, "STEP", 7)
+    monkeypatch.setattr(factors, "GRAMIAN_MAX_ITEMS", 1)
+    fit = factors.fit_factors(conf, n_factors=6)
+    true = np.linalg.svd(a, compute_uv=False)[:6]
+    assert np.allclose(fit.sigma, true, rtol=1e-6)
+    users = user_blocks.packed_users(conf)
+    places = user_blocks.item_places(users).collect()
+    assert users.select("block").distinct().count() == -(-np.count_nonzero(a) // 200) and max(len(p.blocks) for p in places) > 1
+    # An item without a vector, and a user who has no other item, drop out.
+    v = {r.item_id: np.array(r.factors) for r in fit.items.collect() if r.item_id != 50}
+    more = conf.unionByName(spark.createDataFrame([(7, 50, 1.5)], conf.schema))
+    fit.items = fit.items.where("item_id <> 50")
+    got = {r.user_id: r.factors for r in factors.user_factors(more, fit).collect()}
+    assert set(got) == {1000 + u for u in range(90)}
+    for u in range(90):
+        assert np.allclose(got[1000 + u], sum(a[u, i - 50] * x for i, x in v.items()))
