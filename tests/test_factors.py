@@ -164,3 +164,5 @@ def test_blocks_of_users_send_each_vector_once(spark, monkeypatch):
     assert set(got) == {1000 + u for u in range(90)}
     for u in range(90):
         assert np.allclose(got[1000 + u], sum(a[u, i - 50] * x for i, x in v.items()))
+    fit.items = fit.items.where("false")
+    assert factors.user_factors(more, fit).isEmpty()

@@ -67,3 +67,14 @@ def test_vector_diversity_equals_pairwise_cosines(spark):
         kept = [vectors[i] for i in items[:10] if i in vectors]
         cosines = [a @ b / max(np.linalg.norm(a) * np.linalg.norm(b), 1e-300) for a, b in itertools.combinations(kept, 2)]
         assert got[user] == pytest.approx(1 - np.mean(cosines) if cosines else 0.0, abs=1e-9)
+
+
+def test_vector_diversity_in_several_blocks(spark, monkeypatch):
+    from civicrank.operators import user_blocks
+    rows = [("a" if u % 2 else "b", u, (u * 7 + rank * 3) % 20, rank) for u in range(30) for rank in range(1, 11)]
+    slates = spark.createDataFrame(rows, "batch_id string, user_id long, item_id long, rank int")
+    vectors = spark.createDataFrame([(i, [1.0, float(i), float(i % 3)]) for i in range(18)], "item_id long, factors array<double>")
+    whole = {(r.batch_id, r.user_id): r.diversity for r in evaluation.vector_diversity(slates, vectors).collect()}
+    monkeypatch.setattr(user_blocks, "BLOCK_CELLS", 50)
+    cut = {(r.batch_id, r.user_id): r.diversity for r in evaluation.vector_diversity(slates, vectors).collect()}
+    assert len(whole) == 30 and cut == pytest.approx(whole, abs=1e-12)
