@@ -81,6 +81,18 @@ def test_subspace_iteration_on_repeated_and_few_items(spark):
     assert np.allclose(vectors.T @ vectors, np.eye(14), atol=1e-8)
 
 
+def test_singular_values_close_together_settle_before_the_last_pass(spark):
+    rng = np.random.default_rng(2)
+    a = rng.random((300, 200)) * (rng.random((300, 200)) < 0.1)
+    fit, passes = factors.subspace_iteration(to_frame(spark, a), n_factors=10)
+    _, s, vt = np.linalg.svd(a, full_matrices=False)
+    assert passes < 20 and np.allclose(fit.sigma, s[:10], rtol=1e-8)
+    vectors = np.zeros((200, 10))
+    for r in fit.items.collect():
+        vectors[r.item_id - 50] = r.factors
+    assert np.allclose(vectors @ vectors.T, vt[:10].T @ vt[:10], atol=1e-3)
+
+
 def test_rank_below_two_is_an_error(spark, limit):
     conf = spark.createDataFrame([(1, 1, 1.5), (1, 2, 1.2)], "user_id long, item_id long, confidence double")
     with pytest.raises(factors.SvdError):
