@@ -6,14 +6,17 @@ how skewed the keys are.
 
 * quantiles - ``percentile_approx`` (Greenwald-Khanna summaries) with a rank
   error of 1 / accuracy;
-* distinct reach - ``approx_count_distinct`` (HyperLogLog++), capped by the
-  exact row count, which bounds any distinct count;
+* distinct reach - HyperLogLog sketches that start small and grow with the
+  residents seen, so that many little-used programs need little memory; capped
+  by the exact row count, which bounds any distinct count;
 * heavy programs - per-program counts are combined map-side, so the shuffle
   carries one row per program and partition; the threshold is then exact.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -41,7 +44,7 @@ def approx_item_reach(clean: DataFrame, rsd: float = REACH_RSD) -> DataFrame:
     """Exact rows and estimated distinct users per program."""
     agg = clean.groupBy("item_id").agg(
         F.count(F.lit(1)).alias("n_rows"),
-        F.approx_count_distinct("user_id", rsd).alias("est"))
+        F.hll_sketch_estimate(F.hll_sketch_agg("user_id", F.lit(math.ceil(2 * math.log2(1.04 / rsd))))).alias("est"))
     return agg.select("item_id", F.col("n_rows").cast("long"),
                       F.least(F.col("est"), F.col("n_rows")).cast("long").alias("reach_estimate"))
 
