@@ -34,7 +34,8 @@ from civicrank.streaming.seen_keys import earlier, remember
 RATINGS_STREAM_SCHEMA = "user_id long, item_id long, rating string, timestamp long, received_at timestamp"
 
 def _write_partition(df: DataFrame, path: str) -> None:
-    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
+    """Store a micro-batch's rows in as few files as their size allows: a stream that reads them takes a number of files at a time."""
+    df.hint("rebalance").write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
         .partitionBy("batch_id").parquet(path)
 
 

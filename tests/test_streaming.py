@@ -81,3 +81,19 @@ def test_stream_validation_drops_repeats_across_arrivals(spark, tmp_path):
     assert got == want
     quarantined = validate.read_quarantine(spark, outs)
     assert quarantined.count() == len(a1) + len(a2) - len(want)
+
+
+def test_validated_rows_of_one_arrival_share_a_file(spark, tmp_path):
+    import datetime as dt
+    import glob
+
+    from civicrank.streaming import validate
+
+    folder = str(tmp_path)
+    cat = spark.createDataFrame([(10,)], "item_id long")
+    rows = [(u, 10, "4", T0 + u, dt.datetime(2025, 1, 1)) for u in range(2000)]
+    spark.createDataFrame(rows, RAW).repartition(4).write.parquet(os.path.join(folder, "in", "a1"))
+    out = os.path.join(folder, "out")
+    validate.start_validation(spark, os.path.join(folder, "in", "*"), cat, out, os.path.join(folder, "ck"), files_per_batch=4).awaitTermination()
+    assert validate.read_clean(spark, out).count() == 2000
+    assert len(glob.glob(os.path.join(out, "clean", "*", "*.parquet"))) == 1
