@@ -6,6 +6,8 @@ import math
 import random
 from datetime import datetime, timezone
 
+import numpy as np
+
 from civicrank.config import Params
 from civicrank.operators import position_bias, quarantine, similarity
 from civicrank.plans import jobs
@@ -69,6 +71,28 @@ def test_long_histories_in_chunks_give_the_same_similar_programs(spark):
     assert all(0 < s <= 1 + 1e-12 and math.isclose(s, by_pair[b, a][1]) for (a, b), (_, s) in by_pair.items())
 
 
+def test_similar_programs_equal_sums_over_all_pairs_without_moving_them(spark, monkeypatch):
+    monkeypatch.setattr(similarity, "SMALL_BLOCK_CELLS", 200)
+    monkeypatch.setattr(similarity, "DENSE", 500)
+    draw = random.Random(3)
+    cells = {(user, item): 1 + draw.random() for user in range(60) for item in draw.sample(range(90), 70 if user < 4 else 1 + user % 6)}
+    confidence = spark.createDataFrame([(*cell, value) for cell, value in cells.items()] + [(None, 1, 2.0), (1, None, 2.0)],
+                                       "user_id long, item_id long, confidence double")
+    matrix = np.zeros((60, 90))
+    matrix[tuple(zip(*cells))] = list(cells.values())
+    unit = matrix / np.maximum(np.linalg.norm(matrix, axis=0), 1e-300)
+    cosine, common = unit.T @ unit, (matrix > 0).astype(int).T @ (matrix > 0)
+    expected = []
+    for item in range(90):
+        others = sorted((j for j in range(90) if j != item and common[item, j]), key=lambda j: (-round(cosine[item, j], 9), j))
+        expected += [(item, rank, j, int(common[item, j]), float(cosine[item, j])) for rank, j in enumerate(others[:4], 1)]
+    found = similarity.similar_programs(confidence, n=4)
+    assert_same_rows(sorted(map(tuple, found.collect())), expected)
+    # Each block of programs hands on four others for a program at most.
+    parts = similarity.best_by_block(confidence, 4, 256).groupBy("item_id").count()
+    assert 4 < parts.agg({"count": "max"}).first()[0] <= 4 * 4
+
+
 def test_released_rows_leave_the_quarantine_once(spark, tmp_path):
     params = Params(as_of=day(1))
     at = 1_700_000_000
