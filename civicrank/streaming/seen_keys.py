@@ -17,7 +17,7 @@ from civicrank.sources.sinks import path_exists
 PERIOD_SECONDS = 31 * 86400
 #: Later times (from the year 2100) are mistakes and share one period with missing and negative ones.
 LAST_SECOND = 4_102_444_800
-SCHEMA = "user_id long, item_id long, rating string, timestamp long, period int, batch string"
+SCHEMA = "user_id long, item_id long, rating string, timestamp long, valid boolean, period int, batch string"
 
 
 def _period():
@@ -25,24 +25,36 @@ def _period():
     return F.when(valid, F.floor(F.col("timestamp") / PERIOD_SECONDS)).otherwise(-1).cast("int")
 
 
-def earlier(groups: DataFrame, store: str, batch: str) -> DataFrame | None:
-    """Keys of batches before ``batch`` in the periods of ``groups``; None before the first batch."""
-    if not path_exists(groups.sparkSession, store):
+def _stored(rows: DataFrame, store: str) -> DataFrame:
+    """What is stored in the periods of ``rows``."""
+    periods = [row[0] for row in rows.select(_period()).distinct().collect()]  # some 1,500 at most
+    return rows.sparkSession.read.schema(SCHEMA).parquet(store).where(F.col("period").isin(periods))
+
+
+def earlier(rows: DataFrame, store: str, batch: str) -> DataFrame | None:
+    """Keys of batches before ``batch`` in the periods of its ``rows``; None before the first batch."""
+    if not path_exists(rows.sparkSession, store):
         return None
-    periods = [row[0] for row in groups.select(_period()).distinct().collect()]  # some 1,500 at most
-    keys = groups.sparkSession.read.schema(SCHEMA).parquet(store)
-    return keys.where(F.col("period").isin(periods) & (F.col("batch") < batch)).select(*KEY)
+    return _stored(rows, store).where(F.col("batch") < batch).select(*KEY)
+
 
+def remembered(rows: DataFrame, store: str, batch: str) -> DataFrame:
+    """The keys that ``batch`` itself stored, with their flag ``valid``, given its ``rows``."""
+    return _stored(rows, store).where(F.col("batch") == batch).select(*KEY, "valid")
 
-def unseen(groups: DataFrame, store: str, batch: str) -> DataFrame:
-    """The rows of ``groups`` whose key no earlier batch brought."""
-    known = earlier(groups, store, batch)
+
+def unseen(groups: DataFrame, rows: DataFrame, store: str, batch: str) -> DataFrame:
+    """The rows of ``groups``, made from the batch's ``rows``, whose key no earlier batch brought."""
+    known = earlier(rows, store, batch)
     if known is None:
         return groups
     return groups.join(known, [groups[c].eqNullSafe(known[c]) for c in KEY], "left_anti")
 
 
 def remember(groups: DataFrame, store: str, batch: str) -> None:
-    """Store the keys of ``groups`` as those of ``batch``."""
-    groups.select(*KEY, _period().alias("period"), F.lit(batch).alias("batch")).repartition("period").write.mode("overwrite") \
+    """Store the keys of ``groups`` and their flag ``valid`` as those of ``batch``.
+
+    Most events of a batch lie in one period, so rows are dealt to tasks by size, not by period.
+    """
+    groups.select(*KEY, "valid", _period().alias("period"), F.lit(batch).alias("batch")).hint("rebalance").write.mode("overwrite") \
         .option("partitionOverwriteMode", "dynamic").partitionBy("period", "batch").parquet(store)

@@ -23,7 +23,7 @@ from civicrank.config import Params
 from civicrank.operators import quality
 from civicrank.operators.catalogue import catalogue_ids
 from civicrank.operators.quality import KEY
-from civicrank.streaming.seen_keys import remember, unseen
+from civicrank.streaming.seen_keys import remember, remembered, unseen
 
 
 def merge_batch(spark: SparkSession, store: str, batch: str, rows: DataFrame, catalogue: DataFrame,
@@ -31,13 +31,11 @@ def merge_batch(spark: SparkSession, store: str, batch: str, rows: DataFrame, ca
     """Add the changes of one batch of raw rows to the table in ``store``; batches are named in their order."""
     groups = quality.flagged_groups(rows.select(*KEY), catalogue, params, known_ids=known_ids)
     keys = os.path.join(store, "keys")
-    fresh = unseen(groups, keys, batch).persist()
-    remember(fresh, keys, batch)
-    quality.clean_from_groups(fresh).groupBy("user_id", "item_id").agg(
+    remember(unseen(groups, rows, keys, batch), keys, batch)
+    quality.clean_from_groups(remembered(rows, keys, batch)).groupBy("user_id", "item_id").agg(
         F.max("rating").alias("rating"), F.max("timestamp").alias("timestamp"), F.count(F.lit(1)).alias("interaction_count")
     ).withColumn("batch", F.lit(batch)).write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
         .partitionBy("batch").parquet(os.path.join(store, "changes"))
-    fresh.unpersist()
 
 
 def read_standard(spark: SparkSession, store: str) -> DataFrame:

@@ -97,3 +97,19 @@ def test_validated_rows_of_one_arrival_share_a_file(spark, tmp_path):
     validate.start_validation(spark, os.path.join(folder, "in", "*"), cat, out, os.path.join(folder, "ck"), files_per_batch=4).awaitTermination()
     assert validate.read_clean(spark, out).count() == 2000
     assert len(glob.glob(os.path.join(out, "clean", "*", "*.parquet"))) == 1
+
+
+def test_keys_of_one_period_are_stored_by_several_tasks(spark, tmp_path):
+    import glob
+
+    from civicrank.streaming import seen_keys
+
+    store, least = str(tmp_path / "keys"), "spark.sql.adaptive.coalescePartitions.minPartitionSize"
+    rows = spark.range(2000).selectExpr("id AS user_id", "10L AS item_id", "'4' AS rating", f"{T0}L AS timestamp", "true AS valid")
+    spark.conf.set(least, "1b")
+    seen_keys.remember(rows, store, "a")
+    spark.conf.unset(least)
+    assert len(glob.glob(os.path.join(store, "period=*", "batch=a", "*.parquet"))) > 1
+    assert seen_keys.remembered(rows, store, "a").count() == 2000
+    later = rows.unionByName(rows.limit(1).withColumn("user_id", -rows.user_id - 1))
+    assert [row.user_id for row in seen_keys.unseen(later, later, store, "b").collect()] == [-1]
